@@ -3,9 +3,11 @@ comparison of a Spark result with the job's SQL run in DuckDB."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
+import time
 from pathlib import Path
 
 import duckdb
@@ -14,6 +16,11 @@ from pyspark.sql import SparkSession
 
 from shoplens.schemas import TABLES
 
+# Spark hands TIMESTAMP values to Python as naive local times; pin the local
+# zone to UTC so they compare with DuckDB's UTC values.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def _data_root() -> Path:
     root = os.environ.get("TEST_DATA_DIR")
@@ -69,6 +76,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
