@@ -8,8 +8,11 @@ returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import dimensions, sales
+from shoplens.session import work_folder
+from shoplens.sources import sinks
 from shoplens.sources.tables import Feeds
 
 
@@ -27,12 +30,6 @@ def latest_shoppers(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.latest_shoppers(Feeds(spark, folder).shoppers)
 
 
-def order_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """Every order line with its problem (null when valid)."""
-    f = Feeds(spark, folder)
-    return sales.order_intake(f.purchases, f.product_catalog, f.shoppers)
-
-
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines naming an unknown product or customer, one row per miss."""
     f = Feeds(spark, folder)
@@ -81,3 +78,22 @@ def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Valid and orphan line counts; spend and revenue grand totals."""
     f = Feeds(spark, folder)
     return sales.sales_reconciliation(f.purchases, _pairs(f))
+
+
+def run_order_intake(spark: SparkSession, purchases: DataFrame, catalog: DataFrame,
+                     shoppers: DataFrame, out_dir: str) -> DataFrame:
+    """Validate the order feed in one pass: valid lines land in
+    ``out_dir/outcome=curated`` and the rest, with their problem, in
+    ``out_dir/outcome=quarantine``. A rerun replaces both. Returns every line
+    with its problem, read back from the two outputs."""
+    intake = sales.order_intake(purchases, catalog, shoppers)
+    outcome = F.when(F.col("problem").isNull(), "curated").otherwise("quarantine")
+    sinks.replace_parquet(intake.withColumn("outcome", outcome), out_dir, partition_by="outcome")
+    return spark.read.parquet(out_dir).select(*purchases.columns, "problem")
+
+
+def order_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Order intake over the feeds in ``folder``, written under the work folder."""
+    f = Feeds(spark, folder)
+    return run_order_intake(spark, f.purchases, f.product_catalog, f.shoppers,
+                            work_folder(spark, "order_intake"))

@@ -76,6 +76,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
+    if hasattr(value, "asDict"):
+        return tuple(_norm(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, float):
@@ -89,7 +95,10 @@ def rows_equal(a, b) -> bool:
     if len(a) != len(b):
         return False
     for x, y in zip(a, b):
-        if isinstance(x, float) and isinstance(y, float):
+        if isinstance(x, tuple) and isinstance(y, tuple):
+            if not rows_equal(x, y):
+                return False
+        elif isinstance(x, float) and isinstance(y, float):
             if math.isinf(x) or math.isinf(y):
                 if x != y:
                     return False
@@ -106,6 +115,7 @@ def _key(row):
 
 def assert_same_rows(spark_rows, duck_rows, ordered: bool = False):
     left = [tuple(_norm(v) for v in r) for r in spark_rows]
+    duck_rows = [tuple(r) for r in duck_rows]
     right = [tuple(_norm(v) for v in r) for r in duck_rows]
     assert len(left) == len(right), f"row counts differ: {len(left)} vs {len(right)}"
     if not ordered:
