@@ -92,18 +92,23 @@ def distinct_runs(job_runs: DataFrame) -> DataFrame:
     return job_runs.dropDuplicates(["run_id"])
 
 
+def record_columns(df: DataFrame) -> DataFrame:
+    """Run-record columns from run fields (ended_at, function, elapsed_us,
+    error) joined with figures (null when the run has no samples)."""
+    return df.select("run_id",
+                     iso_text(F.col("ended_at")).alias("timestamp"),
+                     "function",
+                     duration_sec(F.col("elapsed_us")).alias("duration_sec"),
+                     "cpu_avg", "cpu_max", "memory_avg", "memory_max",
+                     F.coalesce(F.col("sample_count"), F.lit(0)).cast("long").alias("sample_count"),
+                     run_status(F.col("error")).alias("status"))
+
+
 def run_records(job_runs: DataFrame, summary: DataFrame) -> DataFrame:
     """One run record per logged run, with figures from ``summary`` (null
     figures and a count of 0 for a run without samples)."""
     runs = distinct_runs(job_runs)
-    return (runs.join(summary, "run_id", "left")
-            .select("run_id",
-                    iso_text(F.col("ended_at")).alias("timestamp"),
-                    "function",
-                    duration_sec(F.col("elapsed_us")).alias("duration_sec"),
-                    "cpu_avg", "cpu_max", "memory_avg", "memory_max",
-                    F.coalesce(F.col("sample_count"), F.lit(0)).cast("long").alias("sample_count"),
-                    run_status(F.col("error")).alias("status")))
+    return record_columns(runs.join(summary, "run_id", "left"))
 
 
 def failed_runs(job_runs: DataFrame) -> DataFrame:

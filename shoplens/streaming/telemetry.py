@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator
 
 import pandas as pd
@@ -24,9 +25,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.functions.exact import exact, round_half_even, round_half_even_ratio
 from shoplens.operators.downsample import SAMPLE_COLUMNS, SAMPLE_SCHEMA, RunState
-from shoplens.schemas import RESOURCE_SAMPLES
+from shoplens.schemas import JOB_RUNS, RESOURCE_SAMPLES, RUN_RECORD
 from shoplens.streaming.common import (publish_each_batch, read_feed_stream, read_stream,
-                                       start_append, start_complete)
+                                       start_append, start_complete, start_each_batch)
 
 STATE_SCHEMA = "last_seq long, kept_elapsed long, kept_mem double"
 # How far (in seq positions) a copy of a sample may trail the newest seq seen
@@ -112,3 +113,164 @@ def start_downsampled_summary(spark: SparkSession, kept_path: str, out_dir: str,
     kept = read_stream(spark, RESOURCE_SAMPLES, kept_path)
     return start_complete(running_figures(kept), publish_each_batch(out_dir, figures),
                           checkpoint, trigger)
+
+
+# Run records: the run log and the samples stream into one per-run aggregate.
+
+def _run_and_sample_rows(job_runs: DataFrame, samples: DataFrame) -> DataFrame:
+    none_d, none_l = F.lit(None).cast("double"), F.lit(None).cast("long")
+    runs = job_runs.select(
+        "run_id", "function", "ended_at", F.col("elapsed_us").alias("run_elapsed_us"), "error",
+        F.lit(1).alias("is_run"), none_l.alias("seq"), F.lit(None).cast("timestamp").alias("ts"),
+        none_d.alias("cpu_pct"), none_d.alias("mem_mib"))
+    distinct = distinct_sample_stream(samples).select(
+        "run_id", F.lit(None).cast("string").alias("function"),
+        F.lit(None).cast("timestamp_ntz").alias("ended_at"), none_l.alias("run_elapsed_us"),
+        F.lit(None).cast("string").alias("error"), F.lit(0).alias("is_run"), "seq", "ts",
+        "cpu_pct", "mem_mib")
+    return runs.unionByName(distinct)
+
+
+def run_state(job_runs: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per run: whether its record arrived, its fields (copies of a record are
+    identical, so max picks the value) and exact running figures."""
+    rows = _run_and_sample_rows(job_runs, samples)
+    return (rows.groupBy("run_id")
+            .agg(F.max("is_run").alias("has_run"), F.max("function").alias("function"),
+                 F.max("ended_at").alias("ended_at"), F.max("run_elapsed_us").alias("elapsed_us"),
+                 F.max("error").alias("error"),
+                 F.sum(exact(F.col("cpu_pct"))).alias("cpu_sum"), F.count("cpu_pct").alias("cpu_n"),
+                 F.max("cpu_pct").alias("cpu_top"),
+                 F.sum(exact(F.col("mem_mib"))).alias("mem_sum"), F.count("mem_mib").alias("mem_n"),
+                 F.max("mem_mib").alias("mem_top"), F.count("seq").alias("sample_count"),
+                 F.max("ts").alias("last_sample_ts")))
+
+
+def records_from_state(state: DataFrame) -> DataFrame:
+    from shoplens.operators.telemetry import record_columns
+    logged = state.where(F.col("has_run") == 1)
+    figs = figures(logged.where(F.col("sample_count") > 0))
+    joined = logged.select("run_id", "function", "ended_at", "elapsed_us", "error").join(
+        figs, "run_id", "left")
+    return record_columns(joined)
+
+
+def start_run_records(spark: SparkSession, runs_path: str, samples_path: str, out_dir: str,
+                      checkpoint: str, trigger: dict | None = None,
+                      files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep one run record per logged run in ``out_dir``, rewritten after each
+    batch; figures include every sample of the run, whenever it arrives."""
+    runs = read_stream(spark, JOB_RUNS, runs_path, files_per_batch)
+    samples = read_feed_stream(spark, "resource_samples", samples_path, files_per_batch)
+    return start_complete(run_state(runs, samples), publish_each_batch(out_dir, records_from_state),
+                          checkpoint, trigger)
+
+
+# Run log: each run's record appended exactly once, once its figures are final.
+
+def _logged_ids(spark: SparkSession, log_dir: str, skip_batch: str | None = None) -> DataFrame:
+    from pyspark.sql.utils import AnalysisException
+    try:
+        log = spark.read.schema(RUN_RECORD).json(log_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], "run_id long")
+    if skip_batch is not None and "batch" in log.columns:
+        log = log.where(F.col("batch").cast("string") != F.lit(skip_batch))
+    return log.select("run_id").distinct()
+
+
+def _append_unlogged(spark: SparkSession, records: DataFrame, log_dir: str, batch: str) -> None:
+    """Append the records whose run is not in the log yet, as JSON Lines with
+    explicit nulls, under ``batch=<batch>`` (a replayed batch replaces only
+    its own folder, never earlier records)."""
+    new = records.join(_logged_ids(spark, log_dir, skip_batch=batch), "run_id", "left_anti")
+    (new.select(*RUN_RECORD.fieldNames()).coalesce(1).write.mode("overwrite")
+     .option("ignoreNullFields", False).json(posixpath.join(log_dir, f"batch={batch}")))
+
+
+def start_run_log(spark: SparkSession, runs_path: str, samples_path: str, work_dir: str,
+                  checkpoint: str, lateness_s: int | None = None, trigger: dict | None = None,
+                  files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep each run's record current in ``work_dir/records`` and append it to
+    the JSON Lines log ``work_dir/log`` exactly once, when final.
+
+    The feeds carry no end-of-run signal: a run's samples may trail its
+    record, and other runs' samples, by any amount. So by default a record is
+    final only when the input has ended, and :func:`flush_run_log` appends
+    it then. Where a bound on sample lateness is known, ``lateness_s`` makes
+    a record final as soon as the sample stream has moved that many seconds
+    of event time past the run's last sample, and it is appended from the
+    stream. Either way a run already in the log is never appended again, so
+    repeated log lines, restarts and replayed batches add nothing.
+    """
+    runs = read_stream(spark, JOB_RUNS, runs_path, files_per_batch)
+    samples = read_feed_stream(spark, "resource_samples", samples_path, files_per_batch)
+    records_dir, log_dir = posixpath.join(work_dir, "records"), posixpath.join(work_dir, "log")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        records_from_state(batch).write.mode("overwrite").parquet(records_dir)
+        if lateness_s is None:
+            return
+        newest = batch.agg(F.max("last_sample_ts")).first()[0]
+        if newest is None:
+            return
+        horizon = F.lit(newest) - F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
+        final = batch.where((F.col("has_run") == 1) & F.col("last_sample_ts").isNotNull()
+                            & (F.col("last_sample_ts") <= horizon))
+        _append_unlogged(spark, records_from_state(final), log_dir, str(batch_id))
+    return start_complete(run_state(runs, samples), write, checkpoint, trigger)
+
+
+def flush_run_log(spark: SparkSession, work_dir: str) -> None:
+    """Once the input has ended and the stream is drained: append every
+    current run record that is not in the log yet."""
+    records = spark.read.schema(RUN_RECORD).parquet(posixpath.join(work_dir, "records"))
+    _append_unlogged(spark, records, posixpath.join(work_dir, "log"), "final")
+
+
+def read_run_log(spark: SparkSession, work_dir: str) -> DataFrame:
+    return (spark.read.schema(RUN_RECORD).json(posixpath.join(work_dir, "log"))
+            .select(*RUN_RECORD.fieldNames()))
+
+
+# Relative change: per-sample results kept current as samples arrive late.
+
+BUCKETS = 64
+
+
+def _bucket(col: str = "run_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+
+
+def start_relative_change(spark: SparkSession, samples_path: str, work_dir: str, checkpoint: str,
+                          trigger: dict | None = None, files_per_batch: int | None = None
+                          ) -> StreamingQuery:
+    """Keep each distinct sample's memory change in ``work_dir/out``.
+
+    Each micro-batch is stored under ``work_dir/samples`` (bucketed by run,
+    one folder per batch, so a replayed batch replaces itself). Only the run
+    buckets the batch touches are recomputed, from all stored samples of
+    those buckets, and replaced in the output by dynamic partition overwrite:
+    a late sample thereby also corrects the change of the sample after it.
+    """
+    from shoplens.operators.telemetry import relative_changes
+    stream = read_feed_stream(spark, "resource_samples", samples_path, files_per_batch)
+    store, out = posixpath.join(work_dir, "samples"), posixpath.join(work_dir, "out")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("run_id", "seq", "elapsed_us", "mem_mib").withColumn("bucket", _bucket())
+        (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(store))
+        touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        stored = (spark.read.parquet(store).where(F.col("bucket").isin(touched))
+                  .select("run_id", "seq", "elapsed_us", "mem_mib"))
+        (relative_changes(stored).withColumn("bucket", _bucket()).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(out))
+    return start_each_batch(stream, write, checkpoint, trigger)
+
+
+def read_relative_change(spark: SparkSession, work_dir: str) -> DataFrame:
+    return spark.read.parquet(posixpath.join(work_dir, "out")).select(
+        "run_id", "seq", "elapsed_us", "mem_mib", "change")
