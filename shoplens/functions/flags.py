@@ -22,11 +22,15 @@ def json_truthy(text: Column) -> Column:
     objects. Text that does not parse as JSON is a present, non-empty value and
     counts as true.
     """
+    # Common spellings are decided on the text alone; only the rest is parsed.
+    bare = F.trim(text)
     value = F.try_parse_json(text)
     canonical = F.to_json(value)
     blank = F.regexp_replace(text, r"^\s+|\s+$", "") == ""
     number = canonical.rlike(r"^-?[0-9]")
     falsy = (F.when(text.isNull(), True)
+              .when(bare.isin(*FALSY_JSON, "0"), True)
+              .when(bare.isin("true", "1"), False)
               .when(blank, True)
               .when(value.isNull(), False)
               .when(canonical.isin(*FALSY_JSON), True)
