@@ -128,3 +128,18 @@ def test_run_log_appends(spark, sf001, scratch):
     compare_with_sql(back, f"select * from ({body}) union all select * from ({body})", sf001)
     text = "".join(open(os.path.join(log, p)).read() for p in os.listdir(log) if p.endswith(".json"))
     assert '"cpu_avg":null' in text
+
+
+def test_monitored_run_logs_a_record(spark, sf0001, scratch):
+    from shoplens.plans.monitor import run_monitored
+    log = posixpath.join(scratch, "log")
+    result, record = run_monitored(
+        spark, "business_report", lambda: report_jobs.business_report(spark, sf0001).collect(), log)
+    assert len(result) == 1
+    rows = record.collect()
+    assert len(rows) == 1 and rows[0].status == "success" and rows[0].function == "business_report"
+    assert rows[0].sample_count >= 1 and rows[0].memory_max >= rows[0].memory_avg > 0
+    with pytest.raises(RuntimeError, match="boom"):
+        run_monitored(spark, "failing", lambda: (_ for _ in ()).throw(ValueError("boom")), log)
+    statuses = sorted(r.status for r in sinks.read_run_log(spark, log).collect())
+    assert statuses == ["failed: boom", "success"]
