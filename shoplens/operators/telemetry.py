@@ -33,20 +33,21 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
 def with_previous(samples: DataFrame, value: str = "mem_mib", chunk_us: int = CHUNK_US) -> DataFrame:
     """Distinct samples with ``previous``: ``value`` of the run's previous sample
     by (elapsed_us, seq), null for the run's first sample."""
-    chunked = (samples.withColumn("_chunk", F.call_function("div", F.col("elapsed_us"), F.lit(chunk_us)))
+    chunked = (samples.where(F.col("run_id").isNotNull())
+               .withColumn("_chunk", F.call_function("div", F.col("elapsed_us"), F.lit(chunk_us)))
                .repartition("run_id", "_chunk")
                .dropDuplicates(["run_id", "_chunk", "seq"]))
     order = Window.partitionBy("run_id", "_chunk").orderBy("elapsed_us", "seq")
-    in_chunk = chunked.withColumn("_prev", F.lag(value).over(order))
-    last_of_chunk = (chunked.groupBy("run_id", "_chunk")
-                     .agg(F.max(F.struct("elapsed_us", "seq", value)).alias("_last")))
-    carried = last_of_chunk.select(
-        "run_id", "_chunk",
-        F.lag(F.col("_last")[value]).over(Window.partitionBy("run_id").orderBy("_chunk"))
-        .alias("_carried"))
-    return (in_chunk.join(carried, ["run_id", "_chunk"], "left")
+    windowed = (chunked.withColumn("_prev", F.lag(value).over(order))
+                .withColumn("_is_last", F.lead("seq").over(order).isNull()))
+    # one row per non-empty chunk: its last value, carried to the next chunk
+    carried = (windowed.where("_is_last").select("run_id", "_chunk", F.col(value).alias("_last"))
+               .withColumn("_carried", F.lag("_last").over(
+                   Window.partitionBy("run_id").orderBy("_chunk")))
+               .select("run_id", "_chunk", "_carried"))
+    return (windowed.join(carried, ["run_id", "_chunk"], "left")
             .withColumn("previous", F.coalesce("_prev", "_carried"))
-            .drop("_chunk", "_prev", "_carried"))
+            .drop("_chunk", "_prev", "_carried", "_is_last"))
 
 
 def relative_changes(samples: DataFrame) -> DataFrame:
