@@ -82,3 +82,27 @@ def test_relative_change_crosses_chunks(spark):
     got = {r.seq: r.change for r in telemetry.relative_changes(df).collect()}
     assert got == {0: float("inf"), 1: abs(110.0 - 100.0) / 100.0, 2: abs(0.0 - 110.0) / 110.0,
                    3: float("inf"), 4: abs(75.0 - 50.0) / 50.0}
+
+
+def test_chunked_plan_equals_the_scan(spark, sf001):
+    from shoplens.operators.downsample_chunks import downsample_by_chunks
+    from shoplens.sources.tables import read_table
+    samples = read_table(spark, sf001, "resource_samples")
+    scan = sorted(tuple(r) for r in downsample.downsample_by_scan(samples).collect())
+    assert sorted(tuple(r) for r in downsample_by_chunks(samples).collect()) == scan
+    forced = sorted(tuple(r) for r in downsample.adaptive_downsample(samples, scan_limit=0).collect())
+    assert forced == scan
+
+
+def test_chunked_plan_on_one_dense_run(spark):
+    from shoplens.operators.downsample_chunks import downsample_by_chunks
+    # one long run sampled every 60 ms with memory swings across tiers;
+    # a copy and a zero-memory sample included
+    points = [(i * 60_000, (0.0 if i == 900 else 100.0 + ((i * 7) % 23) * (3.0 if i % 11 else 0.0)))
+              for i in range(3000)]
+    rows = _sample_rows(points)
+    rows.append(rows[1500])
+    df = spark.createDataFrame(rows, downsample.SAMPLE_SCHEMA)
+    scan = sorted(r.seq for r in downsample.downsample_by_scan(df).collect())
+    for width in (10_000_000, 30_000_000):
+        assert sorted(r.seq for r in downsample_by_chunks(df, width).collect()) == scan
