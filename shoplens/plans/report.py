@@ -62,13 +62,19 @@ def report_json(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_documents(spark, posixpath.join(work_folder(spark, "report_json"), "report"))
 
 
-def payload_json(spark: SparkSession, folder: str) -> DataFrame:
-    """Per successful logged run, the submission payload as JSON text."""
+def submission_payload(spark: SparkSession, folder: str) -> DataFrame:
+    """Per successful logged run: run_id, the report's four lists
+    (business_metrics) and five fields of its run record (performance_metrics)."""
     f = Feeds(spark, folder)
     rep = report.business_report(f.purchases, f.product_catalog, f.shoppers,
                                  f.fulfilments, f.refunds)
     records = telemetry.run_records(f.job_runs, telemetry.resource_summary(f.resource_samples))
-    return report.payload_documents(report.submission_payload(rep, records))
+    return report.submission_payload(rep, records)
+
+
+def payload_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Per successful logged run, the submission payload as JSON text."""
+    return report.payload_documents(submission_payload(spark, folder))
 
 
 def append_run_records(spark: SparkSession, job_runs: DataFrame, samples: DataFrame,

@@ -143,3 +143,7 @@ def test_monitored_run_logs_a_record(spark, sf0001, scratch):
         run_monitored(spark, "failing", lambda: (_ for _ in ()).throw(ValueError("boom")), log)
     statuses = sorted(r.status for r in sinks.read_run_log(spark, log).collect())
     assert statuses == ["failed: boom", "success"]
+
+
+def test_submission_payload_matches_sql(spark, sf001):
+    compare_with_sql(report_jobs.submission_payload(spark, sf001), reference_sql("submission_payload"), sf001)
