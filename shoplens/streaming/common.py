@@ -6,9 +6,15 @@ kinds of output:
 
 - *appended* outputs use Spark's file sink, which records committed files in
   its own log, so a restarted query neither loses nor repeats rows;
-- *kept-current* outputs (totals, rankings, reports) come from a stateful
-  aggregation whose full result is rewritten after every micro-batch; a batch
-  replayed after a restart rewrites the same content.
+- *kept-current* outputs of small results (rankings, reports, per-label
+  counts) come from a stateful aggregation whose full result is rewritten
+  after every micro-batch; a batch replayed after a restart rewrites the same
+  content;
+- *change logs* of large keyed results (per-customer totals): each
+  micro-batch writes only the keys it changed, with their new absolute
+  values, to its own ``batch=<id>`` folder; the current table is the newest
+  row per key. Writes cost what changed, and a replayed batch replaces its
+  own folder.
 
 Static dimension tables are read once, when the job starts, and materialised
 with ``checkpoint()`` into the shared checkpoint folder, so micro-batches do
@@ -60,6 +66,29 @@ def publish_each_batch(out_dir: str, finish: Callable[[DataFrame], DataFrame] |
     return write
 
 
+def write_changes(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function writing a batch's changed rows to its own folder."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+    return write
+
+
+def read_changes(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
+    """The current table of a change log: per key, the row of the newest batch."""
+    from pyspark.sql import functions as F
+    log = spark.read.parquet(out_dir)
+    cols = [c for c in log.columns if c != "batch"]
+    return (log.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_row"))
+            .select(*[F.col("_row")[c].alias(c) for c in cols]))
+
+
+def start_update(aggregated: DataFrame, write: Callable[[DataFrame, int], None],
+                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start an update-mode aggregation handing each batch's changed groups to ``write``."""
+    return (aggregated.writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
 def start_complete(aggregated: DataFrame, write: Callable[[DataFrame, int], None],
                    checkpoint: str, trigger: dict | None = None, name: str | None = None
                    ) -> StreamingQuery:

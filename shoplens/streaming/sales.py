@@ -22,8 +22,9 @@ from shoplens.operators.dimensions import (current_customer_names, current_price
 from shoplens.operators.fulfilment import in_first_seen_order
 from shoplens.functions.flags import DELAYED, ON_TIME, shipment_class
 from shoplens.sources import sinks
-from shoplens.streaming.common import (publish_each_batch, read_feed_stream, start_append,
-                                       start_complete, static)
+from shoplens.streaming.common import (publish_each_batch, read_changes, read_feed_stream,
+                                       start_append, start_complete, start_update, static,
+                                       write_changes)
 
 
 def priced_line_stream(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -44,26 +45,32 @@ def start_customer_spend(spark: SparkSession, purchases_path: str, catalog: Data
                          shoppers: DataFrame, out_dir: str, checkpoint: str,
                          trigger: dict | None = None, files_per_batch: int | None = None
                          ) -> StreamingQuery:
-    """Keep per-customer spend in ``out_dir``, rewritten after each batch."""
+    """Keep per-customer spend as a change log in ``out_dir`` (read it with
+    :func:`read_customer_spend`): each batch writes the customers it changed."""
     lines = priced_line_stream(read_feed_stream(spark, "purchases", purchases_path, files_per_batch),
                                catalog, shoppers)
-    finish = lambda b: b.select("customer_id", F.col("total").cast("double").alias("total_spent"),
-                                "first_seq")
-    return start_complete(_totals(lines, "customer_id"), publish_each_batch(out_dir, finish),
-                          checkpoint, trigger)
+    return start_update(_totals(lines, "customer_id"), write_changes(out_dir), checkpoint, trigger)
+
+
+def read_customer_spend(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_changes(spark, out_dir, "customer_id").select(
+        "customer_id", F.col("total").cast("double").alias("total_spent"), "first_seq")
 
 
 def start_product_revenue(spark: SparkSession, purchases_path: str, catalog: DataFrame,
                           shoppers: DataFrame, out_dir: str, checkpoint: str,
                           trigger: dict | None = None, files_per_batch: int | None = None
                           ) -> StreamingQuery:
-    """Keep per-product revenue in ``out_dir``, rewritten after each batch."""
+    """Keep per-product revenue as a change log in ``out_dir`` (read it with
+    :func:`read_product_revenue`): each batch writes the products it changed."""
     lines = priced_line_stream(read_feed_stream(spark, "purchases", purchases_path, files_per_batch),
                                catalog, shoppers)
-    finish = lambda b: b.select("product_id", F.col("total").cast("double").alias("total_revenue"),
-                                "first_seq")
-    return start_complete(_totals(lines, "product_id"), publish_each_batch(out_dir, finish),
-                          checkpoint, trigger)
+    return start_update(_totals(lines, "product_id"), write_changes(out_dir), checkpoint, trigger)
+
+
+def read_product_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_changes(spark, out_dir, "product_id").select(
+        "product_id", F.col("total").cast("double").alias("total_revenue"), "first_seq")
 
 
 def start_top_customers(spark: SparkSession, purchases_path: str, catalog: DataFrame,

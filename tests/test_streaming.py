@@ -59,7 +59,7 @@ def test_customer_spend_stream_ignores_batch_size(spark, scratch):
         out = posixpath.join(scratch, f"out{files}")
         drain(ss.start_customer_spend(spark, src, catalog, shoppers, out,
                                       posixpath.join(scratch, f"ck{files}"), files_per_batch=files))
-        assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == expected
+        assert sorted(tuple(r) for r in ss.read_customer_spend(spark, out).collect()) == expected
 
 
 def test_restart_neither_loses_nor_repeats(spark, scratch):
