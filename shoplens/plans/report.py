@@ -11,7 +11,6 @@ import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.operators import report, sales, telemetry

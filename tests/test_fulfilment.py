@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.functions.flags import json_truthy, shipment_class
-from shoplens.plans import fulfilment, reference_sql
+from shoplens.plans import fulfilment, job_sql
 
 from conftest import compare_with_sql
 
@@ -17,13 +17,13 @@ JOBS = ["late_flags", "shipment_classes", "carrier_performance", "first_seen_car
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_sql(spark, sf001, name):
-    compare_with_sql(getattr(fulfilment, name)(spark, sf001), reference_sql(name), sf001)
+    compare_with_sql(getattr(fulfilment, name)(spark, sf001), job_sql(name), sf001)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_on_odd_feeds(spark, data_root, name):
     folder = str(data_root / "odd")
-    compare_with_sql(getattr(fulfilment, name)(spark, folder), reference_sql(name), folder)
+    compare_with_sql(getattr(fulfilment, name)(spark, folder), job_sql(name), folder)
 
 
 FALSE_TEXTS = [None, "", "  ", "null", "false", "0", "0.0", "-0", "0e3", '""', "[]", "{}",

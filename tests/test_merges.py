@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from shoplens.plans import merges, reference_sql
+from shoplens.plans import merges, job_sql
 from shoplens.sources.tables import Feeds
 
 from conftest import compare_with_sql
@@ -28,7 +28,7 @@ def test_catalog_merge_in_batches(spark, sf001, scratch):
         assert merges.merge_catalog_batch(store, feed.where(F.col("seq").between(a, b)), a, b)
     assert not merges.merge_catalog_batch(store, feed.where(F.col("seq").between(*ranges[0])),
                                           *ranges[0])
-    compare_with_sql(store.current(), reference_sql("latest_catalog"), sf001)
+    compare_with_sql(store.current(), job_sql("latest_catalog"), sf001)
     log = store.log().orderBy("version").collect()
     assert [(r.seq_min, r.seq_max) for r in log] == ranges
 
@@ -50,7 +50,7 @@ def test_shopper_merge_in_batches(spark, sf001, scratch):
     store = merges.shopper_store(spark, posixpath.join(scratch, "shoppers"))
     for a, b in _ranges(feed, 5):
         merges.merge_shopper_batch(store, feed.where(F.col("seq").between(a, b)), a, b)
-    compare_with_sql(store.current(), reference_sql("latest_shoppers"), sf001)
+    compare_with_sql(store.current(), job_sql("latest_shoppers"), sf001)
 
 
 def test_totals_merge_in_batches(spark, sf001, scratch):
@@ -62,5 +62,5 @@ def test_totals_merge_in_batches(spark, sf001, scratch):
         lines = f.purchases.where(F.col("seq").between(a, b))
         merges.merge_customer_spend_batch(cust, lines, f.product_catalog, f.shoppers, a, b)
         merges.merge_product_revenue_batch(prod, lines, f.product_catalog, f.shoppers, a, b)
-    compare_with_sql(merges.stored_customer_spend(cust), reference_sql("customer_spend"), sf001)
-    compare_with_sql(merges.stored_product_revenue(prod), reference_sql("product_revenue"), sf001)
+    compare_with_sql(merges.stored_customer_spend(cust), job_sql("customer_spend"), sf001)
+    compare_with_sql(merges.stored_product_revenue(prod), job_sql("product_revenue"), sf001)

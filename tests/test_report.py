@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.operators import report
-from shoplens.plans import reference_sql, sales as sales_jobs
+from shoplens.plans import job_sql, sales as sales_jobs
 from shoplens.plans import report as report_jobs
 from shoplens.plans.report import run_business_report
 from shoplens.sources import sinks
@@ -22,7 +22,7 @@ from conftest import compare_with_sql, duck
 
 
 def test_business_report_matches_sql(spark, sf001):
-    compare_with_sql(report_jobs.business_report(spark, sf001), reference_sql("business_report"), sf001)
+    compare_with_sql(report_jobs.business_report(spark, sf001), job_sql("business_report"), sf001)
 
 
 def test_business_report_on_odd_feeds_fails_on_null_price(spark, data_root):
@@ -36,7 +36,7 @@ def test_report_json_parses_to_the_report(spark, sf001):
     parsed = json.loads(doc[0].json)
     assert list(parsed) == list(report.SECTIONS)
     con = duck(sf001)
-    expected = con.execute(reference_sql("business_report")).fetchone()
+    expected = con.execute(job_sql("business_report")).fetchone()
     for name, want in zip(report.SECTIONS, expected):
         got = parsed[name]
         assert [list(e) for e in got] == [list(w) for w in want]
@@ -69,10 +69,10 @@ def test_empty_inputs_give_four_empty_lists(spark, scratch):
 def test_payload_json_holds_report_and_run_figures(spark, sf001):
     docs = report_jobs.payload_json(spark, sf001).collect()
     con = duck(sf001)
-    runs = con.execute(reference_sql("run_records")).fetchall()
+    runs = con.execute(job_sql("run_records")).fetchall()
     successful = {r[0]: r for r in runs if r[-1] == "success"}
     assert sorted(d.run_id for d in docs) == sorted(successful)
-    report_row = con.execute(reference_sql("business_report")).fetchone()
+    report_row = con.execute(job_sql("business_report")).fetchone()
     for d in docs[:3]:
         parsed = json.loads(d.json)
         assert list(parsed) == ["business_metrics", "performance_metrics"]
@@ -89,7 +89,7 @@ def test_order_intake_writes_curated_and_quarantine(spark, sf001, scratch):
     f = sales_jobs.Feeds(spark, sf001)
     for _ in range(2):  # a rerun replaces, never adds
         got = sales_jobs.run_order_intake(spark, f.purchases, f.product_catalog, f.shoppers, out)
-    compare_with_sql(got, reference_sql("order_intake"), sf001)
+    compare_with_sql(got, job_sql("order_intake"), sf001)
     curated = spark.read.parquet(posixpath.join(out, "outcome=curated"))
     quarantine = spark.read.parquet(posixpath.join(out, "outcome=quarantine"))
     assert curated.where(F.col("problem").isNotNull()).count() == 0
@@ -124,7 +124,7 @@ def test_run_log_appends(spark, sf001, scratch):
     for _ in range(2):
         report_jobs.append_run_records(spark, f.job_runs, f.resource_samples, log)
     back = sinks.read_run_log(spark, log)
-    body = reference_sql("run_records")
+    body = job_sql("run_records")
     compare_with_sql(back, f"select * from ({body}) union all select * from ({body})", sf001)
     text = "".join(open(os.path.join(log, p)).read() for p in os.listdir(log) if p.endswith(".json"))
     assert '"cpu_avg":null' in text
@@ -146,4 +146,4 @@ def test_monitored_run_logs_a_record(spark, sf0001, scratch):
 
 
 def test_submission_payload_matches_sql(spark, sf001):
-    compare_with_sql(report_jobs.submission_payload(spark, sf001), reference_sql("submission_payload"), sf001)
+    compare_with_sql(report_jobs.submission_payload(spark, sf001), job_sql("submission_payload"), sf001)

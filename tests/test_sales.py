@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from shoplens.plans import reference_sql, sales
+from shoplens.plans import job_sql, sales
 
 from conftest import compare_with_sql, duck
 
@@ -17,7 +17,7 @@ JOBS = ["latest_catalog", "latest_shoppers", "order_intake", "orphan_orders", "p
 @pytest.mark.parametrize("name", JOBS)
 def test_sales_job_matches_sql(spark, sf001, name):
     df = getattr(sales, name)(spark, sf001)
-    compare_with_sql(df, reference_sql(name), sf001)
+    compare_with_sql(df, job_sql(name), sf001)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -31,7 +31,7 @@ def test_sales_job_on_odd_feeds(spark, data_root, name):
         with pytest.raises(Exception, match="no current price"):
             df.collect()
         return
-    compare_with_sql(df, reference_sql(name), folder)
+    compare_with_sql(df, job_sql(name), folder)
 
 
 PRICED = {"priced_orders", "customer_spend", "product_revenue", "named_customer_spend",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.exact import exact, round_half_even_ratio
 from shoplens.operators import downsample, telemetry
-from shoplens.plans import reference_sql
+from shoplens.plans import job_sql
 from shoplens.plans import telemetry as jobs
 
 from conftest import compare_with_sql
@@ -23,13 +23,13 @@ JOBS = ["relative_change", "sampling_interval", "resource_summary", "run_records
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_sql(spark, sf001, name):
-    compare_with_sql(getattr(jobs, name)(spark, sf001), reference_sql(name), sf001)
+    compare_with_sql(getattr(jobs, name)(spark, sf001), job_sql(name), sf001)
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_on_odd_feeds(spark, data_root, name):
     folder = str(data_root / "odd")
-    compare_with_sql(getattr(jobs, name)(spark, folder), reference_sql(name), folder)
+    compare_with_sql(getattr(jobs, name)(spark, folder), job_sql(name), folder)
 
 
 def test_half_even_mean_is_exact(spark):
