@@ -162,23 +162,37 @@ def top_products(pairs: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
 
 def sales_reconciliation(purchases: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row: valid and orphan line counts, and spend and revenue grand totals
-    summed independently from the per-customer and per-product totals."""
+    summed independently from the per-customer and per-product totals.
+
+    Both sides also count valid lines and the job fails if the counts differ.
+    Carrying the same columns on both sides keeps their pair aggregate
+    identical, so Spark computes it once and reuses the exchange.
+    """
     dec = AMOUNT
-    none_dec = F.lit(None).cast(dec)
-    none_long = F.lit(None).cast("long")
-    parts = (customer_totals(pairs).select(F.col("total").alias("spent"), none_dec.alias("revenue"),
-                                           none_long.alias("valid"), none_long.alias("all"))
-             .unionByName(product_totals(pairs).select(none_dec.alias("spent"), F.col("total").alias("revenue"),
-                                                       none_long.alias("valid"), none_long.alias("all")))
-             .unionByName(pairs.select(none_dec.alias("spent"), none_dec.alias("revenue"),
-                                       F.col("lines").alias("valid"), none_long.alias("all")))
-             .unionByName(purchases.select(none_dec.alias("spent"), none_dec.alias("revenue"),
-                                           none_long.alias("valid"), F.lit(1).cast("long").alias("all"))))
-    agg = parts.agg(F.coalesce(F.sum("valid"), F.lit(0)).alias("valid_lines"),
-                    F.coalesce(F.sum("all"), F.lit(0)).alias("all_lines"),
+    none_dec, none_long = F.lit(None).cast(dec), F.lit(None).cast("long")
+    by_customer = pairs.groupBy("customer_id").agg(F.sum("amount").alias("total"),
+                                                   F.sum("lines").alias("lines"))
+    by_product = pairs.groupBy("product_id").agg(F.sum("amount").alias("total"),
+                                                 F.sum("lines").alias("lines"))
+
+    def part(spent, revenue, valid, valid_check, lines_all):
+        return [spent.alias("spent"), revenue.alias("revenue"), valid.alias("valid"),
+                valid_check.alias("valid_check"), lines_all.alias("all")]
+    parts = (by_customer.select(*part(F.col("total"), none_dec, F.col("lines"), none_long, none_long))
+             .unionByName(by_product.select(*part(none_dec, F.col("total"), none_long, F.col("lines"),
+                                                  none_long)))
+             .unionByName(purchases.select(*part(none_dec, none_dec, none_long, none_long,
+                                                 F.lit(1).cast("long")))))
+    zero = F.lit(0).cast("long")
+    agg = parts.agg(F.coalesce(F.sum("valid"), zero).alias("valid_lines"),
+                    F.coalesce(F.sum("valid_check"), zero).alias("valid_check"),
+                    F.coalesce(F.sum("all"), zero).alias("all_lines"),
                     F.coalesce(F.sum("spent"), F.lit(0).cast(dec)).alias("spent"),
                     F.coalesce(F.sum("revenue"), F.lit(0).cast(dec)).alias("revenue"))
-    return agg.select(F.col("valid_lines").cast("long").alias("valid_lines"),
+    valid = F.when(F.col("valid_lines") != F.col("valid_check"),
+                   F.raise_error(F.lit("customer and product totals count different lines"))
+                   ).otherwise(F.col("valid_lines"))
+    return agg.select(valid.cast("long").alias("valid_lines"),
                       (F.col("all_lines") - F.col("valid_lines")).cast("long").alias("orphan_lines"),
                       F.col("spent").cast("double").alias("total_spent"),
                       F.col("revenue").cast("double").alias("total_revenue"))
