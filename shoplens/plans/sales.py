@@ -7,6 +7,8 @@ returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,13 +85,15 @@ def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def run_order_intake(spark: SparkSession, purchases: DataFrame, catalog: DataFrame,
                      shoppers: DataFrame, out_dir: str) -> DataFrame:
     """Validate the order feed in one pass: valid lines land in
-    ``out_dir/outcome=curated`` and the rest, with their problem, in
-    ``out_dir/outcome=quarantine``. A rerun replaces both. Returns every line
-    with its problem, read back from the two outputs."""
+    ``out_dir/orders/outcome=curated`` and the rest, with their problem, in
+    ``out_dir/orders/outcome=quarantine``. A rerun replaces both (the job
+    owns ``out_dir/orders``). Returns every line with its problem, read back
+    from the two outputs."""
     intake = sales.order_intake(purchases, catalog, shoppers)
     outcome = F.when(F.col("problem").isNull(), "curated").otherwise("quarantine")
-    sinks.replace_parquet(intake.withColumn("outcome", outcome), out_dir, partition_by="outcome")
-    return spark.read.parquet(out_dir).select(*purchases.columns, "problem")
+    target = posixpath.join(out_dir, "orders")
+    sinks.replace_parquet(intake.withColumn("outcome", outcome), target, partition_by="outcome")
+    return spark.read.parquet(target).select(*purchases.columns, "problem")
 
 
 def order_intake(spark: SparkSession, folder: str) -> DataFrame:

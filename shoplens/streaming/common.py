@@ -55,17 +55,24 @@ def static(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def publish_each_batch(out_dir: str, finish: Callable[[DataFrame], DataFrame] | None = None,
-                       after: Callable[[], None] | None = None) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function rewriting ``out_dir`` with ``finish(batch)``."""
+CURRENT = "current"
+
+
+def publish_each_batch(out_dir: str, finish: Callable[[DataFrame], DataFrame] | None = None
+                       ) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function rewriting ``out_dir/current`` (a folder the job
+    owns) with ``finish(batch)``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         result = finish(batch) if finish else batch
-        result.write.mode("overwrite").parquet(out_dir)
-        if after:
-            after()
+        result.write.mode("overwrite").parquet(f"{out_dir}/{CURRENT}")
     return write
 
 
+def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The result last published by :func:`publish_each_batch`."""
+    return spark.read.parquet(f"{out_dir}/{CURRENT}")
+
+
 def write_changes(out_dir: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing a batch's changed rows to its own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -90,8 +90,8 @@ def test_order_intake_writes_curated_and_quarantine(spark, sf001, scratch):
     for _ in range(2):  # a rerun replaces, never adds
         got = sales_jobs.run_order_intake(spark, f.purchases, f.product_catalog, f.shoppers, out)
     compare_with_sql(got, job_sql("order_intake"), sf001)
-    curated = spark.read.parquet(posixpath.join(out, "outcome=curated"))
-    quarantine = spark.read.parquet(posixpath.join(out, "outcome=quarantine"))
+    curated = spark.read.parquet(posixpath.join(out, "orders", "outcome=curated"))
+    quarantine = spark.read.parquet(posixpath.join(out, "orders", "outcome=quarantine"))
     assert curated.where(F.col("problem").isNotNull()).count() == 0
     assert quarantine.where(F.col("problem").isNull()).count() == 0
     assert curated.count() + quarantine.count() == f.purchases.count()
