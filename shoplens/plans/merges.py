@@ -5,8 +5,9 @@
 - per-customer spend and per-product revenue totals, to which each batch of
   order lines adds its exact decimal sums.
 
-Every merge records the batch's seq range in the table's batch log, and a
-batch already logged is skipped (see :mod:`shoplens.sources.store`).
+Every merge writes only its batch's rows and records the batch's seq range in
+the table's batch log; a batch already logged is skipped, and a snapshot is
+folded in every few batches (see :mod:`shoplens.sources.store`).
 """
 
 from __future__ import annotations
@@ -37,43 +38,41 @@ def batch_id(seq_min: int, seq_max: int) -> str:
 
 
 def catalog_store(spark: SparkSession, root: str) -> StoredTable:
-    return StoredTable(spark, root, schemas.PRODUCT_CATALOG)
+    return StoredTable(spark, root, schemas.PRODUCT_CATALOG, keep_latest("id"))
 
 
 def shopper_store(spark: SparkSession, root: str) -> StoredTable:
-    return StoredTable(spark, root, schemas.SHOPPERS)
+    return StoredTable(spark, root, schemas.SHOPPERS, keep_latest("id"))
 
 
 def customer_totals_store(spark: SparkSession, root: str) -> StoredTable:
-    return StoredTable(spark, root, CUSTOMER_TOTALS)
+    return StoredTable(spark, root, CUSTOMER_TOTALS, add_totals("customer_id"))
 
 
 def product_totals_store(spark: SparkSession, root: str) -> StoredTable:
-    return StoredTable(spark, root, PRODUCT_TOTALS)
+    return StoredTable(spark, root, PRODUCT_TOTALS, add_totals("product_id"))
 
 
 def merge_catalog_batch(store: StoredTable, batch: DataFrame, seq_min: int, seq_max: int) -> bool:
-    return store.merge(batch, batch_id(seq_min, seq_max), keep_latest("id"), (seq_min, seq_max))
+    return store.merge(batch, batch_id(seq_min, seq_max), (seq_min, seq_max))
 
 
 def merge_shopper_batch(store: StoredTable, batch: DataFrame, seq_min: int, seq_max: int) -> bool:
-    return store.merge(batch, batch_id(seq_min, seq_max), keep_latest("id"), (seq_min, seq_max))
+    return store.merge(batch, batch_id(seq_min, seq_max), (seq_min, seq_max))
 
 
 def merge_customer_spend_batch(store: StoredTable, lines: DataFrame, catalog: DataFrame,
                                shoppers: DataFrame, seq_min: int, seq_max: int) -> bool:
     """Add one batch of order lines' valid spend to the stored totals."""
     totals = sales.customer_totals(sales.valid_pairs(lines, catalog, shoppers))
-    return store.merge(totals, batch_id(seq_min, seq_max), add_totals("customer_id"),
-                       (seq_min, seq_max))
+    return store.merge(totals, batch_id(seq_min, seq_max), (seq_min, seq_max))
 
 
 def merge_product_revenue_batch(store: StoredTable, lines: DataFrame, catalog: DataFrame,
                                 shoppers: DataFrame, seq_min: int, seq_max: int) -> bool:
     """Add one batch of order lines' valid revenue to the stored totals."""
     totals = sales.product_totals(sales.valid_pairs(lines, catalog, shoppers))
-    return store.merge(totals, batch_id(seq_min, seq_max), add_totals("product_id"),
-                       (seq_min, seq_max))
+    return store.merge(totals, batch_id(seq_min, seq_max), (seq_min, seq_max))
 
 
 def stored_customer_spend(store: StoredTable) -> DataFrame:

@@ -1,18 +1,25 @@
 """Stored tables that are merged one batch at a time.
 
-A stored table is a folder of Parquet snapshots, ``v=<n>``, plus a batch log,
-``_batches``: one small JSON record per merged batch (its id, the seq range it
-covered and the snapshot it produced). A merge writes the next snapshot and
-only then appends its log record, so
-
-- readers see the snapshot of the last logged batch, never a half-written one;
-- a batch whose id is already logged is skipped, so rerunning it changes
-  nothing;
-- a merge stopped before its log record is simply redone; the snapshot folder
-  it left behind is overwritten.
-
-Snapshots are written by Spark tasks in parallel and may live on any shared
-file system; only the log (one row per batch) is read on the driver.
+A stored table is a folder holding
+
+- ``d=<n>``: the delta of merged batch n, only that batch's rows, already
+  combined per key;
+- ``s=<n>``: from time to time, a snapshot of the whole table as of batch n;
+- ``_batches``: the batch log, one small JSON record per merged batch (its
+  id, the seq range it covered, its number, and whether a snapshot was
+  written with it).
+
+The current table is the last snapshot combined with the deltas after it.
+The combine rules (the newest row per key wins; totals add up exactly) are
+associative and commutative, so deltas can be folded in any grouping. A merge
+costs the size of its batch; every ``compact_every`` batches a snapshot is
+written so that reads stay bounded.
+
+A merge writes its delta (and snapshot) first and appends its log record
+last, so readers never see half a batch; a batch whose id is logged is
+skipped, so rerunning it changes nothing; a merge stopped before its log
+record is simply redone, overwriting the folders it had started. Only the
+log (one row per batch) is read on the driver.
 """
 
 from __future__ import annotations
@@ -31,24 +38,28 @@ LOG_SCHEMA = T.StructType([
     T.StructField("seq_min", T.LongType()),
     T.StructField("seq_max", T.LongType()),
     T.StructField("version", T.LongType()),
-    T.StructField("rows", T.LongType()),
+    T.StructField("snapshot", T.BooleanType()),
 ])
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A merged table at ``root`` with the given schema."""
+    """A merged table at ``root`` with the given schema and combine rule."""
 
     spark: SparkSession
     root: str
     schema: T.StructType
+    combine: Combine
+    compact_every: int = 8
 
     @property
     def log_path(self) -> str:
         return posixpath.join(self.root, "_batches")
 
-    def snapshot_path(self, version: int) -> str:
-        return posixpath.join(self.root, f"v={version:08d}")
+    def _path(self, kind: str, version: int) -> str:
+        return posixpath.join(self.root, f"{kind}={version:08d}")
 
     def log(self) -> DataFrame:
         try:
@@ -56,39 +67,57 @@ class StoredTable:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def _state(self) -> tuple[int, set[str]]:
-        rows = self.log().select("batch_id", "version").collect()
-        version = max((r.version for r in rows), default=0)
-        return version, {r.batch_id for r in rows}
+    def _entries(self) -> list:
+        return self.log().select("batch_id", "version", "snapshot").collect()
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
+    def _read(self, kind: str, version: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._path(kind, version))
+
+    def _current(self, entries: list) -> DataFrame:
+        snapshots = [e.version for e in entries if e.snapshot]
+        base_version = max(snapshots, default=0)
+        base = self._read("s", base_version) if base_version else self._empty()
+        later = sorted(e.version for e in entries if e.version > base_version)
+        if not later:
+            return base
+        deltas = self.spark.read.schema(self.schema).parquet(*[self._path("d", v) for v in later])
+        return self.combine(base, deltas)
 
     def current(self) -> DataFrame:
-        """The snapshot of the last logged batch (empty before the first)."""
-        version, _ = self._state()
-        if version == 0:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.snapshot_path(version))
+        """The table as of the last logged batch (empty before the first)."""
+        return self._current(self._entries()).select(*self.schema.fieldNames())
 
     def merge(self, batch: DataFrame, batch_id: str,
-              combine: Callable[[DataFrame, DataFrame], DataFrame],
               seq_range: tuple[int | None, int | None] = (None, None)) -> bool:
-        """Merge ``batch`` with ``combine(current, batch)``; returns False when
-        the batch was merged before and nothing changed."""
-        version, done = self._state()
-        if batch_id in done:
+        """Merge one batch; returns False when it was merged before."""
+        entries = self._entries()
+        if batch_id in {e.batch_id for e in entries}:
             return False
-        current = (self.spark.read.schema(self.schema).parquet(self.snapshot_path(version))
-                   if version else self.spark.createDataFrame([], self.schema))
-        merged = combine(current, batch).select(*[f.name for f in self.schema.fields])
-        target = self.snapshot_path(version + 1)
-        merged.write.mode("overwrite").parquet(target)
-        rows = self.spark.read.parquet(target).count()
+        version = max((e.version for e in entries), default=0) + 1
+        delta = self.combine(self._empty(), batch).select(*self.schema.fieldNames())
+        delta.write.mode("overwrite").parquet(self._path("d", version))
+        snapshot = version % self.compact_every == 0
+        if snapshot:
+            done = entries + [_Entry(batch_id, version, False)]
+            (self._current(done).select(*self.schema.fieldNames())
+             .write.mode("overwrite").parquet(self._path("s", version)))
         record = self.spark.createDataFrame(
-            [(batch_id, seq_range[0], seq_range[1], version + 1, rows)], LOG_SCHEMA)
+            [(batch_id, seq_range[0], seq_range[1], version, snapshot)], LOG_SCHEMA)
         record.coalesce(1).write.mode("append").json(self.log_path)
         return True
 
 
-def keep_latest(key: str, order: str = "seq") -> Callable[[DataFrame, DataFrame], DataFrame]:
+@dataclass(frozen=True)
+class _Entry:
+    batch_id: str
+    version: int
+    snapshot: bool
+
+
+def keep_latest(key: str, order: str = "seq") -> Combine:
     """Combine rule of an upserted table: per key, the row with the largest
     ``order`` wins whole, so an older row never replaces a newer one."""
     from shoplens.operators.dimensions import latest_by_key
@@ -98,7 +127,7 @@ def keep_latest(key: str, order: str = "seq") -> Callable[[DataFrame, DataFrame]
     return combine
 
 
-def add_totals(key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+def add_totals(key: str) -> Combine:
     """Combine rule of a totals table (key, total, first_seq): totals add up
     exactly in decimal and first_seq keeps the smaller value."""
     def combine(current: DataFrame, batch: DataFrame) -> DataFrame:

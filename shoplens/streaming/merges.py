@@ -9,21 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.sources.store import StoredTable, keep_latest
+from shoplens.sources.store import StoredTable
 from shoplens.streaming.common import read_feed_stream, start_each_batch
 
 
-def _upsert_into(store: StoredTable, key: str):
+def _upsert_into(store: StoredTable):
     def write(batch: DataFrame, batch_id: int) -> None:
         lo, hi = batch.agg(F.min("seq"), F.max("seq")).first()
         if lo is None:
             return
-        store.merge(batch, f"epoch:{batch_id}", keep_latest(key), (lo, hi))
+        store.merge(batch, f"epoch:{batch_id}", (lo, hi))
     return write
 
 
 def start_upsert(spark: SparkSession, feed: str, feed_path: str, store: StoredTable,
-                 checkpoint: str, key: str = "id", trigger: dict | None = None,
+                 checkpoint: str, trigger: dict | None = None,
                  files_per_batch: int | None = None) -> StreamingQuery:
+    """Upsert each micro-batch of ``feed`` into ``store`` (keyed by its
+    combine rule)."""
     stream = read_feed_stream(spark, feed, feed_path, files_per_batch)
-    return start_each_batch(stream, _upsert_into(store, key), checkpoint, trigger)
+    return start_each_batch(stream, _upsert_into(store), checkpoint, trigger)

@@ -48,7 +48,7 @@ def test_older_row_never_replaces_newer(spark, scratch):
 def test_shopper_merge_in_batches(spark, sf001, scratch):
     feed = Feeds(spark, sf001).shoppers
     store = merges.shopper_store(spark, posixpath.join(scratch, "shoppers"))
-    for a, b in _ranges(feed, 5):
+    for a, b in _ranges(feed, 11):  # crosses a snapshot (every 8 batches)
         merges.merge_shopper_batch(store, feed.where(F.col("seq").between(a, b)), a, b)
     compare_with_sql(store.current(), job_sql("latest_shoppers"), sf001)
 
