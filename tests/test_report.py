@@ -112,6 +112,7 @@ def test_json_array_reader_keeps_order_and_absent_fields(spark, scratch):
 
 def test_json_array_reader_fails_on_malformed_input(spark, scratch):
     path = os.path.join(scratch, "broken.json")
+    # deliberately truncated JSON, made up for the test
     with open(path, "w") as fh:
         fh.write('[{"id": "a", "quantity": 1}, {"id": ')
     with pytest.raises(Exception):
