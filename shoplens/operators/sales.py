@@ -196,3 +196,24 @@ def sales_reconciliation(purchases: DataFrame, pairs: DataFrame) -> DataFrame:
                       (F.col("all_lines") - F.col("valid_lines")).cast("long").alias("orphan_lines"),
                       F.col("spent").cast("double").alias("total_spent"),
                       F.col("revenue").cast("double").alias("total_revenue"))
+
+
+# Relative standard error of the distinct-customer sketch (HyperLogLog++ with
+# 2^14 registers at this setting, about 0.8 % standard error).
+DISTINCT_RSD = 0.01
+
+
+def approx_ordering_customers(purchases: DataFrame, catalog: DataFrame,
+                              shoppers: DataFrame) -> DataFrame:
+    """One row: an estimate of how many distinct customers placed valid lines.
+
+    Valid lines are filtered with semi-joins against the id sets, then a
+    HyperLogLog++ sketch is built per partition and merged: fixed memory per
+    task, no shuffle of the lines for the count, insensitive to repeated
+    lines, hot customers and input order.
+    """
+    valid = (purchases.select("customer_id", "product_id")
+             .join(shoppers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+             .join(catalog.select(F.col("id").alias("product_id")), "product_id", "left_semi"))
+    return valid.agg(F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double")
+                     .alias("customers"))

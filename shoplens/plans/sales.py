@@ -101,3 +101,9 @@ def order_intake(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds(spark, folder)
     return run_order_intake(spark, f.purchases, f.product_catalog, f.shoppers,
                             work_folder(spark, "order_intake"))
+
+
+def approx_ordering_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct customers with valid order lines."""
+    f = Feeds(spark, folder)
+    return sales.approx_ordering_customers(f.purchases, f.product_catalog, f.shoppers)

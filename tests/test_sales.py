@@ -49,3 +49,16 @@ with cur as (select * from product_catalog
 select count(*) from purchases p join cur on p.product_id = cur.id
 where cur.price is null and p.customer_id in (select id from shoppers)
 """
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+def test_approx_ordering_customers_within_three_percent(spark, data_root, scale):
+    folder = str(data_root / scale)
+    got = sales.approx_ordering_customers(spark, folder).collect()
+    exact = duck(folder).execute(
+        "select count(distinct customer_id) from purchases "
+        "where customer_id in (select id from shoppers) "
+        "and product_id in (select id from product_catalog)").fetchone()[0]
+    assert len(got) == 1 and abs(got[0].customers - exact) <= 0.03 * exact
+    again = sales.approx_ordering_customers(spark, folder).collect()[0].customers
+    assert again == got[0].customers
