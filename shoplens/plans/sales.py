@@ -107,3 +107,17 @@ def approx_ordering_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct customers with valid order lines."""
     f = Feeds(spark, folder)
     return sales.approx_ordering_customers(f.purchases, f.product_catalog, f.shoppers)
+
+
+def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with a large share of all spend, found in fixed memory per task."""
+    from shoplens.operators.heavy_hitters import top_customers_approx
+    f = Feeds(spark, folder)
+    return top_customers_approx(sales.priced_orders(f.purchases, f.product_catalog, f.shoppers))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products with a large share of all revenue, found in fixed memory per task."""
+    from shoplens.operators.heavy_hitters import top_products_approx
+    f = Feeds(spark, folder)
+    return top_products_approx(sales.priced_orders(f.purchases, f.product_catalog, f.shoppers))

@@ -62,3 +62,28 @@ def test_approx_ordering_customers_within_three_percent(spark, data_root, scale)
     assert len(got) == 1 and abs(got[0].customers - exact) <= 0.03 * exact
     again = sales.approx_ordering_customers(spark, folder).collect()[0].customers
     assert again == got[0].customers
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
+@pytest.mark.parametrize("name,key,col,exact_job", [
+    ("approx_top_customers", "customer_id", "est_total_spent", "customer_spend"),
+    ("approx_top_products", "product_id", "est_total_revenue", "product_revenue")])
+def test_heavy_hitters_meet_their_bounds(spark, data_root, scale, name, key, col, exact_job):
+    folder = str(data_root / scale)
+    got = {r[key]: r[col] for r in getattr(sales, name)(spark, folder).collect()}
+    exact = {r[0]: r[1] for r in duck(folder).execute(job_sql(exact_job)).fetchall()}
+    total = sum(abs(v) for v in exact.values())
+    assert {k for k, v in exact.items() if abs(v) >= 0.01 * total} <= set(got)
+    assert not {k for k, v in exact.items() if abs(v) < 0.005 * total} & set(got)
+    assert all(abs(got[k] - exact[k]) <= 0.001 * total for k in got)
+
+
+def test_heavy_hitter_summary_prunes_light_keys(spark):
+    from shoplens.operators.heavy_hitters import heavy_hitters
+    # made-up weighted lines: three heavy keys among 400 light ones, with refunds
+    rows = [(f"k{i % 400}", 1.0) for i in range(4000)]
+    rows += [("big1", 300.0)] * 20 + [("big2", 150.0)] * 20 + [("big3", -2500.0)] * 2
+    rows += [("big1", -50.0)] * 3
+    df = spark.createDataFrame(rows, "key string, amount double").repartition(4)
+    got = {r.key: r.total for r in heavy_hitters(df, "key", "amount", share=0.05, k=16).collect()}
+    assert got == {"big1": 5850.0, "big2": 3000.0, "big3": -5000.0}
