@@ -84,3 +84,37 @@ def return_reasons(refunds: DataFrame) -> DataFrame:
     return (totals.select("position", "reason", "total_returns",
                           F.col("refund_total").cast("double").alias("total_refund_amount"))
             .orderBy("position"))
+
+
+# Shipments per carrier whose class is looked at when estimating class shares.
+SHARE_SAMPLE_ROWS = 20_000
+SAMPLE_SEED = 17
+
+
+def approx_carrier_performance(fulfilments: DataFrame, sample_rows: int = SHARE_SAMPLE_ROWS,
+                               seed: int = SAMPLE_SEED) -> DataFrame:
+    """Carrier volumes and class shares, classifying only a sample.
+
+    Volumes are counted exactly: a partial count per carrier that never parses
+    the late flag. Class shares come from a random sample of each carrier's
+    shipments of about ``sample_rows`` rows (every row of smaller carriers):
+    the per-carrier counts are joined back as the sampling fraction, so the
+    cost of classification stays bounded per carrier however large the feed.
+    The shares of a carrier add up to 1.
+    """
+    counts = fulfilments.groupBy("carrier").agg(F.count(F.lit(1)).alias("n"))
+    fraction = F.least(F.lit(1.0), F.lit(float(sample_rows)) / F.col("n"))
+    sampled = (fulfilments.select("carrier", "status", "late")
+               .join(F.broadcast(counts), fulfilments["carrier"].eqNullSafe(counts["carrier"]))
+               .drop(counts["carrier"])
+               .where(F.rand(seed) < fraction))
+    cls = shipment_class(F.col("status"), F.col("late"))
+    shares = (sampled.select("carrier", "n", cls.alias("cls")).groupBy("carrier", "n")
+              .agg(F.count(F.lit(1)).alias("m"),
+                   F.count_if(F.col("cls") == ON_TIME).alias("on_time"),
+                   F.count_if(F.col("cls") == DELAYED).alias("delayed")))
+    return shares.select(
+        "carrier", F.col("n").cast("double").alias("est_total_shipments"),
+        (F.col("on_time") / F.col("m")).alias("on_time_share"),
+        (F.col("delayed") / F.col("m")).alias("delayed_share"),
+        ((F.col("m") - F.col("on_time") - F.col("delayed")) / F.col("m")).alias("undelivered_share"))

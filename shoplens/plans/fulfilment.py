@@ -34,3 +34,8 @@ def return_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_seen_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return fulfilment.first_seen_reasons(Feeds(spark, folder).refunds)
+
+
+def approx_carrier_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Carrier volumes and class shares with classification on a sample."""
+    return fulfilment.approx_carrier_performance(Feeds(spark, folder).fulfilments)
