@@ -35,32 +35,41 @@ def line_amount(quantity: Column, price: Column) -> Column:
                   ).otherwise((quantity.cast(T.DecimalType(20, 0)) * price).cast(AMOUNT))
 
 
-def flag_lines(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+def _as_is(df: DataFrame) -> DataFrame:
+    return df
+
+
+def flag_lines(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame,
+               prepare=_as_is) -> DataFrame:
     """Every order line with ``product_known`` and ``customer_known`` flags.
 
     Two left joins against the distinct id sets; neither can multiply lines.
+    ``prepare`` is applied to each dimension side (a stream materialises its
+    static sides once with it).
     """
     return (purchases
-            .join(id_markers(catalog, "product_id", "_product_known"), "product_id", "left")
-            .join(id_markers(shoppers, "customer_id", "_customer_known"), "customer_id", "left")
+            .join(prepare(id_markers(catalog, "product_id", "_product_known")), "product_id", "left")
+            .join(prepare(id_markers(shoppers, "customer_id", "_customer_known")), "customer_id", "left")
             .withColumn("product_known", known("_product_known"))
             .withColumn("customer_known", known("_customer_known"))
             .drop("_product_known", "_customer_known"))
 
 
-def order_intake(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+def order_intake(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame,
+                 prepare=_as_is) -> DataFrame:
     """Every order line with ``problem``: null for a valid line, else
     'unknown_product' (checked first) or 'unknown_customer'."""
-    flagged = flag_lines(purchases, catalog, shoppers)
+    flagged = flag_lines(purchases, catalog, shoppers, prepare)
     problem = (F.when(~F.col("product_known"), F.lit("unknown_product"))
                 .when(~F.col("customer_known"), F.lit("unknown_customer")))
     return flagged.select(*purchases.columns, problem.alias("problem"))
 
 
-def orphan_orders(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+def orphan_orders(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame,
+                  prepare=_as_is) -> DataFrame:
     """One row per order line and missing dimension ('product', 'customer')."""
     flagged = flag_lines(purchases.select("seq", "id", "customer_id", "product_id"),
-                         catalog, shoppers)
+                         catalog, shoppers, prepare)
     missing = F.array_compact(F.array(
         F.when(~F.col("product_known"), F.lit("product")),
         F.when(~F.col("customer_known"), F.lit("customer"))))
@@ -69,11 +78,13 @@ def orphan_orders(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame)
                            F.explode(missing).alias("missing")))
 
 
-def priced_orders(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+def priced_orders(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame,
+                  prepare=_as_is) -> DataFrame:
     """Every valid order line with its current price and exact amount."""
+    customers = prepare(shoppers.select(F.col("id").alias("customer_id")))
     return (purchases.select("seq", "id", "customer_id", "product_id", "quantity")
-            .join(shoppers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
-            .join(current_prices(catalog), "product_id", "inner")
+            .join(customers, "customer_id", "left_semi")
+            .join(prepare(current_prices(catalog)), "product_id", "inner")
             .select("seq", "id", "customer_id", "product_id", "quantity", "price",
                     line_amount(F.col("quantity"), F.col("price")).alias("amount")))
 

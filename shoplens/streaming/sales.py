@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators import report, sales
-from shoplens.operators.dimensions import (current_customer_names, current_prices,
-                                           current_product_names, id_markers, known)
+from shoplens.operators.dimensions import current_customer_names, current_product_names
 from shoplens.operators.fulfilment import in_first_seen_order
 from shoplens.functions.flags import DELAYED, ON_TIME, shipment_class
 from shoplens.sources import sinks
@@ -28,13 +27,8 @@ from shoplens.streaming.common import (publish_each_batch, read_changes, read_fe
 
 
 def priced_line_stream(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Valid streamed lines with their exact amount."""
-    ids = static(shoppers.select(F.col("id").alias("customer_id")).distinct())
-    prices = static(current_prices(catalog))
-    lines = (purchases.select("seq", "customer_id", "product_id", "quantity")
-             .join(ids, "customer_id", "left_semi")
-             .join(prices, "product_id", "inner"))
-    return lines.withColumn("amount", sales.line_amount(F.col("quantity"), F.col("price")))
+    """Valid streamed lines with their exact amount (static sides read once)."""
+    return sales.priced_orders(purchases, catalog, shoppers, prepare=static)
 
 
 def _totals(lines: DataFrame, key: str) -> DataFrame:
@@ -110,17 +104,6 @@ def start_top_products(spark: SparkSession, purchases_path: str, catalog: DataFr
                           checkpoint, trigger)
 
 
-def flagged_line_stream(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Streamed lines with product_known / customer_known flags."""
-    products = static(id_markers(catalog, "product_id", "_product_known"))
-    customers = static(id_markers(shoppers, "customer_id", "_customer_known"))
-    return (purchases.join(products, "product_id", "left")
-            .join(customers, "customer_id", "left")
-            .withColumn("product_known", known("_product_known"))
-            .withColumn("customer_known", known("_customer_known"))
-            .drop("_product_known", "_customer_known"))
-
-
 def start_order_intake(spark: SparkSession, purchases_path: str, catalog: DataFrame,
                        shoppers: DataFrame, out_dir: str, checkpoint: str,
                        trigger: dict | None = None, files_per_batch: int | None = None
@@ -128,10 +111,7 @@ def start_order_intake(spark: SparkSession, purchases_path: str, catalog: DataFr
     """Append valid lines to ``out_dir/outcome=curated`` and the rest, with
     their problem, to ``out_dir/outcome=quarantine``, exactly once."""
     stream = read_feed_stream(spark, "purchases", purchases_path, files_per_batch)
-    flagged = flagged_line_stream(stream, catalog, shoppers)
-    problem = (F.when(~F.col("product_known"), F.lit("unknown_product"))
-                .when(~F.col("customer_known"), F.lit("unknown_customer")))
-    rows = flagged.select(*stream.columns, problem.alias("problem")).withColumn(
+    rows = sales.order_intake(stream, catalog, shoppers, prepare=static).withColumn(
         "outcome", F.when(F.col("problem").isNull(), "curated").otherwise("quarantine"))
     return start_append(rows, out_dir, checkpoint, trigger, partition_by="outcome")
 
@@ -147,12 +127,7 @@ def start_orphan_orders(spark: SparkSession, purchases_path: str, catalog: DataF
                         ) -> StreamingQuery:
     """Append every orphan (line, missing dimension) to ``out_dir``, exactly once."""
     stream = read_feed_stream(spark, "purchases", purchases_path, files_per_batch)
-    flagged = flagged_line_stream(stream.select("seq", "id", "customer_id", "product_id"),
-                                  catalog, shoppers)
-    missing = F.array_compact(F.array(F.when(~F.col("product_known"), F.lit("product")),
-                                      F.when(~F.col("customer_known"), F.lit("customer"))))
-    rows = (flagged.where(~F.col("product_known") | ~F.col("customer_known"))
-            .select("seq", "id", "customer_id", "product_id", F.explode(missing).alias("missing")))
+    rows = sales.orphan_orders(stream, catalog, shoppers, prepare=static)
     return start_append(rows, out_dir, checkpoint, trigger)
 
 
