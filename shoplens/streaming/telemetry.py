@@ -235,30 +235,35 @@ def read_run_log(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # Relative change: per-sample results kept current as samples arrive late.
 
-BUCKETS = 64
+# Run buckets of the stored samples and of the output. A batch re-decides
+# the buckets of the runs it touches, so more buckets mean less rework per
+# batch; size it to keep a few runs per bucket.
+BUCKETS = 1024
 
 
-def _bucket(col: str = "run_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
+def _bucket(buckets: int, col: str = "run_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
 def start_relative_change(spark: SparkSession, samples_path: str, work_dir: str, checkpoint: str,
-                          trigger: dict | None = None, files_per_batch: int | None = None
-                          ) -> StreamingQuery:
+                          trigger: dict | None = None, files_per_batch: int | None = None,
+                          buckets: int = BUCKETS) -> StreamingQuery:
     """Keep each distinct sample's memory change in ``work_dir/out``.
 
     Each micro-batch is stored under ``work_dir/samples`` (bucketed by run,
     one folder per batch, so a replayed batch replaces itself). Only the run
     buckets the batch touches are recomputed, from all stored samples of
-    those buckets, and replaced in the output by dynamic partition overwrite:
-    a late sample thereby also corrects the change of the sample after it.
+    those buckets (partition pruning reads nothing else), and replaced in the
+    output by dynamic partition overwrite: a late sample thereby also
+    corrects the change of the sample after it.
     """
     from shoplens.operators.telemetry import relative_changes
     stream = read_feed_stream(spark, "resource_samples", samples_path, files_per_batch)
     store, out = posixpath.join(work_dir, "samples"), posixpath.join(work_dir, "out")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("run_id", "seq", "elapsed_us", "mem_mib").withColumn("bucket", _bucket())
+        rows = batch.select("run_id", "seq", "elapsed_us", "mem_mib").withColumn(
+            "bucket", _bucket(buckets))
         (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(store))
         touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
@@ -266,7 +271,7 @@ def start_relative_change(spark: SparkSession, samples_path: str, work_dir: str,
             return
         stored = (spark.read.parquet(store).where(F.col("bucket").isin(touched))
                   .select("run_id", "seq", "elapsed_us", "mem_mib"))
-        (relative_changes(stored).withColumn("bucket", _bucket()).write.mode("overwrite")
+        (relative_changes(stored).withColumn("bucket", _bucket(buckets)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(out))
     return start_each_batch(stream, write, checkpoint, trigger)
 
