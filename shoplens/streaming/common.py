@@ -6,10 +6,11 @@ kinds of output:
 
 - *appended* outputs use Spark's file sink, which records committed files in
   its own log, so a restarted query neither loses nor repeats rows;
-- *kept-current* outputs of small results (rankings, reports, per-label
-  counts) come from a stateful aggregation whose full result is rewritten
-  after every micro-batch; a batch replayed after a restart rewrites the same
-  content;
+- *kept-current* outputs of small results (rankings, per-label counts, run
+  records) come from a stateful aggregation whose full result is published
+  after every micro-batch into that batch's own ``batch=<id>`` folder; readers
+  take the newest batch, so they never see a half-replaced result, and a
+  batch replayed after a restart rewrites only its own folder;
 - *change logs* of large keyed results (per-customer totals): each
   micro-batch writes only the keys it changed, with their new absolute
   values, to its own ``batch=<id>`` folder; the current table is the newest
@@ -55,22 +56,21 @@ def static(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-CURRENT = "current"
-
-
 def publish_each_batch(out_dir: str, finish: Callable[[DataFrame], DataFrame] | None = None
                        ) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function rewriting ``out_dir/current`` (a folder the job
-    owns) with ``finish(batch)``."""
+    """foreachBatch function publishing ``finish(batch)`` as ``out_dir/batch=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         result = finish(batch) if finish else batch
-        result.write.mode("overwrite").parquet(f"{out_dir}/{CURRENT}")
+        result.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
     return write
 
 
 def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The result last published by :func:`publish_each_batch`."""
-    return spark.read.parquet(f"{out_dir}/{CURRENT}")
+    """The result of the newest batch published by :func:`publish_each_batch`."""
+    from pyspark.sql import functions as F
+    published = spark.read.parquet(out_dir)
+    newest = published.agg(F.max("batch")).scalar()
+    return published.where(F.col("batch") == newest).drop("batch")
 
 
 def write_changes(out_dir: str) -> Callable[[DataFrame, int], None]:
