@@ -21,6 +21,7 @@ from shoplens.operators.dimensions import current_customer_names, current_produc
 from shoplens.operators.fulfilment import in_first_seen_order
 from shoplens.functions.flags import DELAYED, ON_TIME, shipment_class
 from shoplens.sources import sinks
+from shoplens.streaming.topk import IncrementalTopK
 from shoplens.streaming.common import (publish_each_batch, read_changes, read_feed_stream,
                                        start_append, start_complete, start_update, static,
                                        write_changes)
@@ -71,64 +72,43 @@ def start_top_customers(spark: SparkSession, purchases_path: str, catalog: DataF
                         shoppers: DataFrame, out_dir: str, checkpoint: str, k: int = 5,
                         trigger: dict | None = None, files_per_batch: int | None = None
                         ) -> StreamingQuery:
-    """Keep the top ``k`` customers in ``out_dir``, recomputed from the running
-    totals after each batch, so a customer that drops out leaves the output."""
+    """Keep the top ``k`` customers published per batch under ``out_dir``
+    (read with ``read_published``). Totals are kept in state in update mode;
+    each batch folds only the customers it changed into an exact incremental
+    top-k (:mod:`shoplens.streaming.topk`), so a customer that drops out
+    leaves the output."""
     lines = priced_line_stream(read_feed_stream(spark, "purchases", purchases_path, files_per_batch),
                                catalog, shoppers)
-    names = static(current_customer_names(shoppers))
+    ranking = IncrementalTopK(spark, posixpath.join(out_dir, "_ranking"), "customer_id", k)
 
-    def finish(totals: DataFrame) -> DataFrame:
-        top = sales.top_by_total(totals, k)
-        return (top.join(names, "customer_id", "left")
-                .select("position", "customer_id", "customer_name",
-                        F.col("total").cast("double").alias("total_spent")))
-    return start_complete(_totals(lines, "customer_id"), publish_each_batch(out_dir, finish),
-                          checkpoint, trigger)
+    def write(changed: DataFrame, batch_id: int) -> None:
+        top = ranking.update(changed, batch_id)
+        wanted = shoppers.join(top.select(F.col("customer_id").alias("id")), "id", "left_semi")
+        (top.join(current_customer_names(wanted), "customer_id", "left")
+         .select("position", "customer_id", "customer_name",
+                 F.col("total").cast("double").alias("total_spent"))
+         .write.mode("overwrite").parquet(posixpath.join(out_dir, f"batch={batch_id}")))
+    return start_update(_totals(lines, "customer_id"), write, checkpoint, trigger)
 
 
 def start_top_products(spark: SparkSession, purchases_path: str, catalog: DataFrame,
                        shoppers: DataFrame, out_dir: str, checkpoint: str, k: int = 5,
                        trigger: dict | None = None, files_per_batch: int | None = None
                        ) -> StreamingQuery:
-    """Keep the top ``k`` products in ``out_dir``, recomputed after each batch."""
+    """Keep the top ``k`` products published per batch under ``out_dir``,
+    maintained like :func:`start_top_customers`."""
     lines = priced_line_stream(read_feed_stream(spark, "purchases", purchases_path, files_per_batch),
                                catalog, shoppers)
-    names = static(current_product_names(catalog))
-
-    def finish(totals: DataFrame) -> DataFrame:
-        top = sales.top_by_total(totals, k)
-        return (top.join(names, "product_id", "left")
-                .select("position", F.col("product_id").cast("string").alias("product_id"),
-                        "product_name", F.col("total").cast("double").alias("total_revenue")))
-    return start_complete(_totals(lines, "product_id"), publish_each_batch(out_dir, finish),
-                          checkpoint, trigger)
-
-
-def start_order_intake(spark: SparkSession, purchases_path: str, catalog: DataFrame,
-                       shoppers: DataFrame, out_dir: str, checkpoint: str,
-                       trigger: dict | None = None, files_per_batch: int | None = None
-                       ) -> StreamingQuery:
-    """Append valid lines to ``out_dir/outcome=curated`` and the rest, with
-    their problem, to ``out_dir/outcome=quarantine``, exactly once."""
-    stream = read_feed_stream(spark, "purchases", purchases_path, files_per_batch)
-    rows = sales.order_intake(stream, catalog, shoppers, prepare=static).withColumn(
-        "outcome", F.when(F.col("problem").isNull(), "curated").otherwise("quarantine"))
-    return start_append(rows, out_dir, checkpoint, trigger, partition_by="outcome")
-
-
-def read_order_intake(spark: SparkSession, out_dir: str) -> DataFrame:
-    from shoplens import schemas
-    return spark.read.parquet(out_dir).select(*schemas.PURCHASES.fieldNames(), "problem")
-
-
-def start_orphan_orders(spark: SparkSession, purchases_path: str, catalog: DataFrame,
-                        shoppers: DataFrame, out_dir: str, checkpoint: str,
-                        trigger: dict | None = None, files_per_batch: int | None = None
-                        ) -> StreamingQuery:
-    """Append every orphan (line, missing dimension) to ``out_dir``, exactly once."""
-    stream = read_feed_stream(spark, "purchases", purchases_path, files_per_batch)
-    rows = sales.orphan_orders(stream, catalog, shoppers, prepare=static)
-    return start_append(rows, out_dir, checkpoint, trigger)
+    ranking = IncrementalTopK(spark, posixpath.join(out_dir, "_ranking"), "product_id", k)
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        top = ranking.update(changed, batch_id)
+        wanted = catalog.join(top.select(F.col("product_id").alias("id")), "id", "left_semi")
+        (top.join(current_product_names(wanted), "product_id", "left")
+         .select("position", F.col("product_id").cast("string").alias("product_id"),
+                 "product_name", F.col("total").cast("double").alias("total_revenue"))
+         .write.mode("overwrite").parquet(posixpath.join(out_dir, f"batch={batch_id}")))
+    return start_update(_totals(lines, "product_id"), write, checkpoint, trigger)
 
 
 # Business report: one query over the three feeds. Each input row becomes a

@@ -88,3 +88,25 @@ def test_streamed_downsampling_equals_batch_on_time_ordered_input(spark, scratch
     batch = sorted(r.seq for r in downsample.adaptive_downsample(
         spark.createDataFrame(rows, schemas.RESOURCE_SAMPLES)).collect())
     assert streamed == batch and streamed[0] == 0
+
+
+def test_incremental_top_k_equals_full_ranking(spark, scratch):
+    import random
+    from shoplens.streaming.topk import IncrementalTopK
+    rng = random.Random(7)
+    ranking = IncrementalTopK(spark, posixpath.join(scratch, "rank"), "key", k=3, buffer=4)
+    current = {}
+    for batch_id in range(8):
+        changed = {}
+        for _ in range(rng.randint(1, 6)):
+            key = f"k{rng.randint(0, 11)}"
+            old = current.get(key, (Decimal("0"), 100 + batch_id))
+            # totals rise and fall, sometimes sharply, so the fallback is used
+            delta = Decimal(rng.choice([5, 40, -60, 12, -3, 90])) + Decimal("0.25")
+            changed[key] = (old[0] + delta, min(old[1], 100 + batch_id))
+        current.update(changed)
+        rows = [(k, v[0], v[1]) for k, v in changed.items()]
+        df = spark.createDataFrame(rows, "key string, total decimal(38,2), first_seq long")
+        got = [(r.position, r.key, r.total) for r in ranking.update(df, batch_id).orderBy("position").collect()]
+        best = sorted(current.items(), key=lambda kv: (-kv[1][0], kv[1][1]))[:3]
+        assert got == [(i + 1, k, v[0]) for i, (k, v) in enumerate(best)], batch_id
