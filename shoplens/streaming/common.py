@@ -80,12 +80,14 @@ def write_changes(out_dir: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_changes(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
-    """The current table of a change log: per key, the row of the newest batch."""
+def read_changes(spark: SparkSession, out_dir: str, key) -> DataFrame:
+    """The current table of a change log: per key (a column or a list of
+    columns), the row of the newest batch."""
     from pyspark.sql import functions as F
+    keys = [key] if isinstance(key, str) else list(key)
     log = spark.read.parquet(out_dir)
     cols = [c for c in log.columns if c != "batch"]
-    return (log.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_row"))
+    return (log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_row"))
             .select(*[F.col("_row")[c].alias(c) for c in cols]))
 
 

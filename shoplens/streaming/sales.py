@@ -22,8 +22,8 @@ from shoplens.operators.fulfilment import in_first_seen_order
 from shoplens.functions.flags import DELAYED, ON_TIME, shipment_class
 from shoplens.sources import sinks
 from shoplens.streaming.topk import IncrementalTopK
-from shoplens.streaming.common import (publish_each_batch, read_changes, read_feed_stream,
-                                       start_append, start_complete, start_update, static,
+from shoplens.streaming.common import (read_changes, read_feed_stream, start_append,
+                                       start_update, static,
                                        write_changes)
 
 
@@ -111,6 +111,33 @@ def start_top_products(spark: SparkSession, purchases_path: str, catalog: DataFr
     return start_update(_totals(lines, "product_id"), write, checkpoint, trigger)
 
 
+def start_order_intake(spark: SparkSession, purchases_path: str, catalog: DataFrame,
+                       shoppers: DataFrame, out_dir: str, checkpoint: str,
+                       trigger: dict | None = None, files_per_batch: int | None = None
+                       ) -> StreamingQuery:
+    """Append valid lines to ``out_dir/outcome=curated`` and the rest, with
+    their problem, to ``out_dir/outcome=quarantine``, exactly once."""
+    stream = read_feed_stream(spark, "purchases", purchases_path, files_per_batch)
+    rows = sales.order_intake(stream, catalog, shoppers, prepare=static).withColumn(
+        "outcome", F.when(F.col("problem").isNull(), "curated").otherwise("quarantine"))
+    return start_append(rows, out_dir, checkpoint, trigger, partition_by="outcome")
+
+
+def read_order_intake(spark: SparkSession, out_dir: str) -> DataFrame:
+    from shoplens import schemas
+    return spark.read.parquet(out_dir).select(*schemas.PURCHASES.fieldNames(), "problem")
+
+
+def start_orphan_orders(spark: SparkSession, purchases_path: str, catalog: DataFrame,
+                        shoppers: DataFrame, out_dir: str, checkpoint: str,
+                        trigger: dict | None = None, files_per_batch: int | None = None
+                        ) -> StreamingQuery:
+    """Append every orphan (line, missing dimension) to ``out_dir``, exactly once."""
+    stream = read_feed_stream(spark, "purchases", purchases_path, files_per_batch)
+    rows = sales.orphan_orders(stream, catalog, shoppers, prepare=static)
+    return start_append(rows, out_dir, checkpoint, trigger)
+
+
 # Business report: one query over the three feeds. Each input row becomes a
 # tagged contribution; one aggregation keeps every section's groups.
 _KINDS = ("customer", "product", "carrier", "reason")
@@ -146,28 +173,17 @@ def _contributions(purchases: DataFrame, fulfilments: DataFrame, refunds: DataFr
     return sales_rows.unionByName(ship_rows).unionByName(return_rows)
 
 
-def report_sections(groups: DataFrame, customer_names: DataFrame,
-                    product_names: DataFrame, k: int = 5) -> dict[str, DataFrame]:
-    """The report's four positioned sections from the aggregated groups."""
-    cust = groups.where(F.col("kind") == "customer").select("customer_id", "total", "first_seq")
-    prod = groups.where(F.col("kind") == "product").select("product_id", "total", "first_seq")
-    top_c = (sales.top_by_total(cust, k).join(customer_names, "customer_id", "left")
-             .select("position", "customer_id", "customer_name",
-                     F.col("total").cast("double").alias("total_spent")))
-    top_p = (sales.top_by_total(prod, k).join(product_names, "product_id", "left")
-             .select("position", F.col("product_id").cast("string").alias("product_id"),
-                     "product_name", F.col("total").cast("double").alias("total_revenue")))
-    carriers = in_first_seen_order(groups.where(F.col("kind") == "carrier").select(
+def _label_sections(labels: DataFrame) -> dict[str, DataFrame]:
+    carriers = in_first_seen_order(labels.where(F.col("kind") == "carrier").select(
         F.col("label").alias("carrier"), "count", "on_time", "delayed", "first_seq")).select(
         "position", F.col("count").alias("total_shipments"),
         F.col("on_time").alias("on_time_deliveries"), F.col("delayed").alias("delayed_shipments"),
         "carrier", (F.col("count") - F.col("on_time") - F.col("delayed")).alias("undelivered_shipments"))
-    reasons = in_first_seen_order(groups.where(F.col("kind") == "reason").select(
+    reasons = in_first_seen_order(labels.where(F.col("kind") == "reason").select(
         F.col("label").alias("reason"), "count", "total", "first_seq")).select(
         "position", "reason", F.col("count").alias("total_returns"),
         F.col("total").cast("double").alias("total_refund_amount"))
-    return {"top_5_customers_by_total_spend": top_c, "top_5_products_by_revenue": top_p,
-            "shipping_performance_by_carrier": carriers, "return_reason_analysis": reasons}
+    return {"shipping_performance_by_carrier": carriers, "return_reason_analysis": reasons}
 
 
 def start_business_report(spark: SparkSession, paths: dict[str, str], catalog: DataFrame,
@@ -175,8 +191,14 @@ def start_business_report(spark: SparkSession, paths: dict[str, str], catalog: D
                           trigger: dict | None = None, files_per_batch: int | None = None
                           ) -> StreamingQuery:
     """Keep the report document in ``out_dir/report`` current: purchases,
-    fulfilments and refunds stream in (``paths``); the document is rewritten
-    after each micro-batch from the running groups."""
+    fulfilments and refunds stream in (``paths``) and the document is
+    rewritten after each micro-batch.
+
+    The groups of all four sections live in one update-mode aggregation, so a
+    batch brings only the groups it changed: customer and product totals feed
+    exact incremental top-5 lists (:mod:`shoplens.streaming.topk`), and
+    carrier and reason groups a small change log of labels.
+    """
     purchases = read_feed_stream(spark, "purchases", paths["purchases"], files_per_batch)
     fulfilments = read_feed_stream(spark, "fulfilments", paths["fulfilments"], files_per_batch)
     refunds = read_feed_stream(spark, "refunds", paths["refunds"], files_per_batch)
@@ -185,11 +207,34 @@ def start_business_report(spark: SparkSession, paths: dict[str, str], catalog: D
               .agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("total"),
                    F.sum("on_time").alias("on_time"), F.sum("delayed").alias("delayed"),
                    F.min("seq").alias("first_seq")))
-    customer_names = static(current_customer_names(shoppers))
-    product_names = static(current_product_names(catalog))
+    customers = IncrementalTopK(spark, posixpath.join(out_dir, "_customers"), "customer_id")
+    products = IncrementalTopK(spark, posixpath.join(out_dir, "_products"), "product_id")
+    labels_dir = posixpath.join(out_dir, "_labels")
     doc_dir = posixpath.join(out_dir, "report")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rep = report.assemble(report_sections(batch, customer_names, product_names))
-        sinks.write_document(report.report_document(rep), doc_dir)
-    return start_complete(groups, write, checkpoint, trigger)
+        batch.persist()
+        top_c = customers.update(batch.where(F.col("kind") == "customer")
+                                 .select("customer_id", "total", "first_seq"), batch_id)
+        top_p = products.update(batch.where(F.col("kind") == "product")
+                                .select("product_id", "total", "first_seq"), batch_id)
+        (batch.where(F.col("kind").isin("carrier", "reason"))
+         .select("kind", "label", "count", "total", "on_time", "delayed", "first_seq")
+         .write.mode("overwrite").parquet(posixpath.join(labels_dir, f"batch={batch_id}")))
+        batch.unpersist()
+        labels = read_changes(spark, labels_dir, ["kind", "label"])
+        wanted_c = shoppers.join(top_c.select(F.col("customer_id").alias("id")), "id", "left_semi")
+        wanted_p = catalog.join(top_p.select(F.col("product_id").alias("id")), "id", "left_semi")
+        sections = {
+            "top_5_customers_by_total_spend": top_c.join(
+                current_customer_names(wanted_c), "customer_id", "left").select(
+                "position", "customer_id", "customer_name",
+                F.col("total").cast("double").alias("total_spent")),
+            "top_5_products_by_revenue": top_p.join(
+                current_product_names(wanted_p), "product_id", "left").select(
+                "position", F.col("product_id").cast("string").alias("product_id"), "product_name",
+                F.col("total").cast("double").alias("total_revenue")),
+            **_label_sections(labels),
+        }
+        sinks.write_document(report.report_document(report.assemble(sections)), doc_dir)
+    return start_update(groups, write, checkpoint, trigger)
