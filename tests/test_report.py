@@ -148,3 +148,34 @@ def test_monitored_run_logs_a_record(spark, sf0001, scratch):
 
 def test_submission_payload_matches_sql(spark, sf001):
     compare_with_sql(report_jobs.submission_payload(spark, sf001), job_sql("submission_payload"), sf001)
+
+
+def test_json_lines_reader_reads_many_files_and_fails_on_bad_lines(spark, scratch):
+    from shoplens.sources.entities import read_json_lines
+    folder = os.path.join(scratch, "orders")
+    os.makedirs(folder)
+    # made-up order lines split over three files; one field absent
+    lines = ['{"id": "a", "customer_id": "C1", "product_id": 1, "quantity": 2, "date": "2025-01-01", "seq": 0}',
+             '{"id": "b", "customer_id": "C2", "product_id": 2, "quantity": 1, "seq": 1}',
+             '{"id": "c", "customer_id": "C1", "product_id": 3, "quantity": -1, "date": "2025-01-03", "seq": 2}']
+    for i, text in enumerate(lines):
+        with open(os.path.join(folder, f"part-{i}.json"), "w") as fh:
+            fh.write(text + "\n")
+    rows = read_json_lines(spark, "purchases", folder).orderBy("seq").collect()
+    assert [(r.id, r.quantity, r.seq) for r in rows] == [("a", 2, 0), ("b", 1, 1), ("c", -1, 2)]
+    assert rows[1].date is None
+    # a deliberately broken line, made up for the test
+    with open(os.path.join(folder, "part-9.json"), "w") as fh:
+        fh.write('{"id": "d", "quantity": \n')
+    with pytest.raises(Exception):
+        read_json_lines(spark, "purchases", folder).collect()
+
+
+def test_process_probe_reads_proc_without_psutil():
+    from shoplens.plans.monitor import ProcessProbe
+    probe = ProcessProbe(os.getpid())
+    probe._proc = None
+    probe._last = (__import__("time").monotonic(), probe._cpu_seconds())
+    sum(i * i for i in range(200_000))
+    cpu, mem = probe.sample()
+    assert cpu >= 0 and mem > 1
