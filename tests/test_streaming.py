@@ -5,7 +5,9 @@ neither loses nor repeats input."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import posixpath
+import time
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -29,13 +31,21 @@ LINES = [("a", "C1", 1, 2, None, 10), ("b", "C2", 2, 4, None, 11), ("c", "c1", 1
 
 
 def _stage(spark, folder, rows, schema, parts):
+    """Write ``rows`` as seq-ordered files, each stamped later than the last
+    so the file stream reads them in that order."""
     df = spark.createDataFrame(rows, schema)
     at = schema.fieldNames().index("seq")
     seqs = sorted(r[at] for r in rows)
     step = max(1, len(seqs) // parts)
     cuts = [seqs[i] for i in range(0, len(seqs), step)] + [seqs[-1] + 1]
     for lo, hi in zip(cuts, cuts[1:]):
+        before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
         df.where((F.col("seq") >= lo) & (F.col("seq") < hi)).coalesce(1).write.mode("append").parquet(folder)
+        stamp = max((os.path.getmtime(os.path.join(folder, n)) for n in before
+                     if n.endswith(".parquet")), default=time.time() - 100) + 1
+        for name in set(os.listdir(folder)) - before:
+            if name.endswith(".parquet"):
+                os.utime(os.path.join(folder, name), (stamp, stamp))
 
 
 def _dims(spark):
