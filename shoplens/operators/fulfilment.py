@@ -98,14 +98,15 @@ def approx_carrier_performance(fulfilments: DataFrame, sample_rows: int = SHARE_
     Volumes are counted exactly: a partial count per carrier that never parses
     the late flag. Class shares come from a random sample of each carrier's
     shipments of about ``sample_rows`` rows (every row of smaller carriers):
-    the per-carrier counts are joined back as the sampling fraction, so the
+    the per-carrier counts (one row per label; the planner broadcasts them
+    when measured small) are joined back as the sampling fraction, so the
     cost of classification stays bounded per carrier however large the feed.
     The shares of a carrier add up to 1.
     """
     counts = fulfilments.groupBy("carrier").agg(F.count(F.lit(1)).alias("n"))
     fraction = F.least(F.lit(1.0), F.lit(float(sample_rows)) / F.col("n"))
     sampled = (fulfilments.select("carrier", "status", "late")
-               .join(F.broadcast(counts), fulfilments["carrier"].eqNullSafe(counts["carrier"]))
+               .join(counts, fulfilments["carrier"].eqNullSafe(counts["carrier"]))
                .drop(counts["carrier"])
                .where(F.rand(seed) < fraction))
     cls = shipment_class(F.col("status"), F.col("late"))
