@@ -64,3 +64,18 @@ def test_totals_merge_in_batches(spark, sf001, scratch):
         merges.merge_product_revenue_batch(prod, lines, f.product_catalog, f.shoppers, a, b)
     compare_with_sql(merges.stored_customer_spend(cust), job_sql("customer_spend"), sf001)
     compare_with_sql(merges.stored_product_revenue(prod), job_sql("product_revenue"), sf001)
+
+
+def test_a_stopped_merge_is_redone_cleanly(spark, scratch):
+    store = merges.customer_totals_store(spark, posixpath.join(scratch, "totals"))
+    schema = "customer_id string, total decimal(38,2), first_seq bigint"
+    first = spark.createDataFrame([("C1", Decimal("10.00"), 1)], schema)
+    second = spark.createDataFrame([("C1", Decimal("5.50"), 7), ("C2", Decimal("1.25"), 8)], schema)
+    assert store.merge(first, "seq:1-1", (1, 1))
+    # a merge stopped after writing its delta, before its log record:
+    # made-up partial output left in the next delta folder
+    second.union(second).write.mode("overwrite").parquet(store._path("d", 2))
+    assert store.merge(second, "seq:7-8", (7, 8))
+    assert not store.merge(second, "seq:7-8", (7, 8))
+    got = {r.customer_id: r.total for r in store.current().collect()}
+    assert got == {"C1": Decimal("15.50"), "C2": Decimal("1.25")}
