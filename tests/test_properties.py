@@ -59,3 +59,24 @@ def test_shipment_classes_add_up(spark, rows):
         assert r.on_time_deliveries + r.delayed_shipments + r.undelivered_shipments == r.total_shipments
         assert r.undelivered_shipments >= 0
     assert [r.position for r in perf] == list(range(1, len(perf) + 1))
+
+
+series = st.lists(st.tuples(st.integers(1, 4_000_000), st.sampled_from([0.0, 50.0, 100.0, 104.0, 111.0, 130.0, 400.0])),
+                  min_size=1, max_size=120)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(series, st.sampled_from([10_000_000, 20_000_000, 60_000_000]), st.integers(0, 3))
+def test_chunked_downsampling_equals_the_scan(spark, steps, width, copies):
+    import datetime as dt
+    from shoplens.operators import downsample
+    from shoplens.operators.downsample_chunks import downsample_by_chunks
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows, elapsed = [], 0
+    for i, (gap, mem) in enumerate(steps):
+        elapsed += gap * (20 if i % 17 == 16 else 1)  # now and then a long gap
+        rows.append((1, i, start + dt.timedelta(microseconds=elapsed), elapsed, 1.0, mem))
+    rows += rows[:copies]  # samples stored twice
+    df = spark.createDataFrame(rows, schemas.RESOURCE_SAMPLES)
+    scan = sorted(r.seq for r in downsample.downsample_by_scan(df).collect())
+    assert sorted(r.seq for r in downsample_by_chunks(df, width).collect()) == scan
