@@ -80,3 +80,25 @@ def test_chunked_downsampling_equals_the_scan(spark, steps, width, copies):
     df = spark.createDataFrame(rows, schemas.RESOURCE_SAMPLES)
     scan = sorted(r.seq for r in downsample.downsample_by_scan(df).collect())
     assert sorted(r.seq for r in downsample_by_chunks(df, width).collect()) == scan
+
+
+weights = st.lists(st.tuples(st.integers(0, 40), st.integers(1, 500)), min_size=1, max_size=200)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(weights, st.integers(0, 5))
+def test_heavy_hitters_bounds_hold_with_pruning(spark, pairs, refunds):
+    # k = 24 keeps every key above 2 / (k + 1) = 8 % of the gross weight, below the 10 % share
+    from shoplens.operators.heavy_hitters import heavy_hitters
+    # skewed made-up weights: key i gets weight * (1 + 40 // (i + 1)), plus a few small refunds
+    rows = [(f"k{i}", float(w * (1 + 40 // (i + 1)))) for i, w in pairs]
+    rows += [(f"k{i}", -1.0) for i, _ in pairs[:refunds]]
+    df = spark.createDataFrame(rows, "key string, amount double").repartition(3)
+    totals = {}
+    for k, a in rows:
+        totals[k] = totals.get(k, 0.0) + a
+    s = sum(abs(v) for v in totals.values())
+    got = {r.key: r.total for r in heavy_hitters(df, "key", "amount", share=0.1, k=24).collect()}
+    assert {k for k, v in totals.items() if abs(v) >= 0.1 * s} <= set(got)
+    assert not {k for k, v in totals.items() if abs(v) < 0.05 * s} & set(got)
+    assert all(abs(got[k] - totals[k]) <= 1e-6 for k in got)
