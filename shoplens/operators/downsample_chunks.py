@@ -7,7 +7,7 @@ next(next(first)), ... Intervals never exceed 10 s, so next(j) lies at most
 one sample beyond ``e_j + 10 s``: it is local, and the path can be found in
 parallel.
 
-1. Each run's timeline is cut into chunks (one minute by default). A chunk is
+1. Each run's timeline is cut into chunks (five minutes by default). A chunk is
    decided together with a halo: the next chunk's first 10 s of samples and
    one anchor, the run's first sample at or after the end of that halo. That
    is every sample next(j) can be, for every j in the chunk.
@@ -35,7 +35,9 @@ from shoplens.operators.downsample import SAMPLE_COLUMNS, SAMPLE_SCHEMA
 
 # The longest sampling interval: a sample this far after a kept one is always kept.
 HALO_US = THIRD_TIER_US
-CHUNK_US = 60_000_000
+# Five minutes of elapsed time: a few thousand samples per pandas group at the
+# densest sampling, few enough groups that their fixed cost stays small.
+CHUNK_US = 300_000_000
 
 PRIMARY, HALO = 0, 1
 
