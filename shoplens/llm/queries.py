@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shoplens.llm.decontamination import contaminated_spans
 from shoplens.llm.mixing import mixed
 from shoplens.llm.near_dedup import near_duplicates
 from shoplens.llm.sharding import shuffled_shards
+from shoplens.llm.token_files import token_ids
+from shoplens.llm.topk import top_products
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +37,24 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("rows").alias("law"))
     placed = shuffled_shards(sizes.withColumn("order_key", F.struct("text_crc32", "size")), shards=40)
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Length, position and checksum of the token ids of ``documents``, from written token files."""
+    vocabulary = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+    return token_ids(_table(spark, folder, "documents"), vocabulary).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of ``benchmark``, and of which items."""
+    found = contaminated_spans(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    hit = F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.start)")
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (hit > 0).alias("contaminated"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth vector of ``embeddings``, its 20 largest inner products among all others."""
+    return top_products(_table(spark, folder, "embeddings"))
