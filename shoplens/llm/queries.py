@@ -8,17 +8,28 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplens.llm.decontamination import contaminated_spans
+from shoplens.llm.language import identified_languages
 from shoplens.llm.mixing import mixed
 from shoplens.llm.near_dedup import near_duplicates
 from shoplens.llm.sharding import shuffled_shards
 from shoplens.llm.token_files import token_ids
 from shoplens.llm.topk import top_products
+from shoplens.llm.toxicity import toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _vocabulary(name: str) -> str:
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def _fold(folds: int):
+    """A fixed part of the documents, by the checksum of their ids."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of ``documents``: one row per document with its group and whether it is kept."""
     return near_duplicates(_table(spark, folder, "documents"))
@@ -41,8 +52,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Length, position and checksum of the token ids of ``documents``, from written token files."""
-    vocabulary = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
-    return token_ids(_table(spark, folder, "documents"), vocabulary).select(
+    return token_ids(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json")).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -58,3 +68,17 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector of ``embeddings``, its 20 largest inner products among all others."""
     return top_products(_table(spark, folder, "embeddings"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each of ``documents``, learned from three quarters of them."""
+    docs = _table(spark, folder, "documents")
+    found = identified_languages(docs, docs.where(_fold(4) != 2), _vocabulary("byte_bpe_multi_50k.tiktoken"))
+    return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each of ``documents`` is toxic, learned from the labels of two thirds of them."""
+    scores = toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(_fold(3) != 1))
+    return scores.select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
