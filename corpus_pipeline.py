@@ -1,21 +1,49 @@
-"""Prepares a training corpus: duplicates go, sources are mixed, and the rest is shuffled into shards."""
+"""Prepares a training corpus in five stages.
+
+Texts without a recognisable language, near copies and benchmark leaks go; the
+sources are then mixed to target weights and the result is shuffled into shards.
+"""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shoplens.llm.decontamination import contaminated_spans
+from shoplens.llm.language import NO_LANGUAGE, identified_languages
 from shoplens.llm.mixing import mixed_texts
 from shoplens.llm.near_dedup import near_duplicates
 from shoplens.llm.sharding import shuffled_shards
 from shoplens.llm.storage import stored
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drops null texts and texts without a letter, which have no language.
+
+    A null ``lang`` gets the language found; a given one stays.
+    """
+    ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_text(encoding="utf-8")
+    found = identified_languages(docs, docs, ranks).where(F.col("lang_pred") != NO_LANGUAGE).select(
+        F.col("doc_id").alias("_id"), "lang_pred").dropDuplicates(["_id"])
+    return docs.join(found, docs["doc_id"] == found["_id"]).withColumn(
+        "lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the first document of each group of near copies."""
     kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drops the documents that hold a passage of ``benchmark``."""
+    found = contaminated_spans(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    leaks = found.where(F.size("spans") > 0).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats, cuts or leaves out documents so that the sources reach their target weights."""
     return mixed_texts(docs)
@@ -28,7 +56,9 @@ def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
+    ("language", keep_known_languages),
     ("near-duplicates", drop_near_copies),
+    ("benchmark leaks", drop_benchmark_leaks),
     ("mixing", mix_sources),
     ("sharding", shard),
 ]

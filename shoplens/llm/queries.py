@@ -8,9 +8,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplens.llm.decontamination import contaminated_spans
+from shoplens.llm.extraction import extracted_texts
 from shoplens.llm.language import identified_languages
 from shoplens.llm.mixing import mixed
 from shoplens.llm.near_dedup import near_duplicates
+from shoplens.llm.passages import repeated_passages
 from shoplens.llm.sharding import shuffled_shards
 from shoplens.llm.token_files import token_ids
 from shoplens.llm.topk import top_products
@@ -82,3 +84,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scores = toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels").where(_fold(3) != 1))
     return scores.select("doc_id", (_fold(3) == 1).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that several of ``documents`` have in common."""
+    return repeated_passages(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of each of ``pages`` and its length in characters."""
+    return extracted_texts(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
