@@ -133,7 +133,7 @@ def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
     fitting = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
     context = docs.sparkSession.sparkContext
-    tables = evidence_tables(docs.join(labels.where(~fitting), "doc_id"))
+    tables = evidence_tables(docs.join(labels.where(~fitting).hint("merge"), "doc_id"))
     grams, contexts = (context.broadcast(t) for t in tables)
     weighed = stored(docs.mapInArrow(_weighed(grams, contexts), "doc_id long, evidence double, telling double, n_words long"))
     features = [F.col("evidence"), F.col("telling"), F.col("telling") * F.log1p("n_words")]
