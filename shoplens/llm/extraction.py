@@ -3,7 +3,7 @@
 A page is a sequence of words, which score positive, and tags, which score negative.
 The weights are log-odds of lying inside or outside the article, learned from pages that
 mark their article up. One linear scan finds the best region. Words in navigation,
-adverts, comments and the like score as markup, and are left out of the text.
+adverts, comments and the like score nothing, and are left out of the text.
 """
 
 from __future__ import annotations
@@ -52,13 +52,13 @@ def _tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             if text[0] != "<" or text == "<":
                 yield WORD, text, bool(skipped), article > 0
             continue
-        ends = bool(match[2])
+        ends, aside = bool(match[2]), bool(skipped)
         if skipped:
             if name == beside and name not in EMPTY:
                 skipped += -1 if ends else 1
         elif not ends and name not in EMPTY and (name in ASIDE or _named_aside(match[4])):
             skipped, beside = 1, name
-        yield name, "", bool(skipped), article > 0 and name not in ARTICLE
+        yield name, "", aside or bool(skipped), article > 0 and name not in ARTICLE
         if name in ARTICLE:
             article = max(0, article + (-1 if ends else 1))
 
@@ -88,7 +88,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def tag_weights(pages: DataFrame) -> dict[str, float]:
     """Weight of a word and of each tag, from all pages (html) with an article or main element.
 
-    A word weighs at least 0.5, a tag at most -0.1. Custom elements (with a hyphen) share one weight.
+    A word weighs at least 3, a tag at most -0.1. Custom elements (with a hyphen) share one weight.
     """
     name = F.when(F.col("name").contains("-"), "-").otherwise(F.substring("name", 1, 12))
     counts = (pages.where("html is not null").select("html").mapInArrow(
@@ -97,7 +97,7 @@ def tag_weights(pages: DataFrame) -> dict[str, float]:
         .orderBy(F.desc(F.abs("odds")), "name").limit(1000))
     odds = {row["name"]: row["odds"] for row in counts.collect()}
     weights = {n: max(-LIMIT, min(-0.1, o)) * (3 if o < 0 else 1) for n, o in odds.items()}
-    return weights | {WORD: min(LIMIT, max(0.5, odds.get(WORD, 0.5)))}
+    return weights | {WORD: min(LIMIT, max(3.0, odds.get(WORD, 3.0)))}
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
@@ -107,9 +107,9 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     start, region = 0, (0, 0)
     for i, (name, text, aside, _) in enumerate(found):
         if text:
-            total += len(text.split()) * weights[WORD] * (-0.1 if aside else 1)
+            total += 0 if aside else len(text.split()) * weights[WORD]
         else:
-            total += -0.1 if aside or name in INLINE else weights.get("-" if "-" in name else name[:12], -0.5)
+            total += -0.01 if aside or name in INLINE else weights.get("-" if "-" in name else name[:12], -0.5)
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:

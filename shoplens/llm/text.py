@@ -112,7 +112,7 @@ class Words:
         n = len(self.hashes)
         runs = np.zeros(n, np.uint64)
         for k, power in enumerate(powers(width, np.uint64(0x9FB21C651E98DF25))):
-            runs[:n - k] += self.hashes[k:] * power
+            runs[:max(n - k, 0)] += self.hashes[k:] * power
         sizes = np.where(self.counts >= width, self.counts - width + 1, np.minimum(self.counts, 1))
         rows = np.concatenate([[0], np.cumsum(sizes)])
         at = np.arange(rows[-1]) + np.repeat(self.rows[:-1] - rows[:-1], sizes)
