@@ -71,11 +71,11 @@ def first_seen_reasons(refunds: DataFrame) -> DataFrame:
 def reason_totals(refunds: DataFrame) -> DataFrame:
     """Per reason: count, exact refund total (decimal) and first_seq. A null
     refund fails the job."""
-    refund = F.when(F.col("refund").isNull(),
-                    F.raise_error(F.lit("a return has no refund amount"))).otherwise(F.col("refund"))
-    return (refunds.groupBy("reason")
+    refunded = F.when(F.col("refund").isNull(), F.raise_error(
+        F.lit("a return has no refund amount")).cast("boolean")).otherwise(F.lit(True))
+    return (refunds.where(refunded).groupBy("reason")
             .agg(F.count(F.lit(1)).alias("total_returns"),
-                 F.sum(refund).alias("refund_total"),
+                 F.sum("refund").alias("refund_total"),
                  F.min("seq").alias("first_seq")))
 
 

@@ -29,10 +29,19 @@ AMOUNT = T.DecimalType(38, 2)
 
 
 def line_amount(quantity: Column, price: Column) -> Column:
-    """quantity * price in exact decimal; a null price fails the job."""
-    return F.when(price.isNull(),
-                  F.raise_error(F.lit("an ordered product has no current price"))
-                  ).otherwise((quantity.cast(T.DecimalType(20, 0)) * price).cast(AMOUNT))
+    """quantity * price in exact decimal."""
+    return (quantity.cast(T.DecimalType(20, 0)) * price).cast(AMOUNT)
+
+
+def has_price(product_id: Column, customer_id: Column) -> Column:
+    """Filter condition that fails the job on a null ``price``, whatever columns are read.
+
+    The message names the customer, which ties the check to the joined order line: it
+    cannot run on catalogue rows that no valid line orders.
+    """
+    return F.when(F.col("price").isNull(), F.raise_error(F.concat(
+        F.lit("no current price for product "), product_id.cast("string"), F.lit(" ordered by "), customer_id)
+    ).cast("boolean")).otherwise(F.lit(True))
 
 
 def _as_is(df: DataFrame) -> DataFrame:
@@ -85,6 +94,7 @@ def priced_orders(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame,
     return (purchases.select("seq", "id", "customer_id", "product_id", "quantity")
             .join(customers, "customer_id", "left_semi")
             .join(prepare(current_prices(catalog)), "product_id", "inner")
+            .where(has_price(F.col("product_id"), F.col("customer_id")))
             .select("seq", "id", "customer_id", "product_id", "quantity", "price",
                     line_amount(F.col("quantity"), F.col("price")).alias("amount")))
 
@@ -101,6 +111,7 @@ def valid_pairs(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -
     return (pairs
             .join(shoppers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
             .join(current_prices(catalog), "product_id", "inner")
+            .where(has_price(F.col("product_id"), F.col("customer_id")))
             .select("customer_id", "product_id", "lines", "first_seq",
                     line_amount(F.col("quantity"), F.col("price")).alias("amount")))
 

@@ -30,9 +30,6 @@ from shoplens.streaming.common import (publish_each_batch, read_feed_stream, rea
                                        start_append, start_complete, start_each_batch)
 
 STATE_SCHEMA = "last_seq long, kept_elapsed long, kept_mem double"
-# How far (in seq positions) a copy of a sample may trail the newest seq seen
-# and still be recognised as a copy.
-DEDUPE_HORIZON = "100000 seconds"
 # seq is turned into event time as seconds after this offset: the initial
 # watermark is the epoch itself and rows at or below it count as late.
 SEQ_TIME_OFFSET_S = 1_000_000_000
@@ -89,8 +86,14 @@ def figures(running: DataFrame) -> DataFrame:
         "sample_count")
 
 
-def distinct_sample_stream(samples: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Copies removed from a seq-ordered sample stream with bounded state."""
+def distinct_sample_stream(samples: DataFrame, horizon: str | None = None) -> DataFrame:
+    """Copies removed from a sample stream, however late they arrive.
+
+    A caller whose feed is seq-ordered may bound the state with a ``horizon``: how far,
+    as one second per seq position, a sample may trail the newest one. Later ones are dropped.
+    """
+    if horizon is None:
+        return samples.dropDuplicates(["run_id", "seq"])
     seq_time = F.timestamp_seconds(F.col("seq") + F.lit(SEQ_TIME_OFFSET_S))
     return (samples.withColumn("_seq_time", seq_time)
             .withWatermark("_seq_time", horizon)

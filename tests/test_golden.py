@@ -9,22 +9,19 @@ import posixpath
 from shoplens.plans.report import run_business_report
 from shoplens.sources.entities import ARRAY, EntitySource
 
-# Made-up shop data for the test: five rows per entity.
+# Made-up shop data for the test.
 CUSTOMERS = [{"id": f"cust{i}", "name": f"Customer {i}", "email": f"c{i}@example.test",
               "address": f"{i} Test Road", "phone": None} for i in range(5)]
 PRODUCTS = [{"id": i, "name": f"Item {i}", "category": "test", "price": p, "stock": 10}
-            for i, p in enumerate([58.60, 405.06, 288.76, 506.16, 102.91])]
+            for i, p in enumerate([10.00, 2.50, 100.00, 0.99, 7.25])]
 ORDERS = [{"id": f"o{i}", "customer_id": c, "product_id": p, "quantity": q, "date": "2025-01-0%d" % (i + 1)}
-          for i, (c, p, q) in enumerate([("cust2", 1, 9), ("cust3", 0, 5), ("cust4", 1, 7),
-                                         ("cust1", 3, 9), ("cust3", 3, 8)])]
+          for i, (c, p, q) in enumerate([("cust0", 0, 3), ("cust1", 2, 1), ("cust0", 4, 2),
+                                         ("cust4", 1, 10), ("cust2", 3, 100), ("cust1", 0, 1)])]
 SHIPMENTS = [{"id": f"s{i}", "order_id": f"o{i}", "carrier": c, "tracking": "T", "status": s}
-             for i, (c, s) in enumerate([("UPS", "processing"), ("UPS", "processing"),
-                                         ("UPS", "returned"), ("USPS", "delivered"),
-                                         ("USPS", "processing")])]
+             for i, (c, s) in enumerate([("Bluecart", "delivered"), ("Redwing", "delivered"), ("Bluecart", "lost"),
+                                         ("Redwing", "delivered"), ("Bluecart", "in_transit")])]
 RETURNS = [{"id": f"r{i}", "order_id": f"o{i}", "product_id": 0, "reason": r, "refund": a}
-           for i, (r, a) in enumerate([("defective", 67.09), ("changed mind", 107.29),
-                                       ("defective", 47.90), ("defective", 401.27),
-                                       ("wrong item", 433.60)])]
+           for i, (r, a) in enumerate([("too small", 5.25), ("torn", 20.00), ("too small", 0.75)])]
 
 
 def _write(folder, name, rows):
@@ -45,13 +42,13 @@ def test_golden_report_from_json_files(spark, scratch):
     text = "".join(open(posixpath.join(out, "report", p)).read()
                    for p in __import__("os").listdir(posixpath.join(out, "report")) if p.endswith(".txt"))
     report = json.loads(text)
+    # cust1: 1 * 100.00 + 1 * 10.00; cust2: 100 * 0.99; cust0: 3 * 10.00 + 2 * 7.25; cust4: 10 * 2.50
     assert [(r["customer_id"], r["total_spent"]) for r in report["top_5_customers_by_total_spend"]] == [
-        ("cust1", 4555.44), ("cust3", 4342.28), ("cust2", 3645.54), ("cust4", 2835.42)]
+        ("cust1", 110.0), ("cust2", 99.0), ("cust0", 44.5), ("cust4", 25.0)]
+    # item 0 sold 4 times at 10.00
     assert [(r["product_id"], r["total_revenue"]) for r in report["top_5_products_by_revenue"]] == [
-        ("3", 8604.72), ("1", 6480.96), ("0", 293.0)]
+        ("2", 100.0), ("3", 99.0), ("0", 40.0), ("1", 25.0), ("4", 14.5)]
     assert [list(r.values()) for r in report["shipping_performance_by_carrier"]] == [
-        [3, 0, 0, "UPS", 3], [2, 1, 0, "USPS", 1]]
+        [3, 1, 0, "Bluecart", 2], [2, 2, 0, "Redwing", 0]]
     assert [list(r.values()) for r in report["return_reason_analysis"]] == [
-        ["defective", 3, 516.26], ["changed mind", 1, 107.29], ["wrong item", 1, 433.6]]
-    sales_total = sum(r["total_spent"] for r in report["top_5_customers_by_total_spend"])
-    assert round(sales_total, 2) == 15378.68
+        ["too small", 2, 6.0], ["torn", 1, 20.0]]

@@ -3,8 +3,11 @@ feeds (nulls, repeated rows, repeated keys)."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
+from shoplens.operators import sales as sales_operators
 from shoplens.plans import job_sql, sales
 
 from conftest import compare_with_sql, duck
@@ -87,3 +90,15 @@ def test_heavy_hitter_summary_prunes_light_keys(spark):
     df = spark.createDataFrame(rows, "key string, amount double").repartition(4)
     got = {r.key: r.total for r in heavy_hitters(df, "key", "amount", share=0.05, k=16).collect()}
     assert got == {"big1": 5850.0, "big2": 3000.0, "big3": -5000.0}
+
+
+def test_missing_price_fails_even_a_count(spark):
+    lines = spark.createDataFrame([(1, "o1", "c1", 1, 2)], "seq long, id string, customer_id string, product_id long, quantity long")
+    shoppers = spark.createDataFrame([("c1", "Name", 1)], "id string, name string, seq long")
+    schema = "id long, name string, price decimal(18,2), seq long"
+    unpriced = spark.createDataFrame([(1, "Item", None, 1)], schema)
+    unordered = spark.createDataFrame([(1, "Item", Decimal("1.50"), 1), (2, "Other", None, 2)], schema)
+    for job in (sales_operators.priced_orders, sales_operators.valid_pairs):
+        with pytest.raises(Exception, match="no current price"):
+            job(lines, unpriced, shoppers).count()
+        assert job(lines, unordered, shoppers).count() == 1
