@@ -10,16 +10,21 @@ Parquet, one row per chunk, so Spark writes them to any store and commits them w
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window, functions as F
+from tokenizers import Tokenizer
 
 from shoplens.llm.storage import shared_folder, stored
 from shoplens.llm.text import slices
 
+#: Array type codes of little-endian ids of 2 and 4 bytes.
+_CODES = {"<u2": "H", "<u4": "I"}
 END_ID, BLOCK_IDS, CHUNK_IDS, CACHED_WORDS = 1, 1 << 16, 1 << 20, 500_000
 
 
@@ -46,34 +51,47 @@ def ids_of(stored_planes: list[bytes], total: int, block: int = BLOCK_IDS) -> np
     return out
 
 
-def _encoded(tokenizer_json: str, end_id: int):
+def _by_word(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
+    """The ids of each word, from one encoding of all: a token belongs to the word it starts in."""
+    code = tokenizer.encode(" ".join(words), add_special_tokens=False)
+    ends = np.cumsum([len(word) + 1 for word in words])
+    tokens = np.searchsorted([start for start, _ in code.offsets], ends).tolist()
+    ids = code.ids
+    return [ids[a:b] for a, b in zip([0, *tokens], tokens)]
+
+
+def _encoded(tokenizer_json: str, end_id: int, kind: str):
     """Encodes texts word by word: this tokenizer drops white space, so words are independent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer, known = Tokenizer.from_str(tokenizer_json), {}
+        pack = lambda ids: array(_CODES[kind], ids).tobytes()
         for part in slices(batches):
             rows = [(text or "").split(" ") for text in part.column("text").to_pylist()]
             new = list({word for row in rows for word in row}.difference(known))
             if len(known) + len(new) > CACHED_WORDS:
                 known = {}
                 new = list({word for row in rows for word in row})
-            for word, code in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(code.ids, "<u4").tobytes()
-            end = np.array([end_id], "<u4").tobytes()
+            for start in range(0, len(new), 256):
+                some = new[start:start + 256]
+                known.update(zip(some, map(pack, _by_word(tokenizer, some))))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([b"".join(map(known.__getitem__, row)) + end for row in rows],
+                [part.column("doc_id"), pa.array([b"".join(map(known.__getitem__, row)) + pack([end_id]) for row in rows],
                                                  pa.binary())], ["doc_id", "ids"])
     return run
 
 
-def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunked(kind: str):
+    return lambda batches: _chunks(batches, np.dtype(kind))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[pa.RecordBatch]:
     """Gathers sorted documents into chunks of at most CHUNK_IDS ids, or one document."""
     start, docs, codes, size = 0, [], [], 0
 
     def chunk():
-        lengths = [len(code) // 4 for code in codes]
-        ids = np.frombuffer(b"".join(codes), "<u4")
+        lengths = [len(code) // kind.itemsize for code in codes]
+        ids = np.frombuffer(b"".join(codes), kind)
         return pa.RecordBatch.from_arrays(
             [pa.array([start]), pa.array([len(ids)]), pa.array([docs], pa.list_(pa.int64())),
              pa.array([lengths], pa.list_(pa.int64())), pa.array([planes(ids)], pa.list_(pa.binary()))],
@@ -81,12 +99,12 @@ def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for doc_id, code in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
-            if docs and size + len(code) // 4 > CHUNK_IDS:
+            if docs and size + len(code) // kind.itemsize > CHUNK_IDS:
                 yield chunk()
                 start, docs, codes, size = start + size, [], [], 0
             docs.append(doc_id)
             codes.append(code)
-            size += len(code) // 4
+            size += len(code) // kind.itemsize
     if docs:
         yield chunk()
 
@@ -97,11 +115,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     ``tokenizer_json`` is the content of a tokenizers file whose tokens never span white
     space. Each document ends with ``end_id``; a null or empty text is that id alone.
     """
+    size = Tokenizer.from_str(tokenizer_json).get_vocab_size()
+    kind = "<u2" if max(size - 1, end_id) < 1 << 16 else "<u4"
     codes = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _encoded(tokenizer_json, end_id), "doc_id long, ids binary"))
+        _encoded(tokenizer_json, end_id, kind), "doc_id long, ids binary"))
     files = max(1, docs.sparkSession.sparkContext.defaultParallelism, codes.rdd.getNumPartitions())
     (codes.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_chunked, "start long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>")
+     .mapInArrow(_chunked(kind), "start long, n_ids long, doc_ids array<long>, lengths array<long>, planes array<binary>")
      .withColumn("file", F.spark_partition_id()).write.parquet(folder))
 
 
