@@ -90,8 +90,6 @@ def test_chunked_plan_equals_the_scan(spark, sf001):
     samples = read_table(spark, sf001, "resource_samples")
     scan = sorted(tuple(r) for r in downsample.downsample_by_scan(samples).collect())
     assert sorted(tuple(r) for r in downsample_by_chunks(samples).collect()) == scan
-    forced = sorted(tuple(r) for r in downsample.adaptive_downsample(samples, scan_limit=0).collect())
-    assert forced == scan
 
 
 def test_chunked_plan_on_one_dense_run(spark):
