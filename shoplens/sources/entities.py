@@ -2,62 +2,79 @@
 
 Two layouts are supported:
 
-- one JSON array per entity (a pretty-printed file of flat objects), read with
-  ``multiLine`` so each array element is a row. Row order is the element's
-  position, kept as ``_seq``. A multi-line file cannot be split, so one file is
-  read by one task; scale comes from many files or from JSON Lines.
+- one or more JSON arrays per entity (pretty-printed files of flat objects), read
+  with ``multiLine`` so each array element is a row. Rows are ordered by file
+  path, then by position in the file, kept as ``_seq``. A multi-line file cannot be
+  split, so one file is read by one task; scale comes from many files or from
+  JSON Lines.
 - JSON Lines spread over many files, one object per line, each carrying its own
   ``seq``. These split freely across tasks.
 
-Both fail the job on malformed input (``FAILFAST``) and use declared schemas;
-a field absent from an object reads as null.
+Both fail the job on malformed input (``FAILFAST``) and use declared schemas, or
+the caller's; a field absent from an object reads as null. The optional ``late``
+flag may hold any JSON value and is kept as JSON text, so that the string
+"false" and the value false stay apart.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens import schemas
 
 ARRAY, JSON_LINES, PARQUET = "json_array", "jsonl", "parquet"
+# The field kept as JSON text, and the bits of a row's position within its file.
+FLAG, POSITION_BITS = "late", 33
 
 
 @dataclass(frozen=True)
 class EntitySource:
-    """Where one entity comes from: a path and its layout."""
+    """Where one entity comes from: a path, its layout and, where its columns differ
+    from the declared ones (fractional quantities, say), their schema."""
 
     path: str
     layout: str = PARQUET
+    schema: T.StructType | None = None
 
 
-def read_json_array(spark: SparkSession, entity: str, path: str) -> DataFrame:
-    """Read one entity's JSON array file(s); adds ``_seq``, the element's
-    position (0-based for a single file; ordered within each file otherwise)."""
-    schema = schemas.without(schemas.ENTITIES[entity], "seq")
-    df = (spark.read.schema(schema)
-          .option("multiLine", True)
-          .option("mode", "FAILFAST")
-          .json(path))
-    return df.withColumn("_seq", F.monotonically_increasing_id())
+def _read_json(spark: SparkSession, schema: T.StructType, path: str, multi_line: bool) -> DataFrame:
+    """JSON objects as rows, with the path of each row's file as ``_file``."""
+    types = T.StructType([T.StructField(f.name, T.VariantType()) if f.name == FLAG else f for f in schema])
+    rows = (spark.read.schema(types).option("multiLine", multi_line).option("mode", "FAILFAST").json(path)
+            .select("*", F.col("_metadata.file_path").alias("_file")))
+    return rows.withColumn(FLAG, F.to_json(FLAG)) if FLAG in types.fieldNames() else rows
 
 
-def read_json_lines(spark: SparkSession, entity: str, path: str) -> DataFrame:
+def read_json_array(spark: SparkSession, entity: str, path: str,
+                    schema: T.StructType | None = None) -> DataFrame:
+    """Read one entity's JSON array file(s); adds ``_seq``, which orders the elements:
+    their 0-based position for a single file, and files follow one another by path."""
+    rows = _read_json(spark, schemas.without(schema or schemas.ENTITIES[entity], "seq"), path, True)
+    files = spark.read.format("binaryFile").load(path).select(
+        F.col("_metadata.file_path").alias("_file")).withColumn(
+        "_nr", F.row_number().over(Window.orderBy("_file")).cast("long") - 1)
+    within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
+    return (rows.withColumn("_at", within).join(files, "_file")
+            .withColumn("_seq", F.shiftleft("_nr", POSITION_BITS) + F.col("_at")).drop("_file", "_nr", "_at"))
+
+
+def read_json_lines(spark: SparkSession, entity: str, path: str,
+                    schema: T.StructType | None = None) -> DataFrame:
     """Read one entity's JSON Lines files, ``seq`` included."""
-    return (spark.read.schema(schemas.ENTITIES[entity])
-            .option("mode", "FAILFAST")
-            .json(path))
+    return _read_json(spark, schema or schemas.ENTITIES[entity], path, False).drop("_file")
 
 
 def read_entity(spark: SparkSession, entity: str, source: EntitySource) -> DataFrame:
     """One entity as the feed's columns, whatever the layout. For JSON arrays
     the element position stands in for ``seq``."""
     if source.layout == ARRAY:
-        return read_json_array(spark, entity, source.path).withColumnRenamed("_seq", "seq")
+        return read_json_array(spark, entity, source.path, source.schema).withColumnRenamed("_seq", "seq")
     if source.layout == JSON_LINES:
-        return read_json_lines(spark, entity, source.path)
+        return read_json_lines(spark, entity, source.path, source.schema)
     if source.layout == PARQUET:
-        return spark.read.schema(schemas.ENTITIES[entity]).parquet(source.path)
+        return spark.read.schema(source.schema or schemas.ENTITIES[entity]).parquet(source.path)
     raise ValueError(f"unknown layout {source.layout!r}")

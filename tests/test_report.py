@@ -9,6 +9,7 @@ import posixpath
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, StructField, StructType
 
 from shoplens import schemas
 from shoplens.operators import report
@@ -179,3 +180,22 @@ def test_process_probe_reads_proc_without_psutil():
     sum(i * i for i in range(200_000))
     cpu, mem = probe.sample()
     assert cpu >= 0 and mem > 1
+
+
+def test_json_files_keep_flag_types_and_path_order(spark, scratch):
+    from shoplens.operators.fulfilment import shipment_classes
+    # made-up shipments and listings; the older listing is in the larger file
+    late = ["false", "true", '"false"', '"0"', '"null"', "0", "null", "[]"]
+    with open(os.path.join(scratch, "shipments.json"), "w") as fh:
+        fh.write("[" + ",".join(f'{{"id": "{i}", "late": {v}}}' for i, v in enumerate(late)) + ', {"id": "8"}]')
+    shipments = read_json_array(spark, "fulfilments", os.path.join(scratch, "shipments.json"))
+    delayed = {r.id for r in shipment_classes(shipments).collect() if r.shipment_class == "delayed"}
+    assert delayed == {"1", "2", "3", "4"}
+    folder = os.path.join(scratch, "two listings")
+    os.makedirs(folder)
+    for name, price, rows in (("a.json", "1.00", 200), ("b.json", "2.125", 1)):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("[" + ",".join([f'{{"id": 1, "price": {price}}}'] * rows) + "]")
+    schema = StructType([StructField("id", LongType()), StructField("price", DecimalType(18, 3))])
+    listings = read_json_array(spark, "product_catalog", folder, schema).orderBy("_seq").collect()
+    assert len(listings) == 201 and str(listings[-1].price) == "2.125"
