@@ -47,12 +47,19 @@ def assemble(sections: dict[str, DataFrame]) -> DataFrame:
 
 
 def business_report(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame,
-                    fulfilments: DataFrame, refunds: DataFrame) -> DataFrame:
-    """The shop's batch report as one row of four ordered lists."""
-    pairs = sales.valid_pairs(purchases, catalog, shoppers)
+                    fulfilments: DataFrame, refunds: DataFrame, on_missing: str = "drop") -> DataFrame:
+    """The shop's batch report as one row of four ordered lists.
+
+    Order lines for unknown products or customers are left out, or fail the job
+    where ``on_missing`` is ``error``.
+    """
+    if on_missing not in ("drop", "error"):
+        raise ValueError(f"on_missing is 'drop' or 'error', not {on_missing!r}")
+    if on_missing == "error":
+        purchases = sales.strict_orders(purchases, catalog, shoppers)
     return assemble({
-        "top_5_customers_by_total_spend": sales.top_customers(pairs, shoppers),
-        "top_5_products_by_revenue": sales.top_products(pairs, catalog),
+        "top_5_customers_by_total_spend": sales.top_customers(purchases, catalog, shoppers),
+        "top_5_products_by_revenue": sales.top_products(purchases, catalog, shoppers),
         "shipping_performance_by_carrier": fulfilment.carrier_performance(fulfilments),
         "return_reason_analysis": fulfilment.return_reasons(refunds),
     })

@@ -8,12 +8,10 @@ Totals are exact: amounts are quantity times the current catalogue price in
 decimal, summed in decimal and cast to double only on output, so results do not
 depend on partitioning or arrival order.
 
-Plan shape. The totals never join order lines one by one. Lines are first
-combined per (customer_id, product_id) with a map-side partial aggregate, so the
-hot account and the popular products collapse before any shuffle; validation
-and pricing then join those pairs, whose count per customer is bounded by the
-catalogue and per product by the customer base. Because price is constant per
-product, quantity summed per pair times price equals the per-line sum exactly.
+Plan shape. Each total checks on its result what it can. Spend prices the lines,
+sums them per customer with a map-side partial aggregate, and checks customer ids
+on the totals. Revenue checks customers on the lines, sums quantities per product,
+and prices the sums, which is exact because a product has one price.
 """
 
 from __future__ import annotations
@@ -29,18 +27,19 @@ AMOUNT = T.DecimalType(38, 2)
 
 
 def line_amount(quantity: Column, price: Column) -> Column:
-    """quantity * price in exact decimal."""
-    return (quantity.cast(T.DecimalType(20, 0)) * price).cast(AMOUNT)
+    """quantity * price in exact decimal: to the cent for whole quantities and prices in cents,
+    with all decimals of both where a source declares more."""
+    return quantity * price
 
 
-def has_price(product_id: Column, customer_id: Column) -> Column:
+def has_price(product_id: Column, orderer: Column) -> Column:
     """Filter condition that fails the job on a null ``price``, whatever columns are read.
 
-    The message names the customer, which ties the check to the joined order line: it
+    The message names the ``orderer``, a column of the order side, which ties the check to the joined order line: it
     cannot run on catalogue rows that no valid line orders.
     """
     return F.when(F.col("price").isNull(), F.raise_error(F.concat(
-        F.lit("no current price for product "), product_id.cast("string"), F.lit(" ordered by "), customer_id)
+        F.lit("no current price for product "), product_id.cast("string"), F.lit(" ordered by "), orderer)
     ).cast("boolean")).otherwise(F.lit(True))
 
 
@@ -99,53 +98,71 @@ def priced_orders(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame,
                     line_amount(F.col("quantity"), F.col("price")).alias("amount")))
 
 
-def valid_pairs(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Valid lines combined per (customer_id, product_id).
+def strict_orders(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """The order lines unchanged; a line for an unknown product or customer fails the
+    job, whatever columns are read."""
+    def unknown(what: str) -> Column:
+        return F.raise_error(F.concat_ws(" ", F.lit(f"unknown {what} in order"), F.col("id"))).cast("boolean")
+    accepted = (F.when(~F.col("product_known"), unknown("product"))
+                 .when(~F.col("customer_known"), unknown("customer")).otherwise(F.lit(True)))
+    return flag_lines(purchases, catalog, shoppers).where(accepted).select(*purchases.columns)
 
-    Columns: customer_id, product_id, lines, first_seq, amount (exact decimal).
-    """
-    pairs = (purchases.groupBy("customer_id", "product_id")
-             .agg(F.sum("quantity").alias("quantity"),
-                  F.min("seq").alias("first_seq"),
-                  F.count(F.lit(1)).alias("lines")))
-    return (pairs
-            .join(shoppers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
-            .join(current_prices(catalog), "product_id", "inner")
-            .where(has_price(F.col("product_id"), F.col("customer_id")))
-            .select("customer_id", "product_id", "lines", "first_seq",
-                    line_amount(F.col("quantity"), F.col("price")).alias("amount")))
-
-
-def customer_totals(pairs: DataFrame) -> DataFrame:
-    """(customer_id, total, first_seq) with ``total`` exact in decimal."""
-    return (pairs.groupBy("customer_id")
-            .agg(F.sum("amount").alias("total"), F.min("first_seq").alias("first_seq")))
 
+def customer_totals(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """(customer_id, lines, total, first_seq) over valid lines, ``total`` exact in decimal.
 
-def product_totals(pairs: DataFrame) -> DataFrame:
-    """(product_id, total, first_seq) with ``total`` exact in decimal."""
-    return (pairs.groupBy("product_id")
-            .agg(F.sum("amount").alias("total"), F.min("first_seq").alias("first_seq")))
-
-
-def customer_spend(pairs: DataFrame) -> DataFrame:
-    return customer_totals(pairs).select(
+    Customer ids are checked on the totals, so the lines are not shuffled for it.
+    """
+    totals = (purchases.join(current_prices(catalog), "product_id")
+              .groupBy("customer_id")
+              .agg(F.count(F.lit(1)).alias("lines"),
+                   F.sum(line_amount(F.col("quantity"), F.col("price"))).alias("total"),
+                   F.min("seq").alias("first_seq"),
+                   F.min(F.when(F.col("price").isNull(), F.col("product_id"))).alias("unpriced")))
+    listed = shoppers.groupBy(F.col("id").alias("customer_id")).agg(F.max("seq").alias("listed"))
+    # Naming the listing keeps the check after the join: unknown customers need no price.
+    priced = F.when(F.col("unpriced").isNotNull(), F.raise_error(F.concat_ws(
+        " ", F.lit("no current price for product"), F.col("unpriced").cast("string"), F.lit("ordered by"),
+        F.col("customer_id"), F.lit("listed at"), F.col("listed").cast("string"))).cast("boolean")
+    ).otherwise(F.lit(True))
+    return (totals.join(listed, "customer_id").where(priced)
+            .select("customer_id", "lines", "total", "first_seq"))
+
+
+def product_totals(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """(product_id, lines, total, first_seq) over valid lines, ``total`` exact in decimal.
+
+    Prices join the summed quantities: a product has one price.
+    """
+    ordered = (purchases
+               .join(shoppers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+               .groupBy("product_id")
+               .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"),
+                    F.min("seq").alias("first_seq")))
+    return (ordered.join(current_prices(catalog), "product_id")
+            .where(has_price(F.col("product_id"), F.concat(F.lit("line "), F.col("first_seq").cast("string"))))
+            .select("product_id", "lines",
+                    line_amount(F.col("quantity"), F.col("price")).alias("total"), "first_seq"))
+
+
+def customer_spend(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+    return customer_totals(purchases, catalog, shoppers).select(
         "customer_id", F.col("total").cast("double").alias("total_spent"), "first_seq")
 
 
-def product_revenue(pairs: DataFrame) -> DataFrame:
-    return product_totals(pairs).select(
+def product_revenue(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+    return product_totals(purchases, catalog, shoppers).select(
         "product_id", F.col("total").cast("double").alias("total_revenue"), "first_seq")
 
 
-def named_customer_spend(pairs: DataFrame, shoppers: DataFrame) -> DataFrame:
-    return (customer_spend(pairs)
+def named_customer_spend(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+    return (customer_spend(purchases, catalog, shoppers)
             .join(current_customer_names(shoppers), "customer_id", "left")
             .select("customer_id", "customer_name", "total_spent", "first_seq"))
 
 
-def named_product_revenue(pairs: DataFrame, catalog: DataFrame) -> DataFrame:
-    return (product_revenue(pairs)
+def named_product_revenue(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
+    return (product_revenue(purchases, catalog, shoppers)
             .join(current_product_names(catalog), "product_id", "left")
             .select("product_id", "product_name", "total_revenue", "first_seq"))
 
@@ -159,9 +176,9 @@ def top_by_total(totals: DataFrame, k: int) -> DataFrame:
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
 
 
-def top_customers(pairs: DataFrame, shoppers: DataFrame, k: int = 5) -> DataFrame:
+def top_customers(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` customers by spend with their current names."""
-    top = top_by_total(customer_totals(pairs), k)
+    top = top_by_total(customer_totals(purchases, catalog, shoppers), k)
     # Only the k winners need a name: filter the customer feed to their ids
     # (a k-row broadcast) before taking current rows, so the name lookup does
     # not aggregate the whole customer feed.
@@ -172,9 +189,9 @@ def top_customers(pairs: DataFrame, shoppers: DataFrame, k: int = 5) -> DataFram
                .orderBy("position"))
 
 
-def top_products(pairs: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
+def top_products(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame, k: int = 5) -> DataFrame:
     """Top ``k`` products by revenue; the id is returned as its decimal text."""
-    top = top_by_total(product_totals(pairs), k)
+    top = top_by_total(product_totals(purchases, catalog, shoppers), k)
     wanted = catalog.join(top.select(F.col("product_id").alias("id")), "id", "left_semi")
     return (top.join(current_product_names(wanted), "product_id", "left")
                .select("position", F.col("product_id").cast("string").alias("product_id"),
@@ -182,20 +199,16 @@ def top_products(pairs: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
                .orderBy("position"))
 
 
-def sales_reconciliation(purchases: DataFrame, pairs: DataFrame) -> DataFrame:
+def sales_reconciliation(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
     """One row: valid and orphan line counts, and spend and revenue grand totals
     summed independently from the per-customer and per-product totals.
 
     Both sides also count valid lines and the job fails if the counts differ.
-    Carrying the same columns on both sides keeps their pair aggregate
-    identical, so Spark computes it once and reuses the exchange.
     """
     dec = AMOUNT
     none_dec, none_long = F.lit(None).cast(dec), F.lit(None).cast("long")
-    by_customer = pairs.groupBy("customer_id").agg(F.sum("amount").alias("total"),
-                                                   F.sum("lines").alias("lines"))
-    by_product = pairs.groupBy("product_id").agg(F.sum("amount").alias("total"),
-                                                 F.sum("lines").alias("lines"))
+    by_customer = customer_totals(purchases, catalog, shoppers)
+    by_product = product_totals(purchases, catalog, shoppers)
 
     def part(spent, revenue, valid, valid_check, lines_all):
         return [spent.alias("spent"), revenue.alias("revenue"), valid.alias("valid"),

@@ -46,11 +46,11 @@ def shopper_store(spark: SparkSession, root: str) -> StoredTable:
 
 
 def customer_totals_store(spark: SparkSession, root: str) -> StoredTable:
-    return StoredTable(spark, root, CUSTOMER_TOTALS, add_totals("customer_id"))
+    return StoredTable(spark, root, CUSTOMER_TOTALS, add_totals("customer_id"), additive=True)
 
 
 def product_totals_store(spark: SparkSession, root: str) -> StoredTable:
-    return StoredTable(spark, root, PRODUCT_TOTALS, add_totals("product_id"))
+    return StoredTable(spark, root, PRODUCT_TOTALS, add_totals("product_id"), additive=True)
 
 
 def merge_catalog_batch(store: StoredTable, batch: DataFrame, seq_min: int, seq_max: int) -> bool:
@@ -64,14 +64,14 @@ def merge_shopper_batch(store: StoredTable, batch: DataFrame, seq_min: int, seq_
 def merge_customer_spend_batch(store: StoredTable, lines: DataFrame, catalog: DataFrame,
                                shoppers: DataFrame, seq_min: int, seq_max: int) -> bool:
     """Add one batch of order lines' valid spend to the stored totals."""
-    totals = sales.customer_totals(sales.valid_pairs(lines, catalog, shoppers))
+    totals = sales.customer_totals(lines, catalog, shoppers)
     return store.merge(totals, batch_id(seq_min, seq_max), (seq_min, seq_max))
 
 
 def merge_product_revenue_batch(store: StoredTable, lines: DataFrame, catalog: DataFrame,
                                 shoppers: DataFrame, seq_min: int, seq_max: int) -> bool:
     """Add one batch of order lines' valid revenue to the stored totals."""
-    totals = sales.product_totals(sales.valid_pairs(lines, catalog, shoppers))
+    totals = sales.product_totals(lines, catalog, shoppers)
     return store.merge(totals, batch_id(seq_min, seq_max), (seq_min, seq_max))
 
 

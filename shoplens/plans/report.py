@@ -35,16 +35,17 @@ def parquet_sources(folder: str) -> dict[str, EntitySource]:
 
 
 def run_business_report(spark: SparkSession, sources: dict[str, EntitySource],
-                        out_dir: str) -> DataFrame:
+                        out_dir: str, on_missing: str = "drop") -> DataFrame:
     """Read the five entities, write the orphan order lines to
     ``out_dir/quarantine`` and the report to ``out_dir/report`` as one JSON
     document, both replacing earlier output, and return the report as read
-    back from the document. A rerun gives the same document."""
+    back from the document. A rerun gives the same document. With ``on_missing``
+    'error', an order line for an unknown product or customer stops the job."""
     e = {name: read_entity(spark, name, src) for name, src in sources.items()}
     orphans = sales.orphan_orders(e["purchases"], e["product_catalog"], e["shoppers"])
     sinks.replace_parquet(orphans, posixpath.join(out_dir, "quarantine"))
     rep = report.business_report(e["purchases"], e["product_catalog"], e["shoppers"],
-                                 e["fulfilments"], e["refunds"])
+                                 e["fulfilments"], e["refunds"], on_missing)
     doc_dir = posixpath.join(out_dir, "report")
     sinks.write_document(report.report_document(rep), doc_dir)
     return spark.read.schema(REPORT_SCHEMA).json(doc_dir)

@@ -18,8 +18,8 @@ from shoplens.sources import sinks
 from shoplens.sources.tables import Feeds
 
 
-def _pairs(feeds: Feeds) -> DataFrame:
-    return sales.valid_pairs(feeds.purchases, feeds.product_catalog, feeds.shoppers)
+def _orders(feeds: Feeds) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return feeds.purchases, feeds.product_catalog, feeds.shoppers
 
 
 def latest_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,40 +46,35 @@ def priced_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Exact total spend and first valid line per customer."""
-    return sales.customer_spend(_pairs(Feeds(spark, folder)))
+    return sales.customer_spend(*_orders(Feeds(spark, folder)))
 
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Exact total revenue and first valid line per product."""
-    return sales.product_revenue(_pairs(Feeds(spark, folder)))
+    return sales.product_revenue(*_orders(Feeds(spark, folder)))
 
 
 def named_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
-    f = Feeds(spark, folder)
-    return sales.named_customer_spend(_pairs(f), f.shoppers)
+    return sales.named_customer_spend(*_orders(Feeds(spark, folder)))
 
 
 def named_product_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    f = Feeds(spark, folder)
-    return sales.named_product_revenue(_pairs(f), f.product_catalog)
+    return sales.named_product_revenue(*_orders(Feeds(spark, folder)))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The five biggest spenders, ties to the earlier first valid line."""
-    f = Feeds(spark, folder)
-    return sales.top_customers(_pairs(f), f.shoppers)
+    return sales.top_customers(*_orders(Feeds(spark, folder)))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The five products with the most revenue, ties to the earlier first line."""
-    f = Feeds(spark, folder)
-    return sales.top_products(_pairs(f), f.product_catalog)
+    return sales.top_products(*_orders(Feeds(spark, folder)))
 
 
 def sales_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Valid and orphan line counts; spend and revenue grand totals."""
-    f = Feeds(spark, folder)
-    return sales.sales_reconciliation(f.purchases, _pairs(f))
+    return sales.sales_reconciliation(*_orders(Feeds(spark, folder)))
 
 
 def run_order_intake(spark: SparkSession, purchases: DataFrame, catalog: DataFrame,
@@ -89,11 +84,11 @@ def run_order_intake(spark: SparkSession, purchases: DataFrame, catalog: DataFra
     ``out_dir/orders/outcome=quarantine``. A rerun replaces both (the job
     owns ``out_dir/orders``). Returns every line with its problem, read back
     from the two outputs."""
-    intake = sales.order_intake(purchases, catalog, shoppers)
     outcome = F.when(F.col("problem").isNull(), "curated").otherwise("quarantine")
+    intake = sales.order_intake(purchases, catalog, shoppers).withColumn("outcome", outcome)
     target = posixpath.join(out_dir, "orders")
-    sinks.replace_parquet(intake.withColumn("outcome", outcome), target, partition_by="outcome")
-    return spark.read.parquet(target).select(*purchases.columns, "problem")
+    sinks.replace_parquet(intake, target, partition_by="outcome")
+    return spark.read.schema(intake.schema).parquet(target).select(*purchases.columns, "problem")
 
 
 def order_intake(spark: SparkSession, folder: str) -> DataFrame:

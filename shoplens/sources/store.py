@@ -46,13 +46,18 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A merged table at ``root`` with the given schema and combine rule."""
+    """A merged table at ``root`` with the given schema and combine rule.
+
+    An ``additive`` table would count rows merged under two batch ids twice, so it
+    refuses a batch whose seq range overlaps a merged one.
+    """
 
     spark: SparkSession
     root: str
     schema: T.StructType
     combine: Combine
     compact_every: int = 8
+    additive: bool = False
 
     @property
     def log_path(self) -> str:
@@ -68,7 +73,7 @@ class StoredTable:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
     def _entries(self) -> list:
-        return self.log().select("batch_id", "version", "snapshot").collect()
+        return self.log().collect()
 
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
@@ -96,6 +101,11 @@ class StoredTable:
         entries = self._entries()
         if batch_id in {e.batch_id for e in entries}:
             return False
+        lo, hi = seq_range
+        if self.additive and lo is not None:
+            for e in entries:
+                if e.seq_min is not None and e.seq_min <= hi and lo <= e.seq_max:
+                    raise ValueError(f"batch {batch_id} overlaps the merged batch {e.batch_id}")
         version = max((e.version for e in entries), default=0) + 1
         delta = self.combine(self._empty(), batch).select(*self.schema.fieldNames())
         delta.write.mode("overwrite").parquet(self._path("d", version))

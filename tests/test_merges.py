@@ -6,6 +6,7 @@ from __future__ import annotations
 import posixpath
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans import merges, job_sql
@@ -79,3 +80,12 @@ def test_a_stopped_merge_is_redone_cleanly(spark, scratch):
     assert not store.merge(second, "seq:7-8", (7, 8))
     got = {r.customer_id: r.total for r in store.current().collect()}
     assert got == {"C1": Decimal("15.50"), "C2": Decimal("1.25")}
+
+
+def test_totals_refuse_overlapping_batches(spark, scratch):
+    store = merges.customer_totals_store(spark, posixpath.join(scratch, "totals"))
+    batch = spark.createDataFrame([("C1", Decimal("10.00"), 1)], "customer_id string, total decimal(38,2), first_seq bigint")
+    assert store.merge(batch, "seq:1-10", (1, 10))
+    with pytest.raises(ValueError, match="overlaps"):
+        store.merge(batch, "seq:1-20", (1, 20))
+    assert store.current().first().total == Decimal("10.00")

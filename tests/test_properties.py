@@ -39,12 +39,12 @@ def _lines(spark, rows):
 def test_spend_and_revenue_add_up_and_ignore_partitioning(spark, rows):
     catalog, shoppers = _dims(spark)
     lines = _lines(spark, rows)
-    rec = sales.sales_reconciliation(lines, sales.valid_pairs(lines, catalog, shoppers)).collect()[0]
+    rec = sales.sales_reconciliation(lines, catalog, shoppers).collect()[0]
     assert rec.total_spent == rec.total_revenue
     assert rec.valid_lines + rec.orphan_lines == len(rows)
-    one = sorted(tuple(r) for r in sales.customer_spend(sales.valid_pairs(lines, catalog, shoppers)).collect())
+    one = sorted(tuple(r) for r in sales.customer_spend(lines, catalog, shoppers).collect())
     spread = lines.repartition(7)
-    other = sorted(tuple(r) for r in sales.customer_spend(sales.valid_pairs(spread, catalog, shoppers)).collect())
+    other = sorted(tuple(r) for r in sales.customer_spend(spread, catalog, shoppers).collect())
     assert one == other
 
 

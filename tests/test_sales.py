@@ -98,7 +98,19 @@ def test_missing_price_fails_even_a_count(spark):
     schema = "id long, name string, price decimal(18,2), seq long"
     unpriced = spark.createDataFrame([(1, "Item", None, 1)], schema)
     unordered = spark.createDataFrame([(1, "Item", Decimal("1.50"), 1), (2, "Other", None, 2)], schema)
-    for job in (sales_operators.priced_orders, sales_operators.valid_pairs):
+    for job in (sales_operators.priced_orders, sales_operators.customer_totals, sales_operators.product_totals):
         with pytest.raises(Exception, match="no current price"):
             job(lines, unpriced, shoppers).count()
         assert job(lines, unordered, shoppers).count() == 1
+        assert job(lines, unpriced, shoppers.where("id = 'c2'")).count() == 0
+
+
+def test_strict_orders_stop_on_unknown_ids(spark):
+    schema = "seq long, id string, customer_id string, product_id long, quantity long"
+    catalog = spark.createDataFrame([(1,)], "id long")
+    shoppers = spark.createDataFrame([("c1",)], "id string")
+    good = [(1, "o1", "c1", 1, 2)]
+    assert sales_operators.strict_orders(spark.createDataFrame(good, schema), catalog, shoppers).count() == 1
+    for line, what in (((2, "o2", "C1", 1, 1), "customer"), ((3, "o3", "c1", None, 1), "product")):
+        with pytest.raises(Exception, match=f"unknown {what} in order {line[1]}"):
+            sales_operators.strict_orders(spark.createDataFrame([*good, line], schema), catalog, shoppers).count()

@@ -56,7 +56,7 @@ def _dims(spark):
 def _batch_spend(spark):
     catalog, shoppers = _dims(spark)
     lines = spark.createDataFrame(LINES, schemas.PURCHASES)
-    return sorted(tuple(r) for r in sales.customer_spend(sales.valid_pairs(lines, catalog, shoppers)).collect())
+    return sorted(tuple(r) for r in sales.customer_spend(lines, catalog, shoppers).collect())
 
 
 def test_customer_spend_stream_ignores_batch_size(spark, scratch):
