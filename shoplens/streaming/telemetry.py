@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -184,10 +185,10 @@ def _logged_ids(spark: SparkSession, log_dir: str, skip_batch: str | None = None
 
 def _append_unlogged(spark: SparkSession, records: DataFrame, log_dir: str, batch: str) -> None:
     """Append the records whose run is not in the log yet, as JSON Lines with
-    explicit nulls, under ``batch=<batch>`` (a replayed batch replaces only
-    its own folder, never earlier records)."""
+    explicit nulls, under ``batch=<batch>`` (a replayed batch writes only
+    its own folder again, never earlier records)."""
     new = records.join(_logged_ids(spark, log_dir, skip_batch=batch), "run_id", "left_anti")
-    (new.select(*RUN_RECORD.fieldNames()).coalesce(1).write.mode("overwrite")
+    (new.select(*RUN_RECORD.fieldNames()).write.mode("overwrite")
      .option("ignoreNullFields", False).json(posixpath.join(log_dir, f"batch={batch}")))
 
 
@@ -226,9 +227,10 @@ def start_run_log(spark: SparkSession, runs_path: str, samples_path: str, work_d
 
 def flush_run_log(spark: SparkSession, work_dir: str) -> None:
     """Once the input has ended and the stream is drained: append every
-    current run record that is not in the log yet."""
+    current run record that is not in the log yet. Every flush has a folder of its
+    own, so written records stay as they are."""
     records = spark.read.schema(RUN_RECORD).parquet(posixpath.join(work_dir, "records"))
-    _append_unlogged(spark, records, posixpath.join(work_dir, "log"), "final")
+    _append_unlogged(spark, records, posixpath.join(work_dir, "log"), f"flush-{uuid.uuid4().hex}")
 
 
 def read_run_log(spark: SparkSession, work_dir: str) -> DataFrame:
