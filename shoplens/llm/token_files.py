@@ -69,15 +69,15 @@ def _encoded(tokenizer_json: str, end_id: int, kind: str):
         for part in slices(batches):
             rows = [(text or "").split(" ") for text in part.column("text").to_pylist()]
             new = list({word for row in rows for word in row}.difference(known))
-            if len(known) + len(new) > CACHED_WORDS:
-                known = {}
-                new = list({word for row in rows for word in row})
             for start in range(0, len(new), 256):
                 some = new[start:start + 256]
                 known.update(zip(some, map(pack, _by_word(tokenizer, some))))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array([b"".join(map(known.__getitem__, row)) + pack([end_id]) for row in rows],
                                                  pa.binary())], ["doc_id", "ids"])
+            if len(known) > CACHED_WORDS:  # the first words stay: common ones are among them
+                for word in new:
+                    del known[word]
     return run
 
 
