@@ -50,7 +50,7 @@ def _suffixes(lead: int, width: int):
 
 
 def _surrounded(lead: int, reach: int):
-    """Adds the ``reach`` words (two hash bytes each) after and before each retained run."""
+    """Adds the ``reach`` words (three hash bytes each) after and before each retained run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words, places = Words(part.column("text")), part.column("places")
@@ -58,7 +58,8 @@ def _surrounded(lead: int, reach: int):
             row = np.repeat(np.arange(part.num_rows), count)
             held = places.flatten()
             place = held.field("place").to_numpy().astype(np.int64)
-            marks = np.append((words.hashes >> np.uint64(48)).astype(">u2") | 1, np.uint16(0)).astype(">u2")
+            marks = np.append((words.hashes >> np.uint64(40)) | np.uint64(1), np.uint64(0)).astype(">u4")
+            marks = marks.view(np.uint8).reshape(-1, 4)[:, 1:]
             first, last = words.rows[row][:, None], words.rows[row + 1][:, None]
             side = np.arange(reach)
             after = (words.rows[row] + place + lead)[:, None] + side
@@ -71,6 +72,12 @@ def _surrounded(lead: int, reach: int):
     return run
 
 
+def _marks(column: pa.Array, reach: int) -> np.ndarray:
+    """The hash of each word of stored contexts, one row each."""
+    high, middle, low = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, reach, 3).astype(np.uint32).T
+    return (high << 16 | middle << 8 | low).T
+
+
 def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """How many leading words two contexts have in common; 0 is the end of a text."""
     return np.logical_and.accumulate((a == b) & (a > 0), axis=1).sum(axis=1)
@@ -86,8 +93,7 @@ def _matches(lead: int, reach: int, edges: bool):
         n = batch.num_rows
         doc, key = batch.column("doc_id").to_numpy(), batch.column("lead").to_numpy()
         place = batch.column("place").to_numpy().astype(np.int64)
-        side = lambda name: np.frombuffer(b"".join(batch.column(name).to_pylist()), ">u2").reshape(n, reach)
-        after, before = side("after"), side("before")
+        after, before = (_marks(batch.column(name), reach) for name in ("after", "before"))
         new = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
         block = np.searchsorted(new, np.arange(n), side="right") - 1
         ends = np.append(new[1:], n)
