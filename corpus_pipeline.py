@@ -18,6 +18,9 @@ from shoplens.llm.near_dedup import near_duplicates
 from shoplens.llm.sharding import shuffled_shards
 from shoplens.llm.storage import stored
 
+#: Texts are near copies if they share so many percent of their five-word runs.
+NEAR_COPY = 80
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops null texts and texts without a letter, which have no language.
@@ -33,7 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the first document of each group of near copies."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
+    kept = near_duplicates(docs, similarity=NEAR_COPY).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
 
 

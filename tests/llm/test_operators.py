@@ -13,6 +13,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_near_copies
 from shoplens.llm.decontamination import contaminated_spans
 from shoplens.llm.extraction import extracted_texts
 from shoplens.llm.language import identified_languages
@@ -51,6 +52,17 @@ def test_near_duplicates(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_corpus_drops_copies_from_80_percent(spark):
+    base = prose(2, 300)
+    near, far = base[:], base[:]
+    for k in range(20, 290, 45):  # 6 words, 266 of 326 runs in common
+        near[k] = "other"
+    for k in range(20, 290, 30):  # 9 words, 251 of 341
+        far[k] = "another"
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((base, near, far))], DOCS)
+    assert sorted(r.doc_id for r in drop_near_copies(spark, docs, "").collect()) == [0, 2]
+
+
 def test_highest_quotients_give_the_seats():
     weights, caps, seats = np.array([53.0, 24.0, 23.0, 24.0]), np.array([3, 9, 9, 9]), 11
     given = [0] * 4
