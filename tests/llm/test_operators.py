@@ -171,6 +171,15 @@ def test_toxic_words_raise_the_score(spark):
     assert all((found[i] >= 0.7) == (i % 4 == 0) for i in range(400, 600))
 
 
+def test_every_sequence_has_its_own_toxicity_value(spark):
+    rows = [(i, " ".join(prose(i, 40, 300) + ["zzgrumph"] * (i % 4 == 0) + [f"new{i}"])) for i in range(300)] + [(7, None)]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    wide, narrow = (sorted(map(tuple, toxicity(docs, labels, n).collect())) for n in (1 << 22, 50))
+    assert [i for i, _ in narrow] == [i for i, _ in wide]
+    assert [s for _, s in narrow] == pytest.approx([s for _, s in wide], abs=1e-6)
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title><script>var a='</p>'</script></head><body><nav><a>Home</a></nav>"
             "<div class='cookie-notice'>We use cookies</div><article><h1>A &amp; B</h1><p>Some <b>bo</b>ld\n\n words"
