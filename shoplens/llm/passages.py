@@ -86,15 +86,16 @@ def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _matches(lead: int, reach: int, edges: bool):
     """Compares each row of a sorted partition with the nearest rows before and after it of other documents.
 
-    With ``edges``, the first and last row of the partition are returned as well, for
-    comparison across partitions.
+    A block, the neighbouring rows of one document with one lead, is held until the row after it
+    is known, however many batches it fills. With ``edges``, the first and last block of the
+    partition and the rows next to them are returned as well, for comparison across partitions.
     """
     def compare(batch: pa.RecordBatch):
         n = batch.num_rows
         doc, key = batch.column("doc_id").to_numpy(), batch.column("lead").to_numpy()
         place = batch.column("place").to_numpy().astype(np.int64)
         after, before = (_marks(batch.column(name), reach) for name in ("after", "before"))
-        new = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]]))
+        new = _starts(batch)
         block = np.searchsorted(new, np.arange(n), side="right") - 1
         ends = np.append(new[1:], n)
         for other in (new[block] - 1, ends[block]):
@@ -106,31 +107,62 @@ def _matches(lead: int, reach: int, edges: bool):
             own, left, right = own[long], left[long], right[long]
             yield doc[own], place[own] - left, place[own] + lead + right, doc[other[own]]
 
+    def matches(*parts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        joined = _joined(*parts)
+        for found in compare(joined):
+            yield _result(joined.slice(0, 0), *found)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = last = None
+        before, held = [], []  # the row before the last block, and that block in pieces
         for batch in batches:
             if not batch.num_rows:
                 continue
-            first = first or batch.slice(0, 1)
-            joined = pa.Table.from_batches([last, batch] if last else [batch]).combine_chunks().to_batches()[0]
-            for doc, start, end, other in compare(joined):
-                yield _result(joined.slice(0, 0), doc, start, end, other)
-            last = batch.slice(batch.num_rows - 1, 1)
-        if edges and first:
-            for row in (first, last):
-                yield _result(row, *(np.zeros(1, np.int64),) * 4)
+            if held:
+                starts = _starts(_joined(held[-1].slice(held[-1].num_rows - 1), batch))
+                cut = int(starts[1]) - 1 if len(starts) > 1 else batch.num_rows
+                if cut:
+                    held.append(batch.slice(0, cut))
+                if cut == batch.num_rows:
+                    continue
+                batch = batch.slice(cut)
+                for piece in held:
+                    yield from matches(*before, piece, batch.slice(0, 1))
+                if edges and not before:
+                    for rows in (*held, batch.slice(0, 1)):
+                        yield _result(rows)
+                before = [held[-1].slice(held[-1].num_rows - 1)]
+            elif len(starts := _starts(batch)) > 1 and edges:
+                yield _result(batch.slice(0, int(starts[1]) + 1))
+            yield from matches(*before, batch)
+            last = int(_starts(batch)[-1])
+            before = [batch.slice(last - 1, 1)] if last else before
+            held = [batch.slice(last)]
+        for piece in held:
+            yield from matches(*before, piece)
+        if edges:
+            for rows in (*before, *held):
+                yield _result(rows)
     return run
 
 
+def _joined(*parts: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+
+
+def _starts(rows: pa.RecordBatch) -> np.ndarray:
+    """Where the document or the lead changes."""
+    doc, lead = (rows.column(name).to_numpy() for name in ("doc_id", "lead"))
+    return np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (lead[1:] != lead[:-1])]))
+
+
 _ROW = "doc_id long, lead long, place int, after binary, before binary"
 _MATCH = _ROW + ", found long, start long, end long, other long"
 
 
-def _result(rows: pa.RecordBatch, doc, start, end, other) -> pa.RecordBatch:
-    """Match rows, whose suffix columns are null, or edge rows if ``rows`` has any."""
-    edge = rows.num_rows > 0
-    columns = rows.columns if edge else [pa.nulls(len(doc), c.type) for c in rows.columns]
-    numbers = [pa.nulls(1, pa.int64()) if edge else pa.array(x.astype(np.int64)) for x in (doc, start, end, other)]
+def _result(rows: pa.RecordBatch, *found: np.ndarray) -> pa.RecordBatch:
+    """Match rows (doc_id, start, end, other), whose suffix columns are null, or without any the edge ``rows``."""
+    columns = [pa.nulls(len(found[0]), c.type) for c in rows.columns] if found else rows.columns
+    numbers = [pa.array(x.astype(np.int64)) for x in found] or [pa.nulls(rows.num_rows, pa.int64())] * 4
     return pa.RecordBatch.from_arrays([*columns, *numbers], [*rows.schema.names, "found", "start", "end", "other"])
 
 

@@ -11,6 +11,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import drop_near_copies
@@ -19,7 +20,7 @@ from shoplens.llm.extraction import extracted_texts
 from shoplens.llm.language import identified_languages
 from shoplens.llm.mixing import apportioned, mixed, mixed_texts, targets
 from shoplens.llm.near_dedup import near_duplicates
-from shoplens.llm.passages import repeated_passages
+from shoplens.llm.passages import _matches, repeated_passages
 from shoplens.llm.sharding import permuted, shuffled_shards
 from shoplens.llm.token_files import ids_of, planes, token_ids
 from shoplens.llm.topk import top_products
@@ -197,3 +198,24 @@ def test_repeated_passages(spark):
     rows = [(i, " ".join(t)) for i, t in rows] + [(6, None), (7, "")]
     found = sorted(tuple(r) for r in repeated_passages(spark.createDataFrame(rows, DOCS)).collect())
     assert found == [(1, 80, 143, 63, 2), (2, 0, 63, 63, 1)]
+
+
+def test_long_repeats_are_whole_passages(spark):
+    rows = [(1, "again " * 700), (2, " ".join(prose(28, 60)) + " again" * 100), (3, " ".join(prose(29, 90)))]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    given = spark.conf.get(size)
+    spark.conf.set(size, "16")  # so that the repeats fill many batches
+    try:
+        found = sorted(tuple(r) for r in repeated_passages(spark.createDataFrame(rows, DOCS)).collect())
+    finally:
+        spark.conf.set(size, given)
+    assert found == [(1, 0, 700, 700, 2), (2, 60, 160, 100, 1)]
+
+
+def test_matches_reach_past_batch_ends():
+    same = [b"abc" * 25] * 41
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array([1] * 40 + [2]), pa.array([5] * 41), pa.array(range(100, 141), pa.int32()), pa.array(same), pa.array(same)],
+        ["doc_id", "lead", "place", "after", "before"])
+    found = pa.Table.from_batches(_matches(25, 25, edges=False)(rows.slice(k, 7) for k in range(0, 41, 7))).to_pylist()
+    assert {r["start"] + 25 for r in found if r["found"] == 1} == set(range(100, 140))
