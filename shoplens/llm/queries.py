@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoplens.llm.decontamination import contaminated_spans
 from shoplens.llm.extraction import extracted_texts
+from shoplens.llm.infilling import fill_in_middle, original_text
 from shoplens.llm.language import identified_languages
+from shoplens.llm.manifest import folded, joined_siblings, leaf_hash, manifest
 from shoplens.llm.mixing import mixed
 from shoplens.llm.near_dedup import near_duplicates
+from shoplens.llm.packing import packed_sequences
 from shoplens.llm.passages import repeated_passages
 from shoplens.llm.sharding import shuffled_shards
 from shoplens.llm.token_files import token_ids
@@ -94,3 +97,32 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of each of ``pages`` and its length in characters."""
     return extracted_texts(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """``documents`` as fill-in-the-middle texts: their form, the sizes of their parts and checksums both ways."""
+    moved = fill_in_middle(_table(spark, folder, "documents"))
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The hash tree over ``documents``, and whether each row still leads to its root after a trial change.
+
+    The change puts the texts of a third of the rows in lower case, so their check fails unless they had no capitals.
+    """
+    docs = _table(spark, folder, "documents")
+    values = {name: F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")}
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.when(_fold(3) == 0, leaf_hash(*(values | {"text": lower}).values()))
+    tree = manifest(docs.select("doc_id", "lang", leaf_hash(*values.values()).alias("leaf"), changed.alias("changed")))
+    found = tree.withColumn("folded_root", folded(F.coalesce("changed", "leaf"), F.col("proof")))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(joined_siblings(F.col("proof")), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of ``documents`` in token sequences of at most 4096 ids, with a checksum of each piece's ids."""
+    packed = packed_sequences(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -10,22 +10,18 @@ Parquet, one row per chunk, so Spark writes them to any store and commits them w
 
 from __future__ import annotations
 
-import os
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window, functions as F
-from tokenizers import Tokenizer
 
+from shoplens.llm.encoding import id_type, word_encoder
 from shoplens.llm.storage import shared_folder, stored
 from shoplens.llm.text import slices
 
-#: Array type codes of little-endian ids of 2 and 4 bytes.
-_CODES = {"<u2": "H", "<u4": "I"}
-END_ID, BLOCK_IDS, CHUNK_IDS, CACHED_WORDS = 1, 1 << 16, 1 << 20, 500_000
+END_ID, BLOCK_IDS, CHUNK_IDS = 1, 1 << 16, 1 << 20
 
 
 def planes(ids: np.ndarray, block: int = BLOCK_IDS) -> list[bytes]:
@@ -51,33 +47,13 @@ def ids_of(stored_planes: list[bytes], total: int, block: int = BLOCK_IDS) -> np
     return out
 
 
-def _by_word(tokenizer: Tokenizer, words: list[str]) -> list[list[int]]:
-    """The ids of each word, from one encoding of all: a token belongs to the word it starts in."""
-    code = tokenizer.encode(" ".join(words), add_special_tokens=False)
-    ends = np.cumsum([len(word) + 1 for word in words])
-    tokens = np.searchsorted([start for start, _ in code.offsets], ends).tolist()
-    ids = code.ids
-    return [ids[a:b] for a, b in zip([0, *tokens], tokens)]
-
-
 def _encoded(tokenizer_json: str, end_id: int, kind: str):
-    """Encodes texts word by word: this tokenizer drops white space, so words are independent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer, known = Tokenizer.from_str(tokenizer_json), {}
-        pack = lambda ids: array(_CODES[kind], ids).tobytes()
+        encoder = word_encoder(tokenizer_json, kind)
+        end = encoder.pack([end_id])
         for part in slices(batches):
-            rows = [(text or "").split(" ") for text in part.column("text").to_pylist()]
-            new = list({word for row in rows for word in row}.difference(known))
-            for start in range(0, len(new), 256):
-                some = new[start:start + 256]
-                known.update(zip(some, map(pack, _by_word(tokenizer, some))))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([b"".join(map(known.__getitem__, row)) + pack([end_id]) for row in rows],
-                                                 pa.binary())], ["doc_id", "ids"])
-            if len(known) > CACHED_WORDS:  # the first words stay: common ones are among them
-                for word in new:
-                    del known[word]
+            codes = [code + end for code in encoder.encode(part.column("text"))]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(codes, pa.binary())], ["doc_id", "ids"])
     return run
 
 
@@ -115,8 +91,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     ``tokenizer_json`` is the content of a tokenizers file whose tokens never span white
     space. Each document ends with ``end_id``; a null or empty text is that id alone.
     """
-    size = Tokenizer.from_str(tokenizer_json).get_vocab_size()
-    kind = "<u2" if max(size - 1, end_id) < 1 << 16 else "<u4"
+    kind = id_type(tokenizer_json, end_id)
     codes = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _encoded(tokenizer_json, end_id, kind), "doc_id long, ids binary"))
     files = max(1, docs.sparkSession.sparkContext.defaultParallelism, codes.rdd.getNumPartitions())
