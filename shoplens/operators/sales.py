@@ -73,17 +73,21 @@ def order_intake(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame,
     return flagged.select(*purchases.columns, problem.alias("problem"))
 
 
-def orphan_orders(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame,
-                  prepare=_as_is) -> DataFrame:
-    """One row per order line and missing dimension ('product', 'customer')."""
-    flagged = flag_lines(purchases.select("seq", "id", "customer_id", "product_id"),
-                         catalog, shoppers, prepare)
+def orphan_lines(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame,
+                 prepare=_as_is) -> DataFrame:
+    """Whole order lines with ``missing``, one row per line and missing dimension ('product', 'customer')."""
+    flagged = flag_lines(purchases, catalog, shoppers, prepare)
     missing = F.array_compact(F.array(
         F.when(~F.col("product_known"), F.lit("product")),
         F.when(~F.col("customer_known"), F.lit("customer"))))
     return (flagged.where(~F.col("product_known") | ~F.col("customer_known"))
-                   .select("seq", "id", "customer_id", "product_id",
-                           F.explode(missing).alias("missing")))
+                   .select(*purchases.columns, F.explode(missing).alias("missing")))
+
+
+def orphan_orders(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame,
+                  prepare=_as_is) -> DataFrame:
+    """The ids of :func:`orphan_lines`."""
+    return orphan_lines(purchases.select("seq", "id", "customer_id", "product_id"), catalog, shoppers, prepare)
 
 
 def priced_orders(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame,
@@ -119,14 +123,33 @@ def customer_totals(purchases: DataFrame, catalog: DataFrame, shoppers: DataFram
                    F.sum(line_amount(F.col("quantity"), F.col("price"))).alias("total"),
                    F.min("seq").alias("first_seq"),
                    F.min(F.when(F.col("price").isNull(), F.col("product_id"))).alias("unpriced")))
+    return of_listed_customers(totals, shoppers).select("customer_id", "lines", "total", "first_seq")
+
+
+def of_listed_customers(totals: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """The totals of known customers.
+
+    One with an ``unpriced`` product fails the job; unknown customers need no price.
+    """
     listed = shoppers.groupBy(F.col("id").alias("customer_id")).agg(F.max("seq").alias("listed"))
-    # Naming the listing keeps the check after the join: unknown customers need no price.
+    # Naming the listing keeps the check after the join.
     priced = F.when(F.col("unpriced").isNotNull(), F.raise_error(F.concat_ws(
         " ", F.lit("no current price for product"), F.col("unpriced").cast("string"), F.lit("ordered by"),
         F.col("customer_id"), F.lit("listed at"), F.col("listed").cast("string"))).cast("boolean")
     ).otherwise(F.lit(True))
-    return (totals.join(listed, "customer_id").where(priced)
-            .select("customer_id", "lines", "total", "first_seq"))
+    return totals.join(listed, "customer_id").where(priced).drop("listed", "unpriced")
+
+
+def quantity_sum(purchases: DataFrame, catalog: DataFrame) -> Column:
+    """Summed quantity, narrow enough to be multiplied by a price without rounding.
+
+    A product of decimals has at most 38 digits and loses decimals beyond that. Fractional
+    quantities get the digits that the price leaves free; a larger sum fails the job.
+    """
+    total, kind = F.sum("quantity"), purchases.schema["quantity"].dataType
+    if isinstance(kind, T.DecimalType):
+        return total.cast(T.DecimalType(37 - catalog.schema["price"].dataType.precision, kind.scale))
+    return total
 
 
 def product_totals(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -137,7 +160,7 @@ def product_totals(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame
     ordered = (purchases
                .join(shoppers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
                .groupBy("product_id")
-               .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"),
+               .agg(F.count(F.lit(1)).alias("lines"), quantity_sum(purchases, catalog).alias("quantity"),
                     F.min("seq").alias("first_seq")))
     return (ordered.join(current_prices(catalog), "product_id")
             .where(has_price(F.col("product_id"), F.concat(F.lit("line "), F.col("first_seq").cast("string"))))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import fulfilment
+from shoplens.operators import fulfilment, orders
 from shoplens.sources.tables import Feeds
 
 
@@ -39,3 +39,9 @@ def first_seen_reasons(spark: SparkSession, folder: str) -> DataFrame:
 def approx_carrier_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Carrier volumes and class shares with classification on a sample."""
     return fulfilment.approx_carrier_performance(Feeds(spark, folder).fulfilments)
+
+
+def order_tracking(spark: SparkSession, folder: str) -> DataFrame:
+    """What was shipped, returned and refunded for every order."""
+    f = Feeds(spark, folder)
+    return orders.order_tracking(f.purchases, f.fulfilments, f.refunds)

@@ -11,11 +11,14 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from shoplens.operators import dimensions, sales
-from shoplens.session import work_folder
+from shoplens import schemas
+from shoplens.operators import dimensions, products, sales
+from shoplens.session import output_folder
 from shoplens.sources import sinks
 from shoplens.sources.tables import Feeds
+from shoplens.sources.versions import new_run, newest_run
 
 
 def _orders(feeds: Feeds) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -92,10 +95,37 @@ def run_order_intake(spark: SparkSession, purchases: DataFrame, catalog: DataFra
 
 
 def order_intake(spark: SparkSession, folder: str) -> DataFrame:
-    """Order intake over the feeds in ``folder``, written under the work folder."""
+    """Order intake over the feeds in ``folder``, written as a new run of its lasting output."""
     f = Feeds(spark, folder)
     return run_order_intake(spark, f.purchases, f.product_catalog, f.shoppers,
-                            work_folder(spark, "order_intake"))
+                            new_run(output_folder(spark, "order_intake", folder)))
+
+
+def stored_orders(spark: SparkSession, folder: str, outcome: str) -> DataFrame:
+    """The 'curated' or 'quarantine' output of the newest order intake over ``folder``; no rows if it is empty."""
+    run = newest_run(spark, output_folder(spark, "order_intake", folder), "orders")
+    kinds = T.StructType([*schemas.PURCHASES, *(T.StructField(name, T.StringType()) for name in ("problem", "outcome"))])
+    return (spark.read.schema(kinds).parquet(posixpath.join(run, "orders"))
+            .where(F.col("outcome") == outcome).drop("outcome"))
+
+
+def order_intake_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs order intake and reads both outputs back, each line with the ``output`` that holds it."""
+    order_intake(spark, folder)
+    curated, quarantine = (stored_orders(spark, folder, name).select(F.lit(name).alias("output"), "*")
+                           for name in ("curated", "quarantine"))
+    return curated.unionByName(quarantine)
+
+
+def monthly_category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per month and category, with the change from the month before."""
+    return products.monthly_category_sales(*_orders(Feeds(spark, folder)))
+
+
+def net_product_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue less refunds per product."""
+    f = Feeds(spark, folder)
+    return products.net_product_revenue(*_orders(f), f.refunds)
 
 
 def approx_ordering_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ never fall back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import SparkSession
@@ -60,3 +61,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, *parts: str) -> str:
     """A stable folder under the shared checkpoint folder, for one job's outputs."""
     return posixpath.join(checkpoint_root(spark), "shoplens", *parts)
+
+
+def output_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting folder of one job's outputs for one input, the same in every application."""
+    checkpoint_root(spark)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir") or posixpath.dirname(sc.getCheckpointDir())
+    source = source.rstrip("/")
+    name = f"{posixpath.basename(source)}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+    return posixpath.join(root, "shoplens", job, name)
