@@ -112,18 +112,23 @@ def strict_orders(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame)
     return flag_lines(purchases, catalog, shoppers).where(accepted).select(*purchases.columns)
 
 
+def customer_sums(purchases: DataFrame, prices: DataFrame) -> DataFrame:
+    """Lines of known products summed per customer id, known or not; ``unpriced`` is a product without a price, if any."""
+    return (purchases.join(prices, "product_id")
+            .groupBy("customer_id")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.sum(line_amount(F.col("quantity"), F.col("price"))).alias("total"),
+                 F.min("seq").alias("first_seq"),
+                 F.min(F.when(F.col("price").isNull(), F.col("product_id"))).alias("unpriced")))
+
+
 def customer_totals(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
     """(customer_id, lines, total, first_seq) over valid lines, ``total`` exact in decimal.
 
     Customer ids are checked on the totals, so the lines are not shuffled for it.
     """
-    totals = (purchases.join(current_prices(catalog), "product_id")
-              .groupBy("customer_id")
-              .agg(F.count(F.lit(1)).alias("lines"),
-                   F.sum(line_amount(F.col("quantity"), F.col("price"))).alias("total"),
-                   F.min("seq").alias("first_seq"),
-                   F.min(F.when(F.col("price").isNull(), F.col("product_id"))).alias("unpriced")))
-    return of_listed_customers(totals, shoppers).select("customer_id", "lines", "total", "first_seq")
+    return of_listed_customers(customer_sums(purchases, current_prices(catalog)), shoppers).select(
+        "customer_id", "lines", "total", "first_seq")
 
 
 def of_listed_customers(totals: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -153,21 +158,39 @@ def quantity_sum(purchases: DataFrame, catalog: DataFrame) -> Column:
 
 
 def product_totals(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """(product_id, lines, total, first_seq) over valid lines, ``total`` exact in decimal.
+    """(product_id, lines, total, first_seq) over valid lines, ``total`` exact in decimal."""
+    return revenue_of(purchases.join(shoppers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi"), catalog)
+
+
+def revenue_of(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """:func:`product_totals` of lines whose customers are known.
 
     Prices join the summed quantities: a product has one price.
     """
-    ordered = (purchases
-               .join(shoppers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
-               .groupBy("product_id")
-               .agg(F.count(F.lit(1)).alias("lines"), quantity_sum(purchases, catalog).alias("quantity"),
-                    F.min("seq").alias("first_seq")))
+    ordered = lines.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"), quantity_sum(lines, catalog).alias("quantity"), F.min("seq").alias("first_seq"))
     return (ordered.join(current_prices(catalog), "product_id")
             .where(has_price(F.col("product_id"), F.concat(F.lit("line "), F.col("first_seq").cast("string"))))
             .select("product_id", "lines",
                     line_amount(F.col("quantity"), F.col("price")).alias("total"), "first_seq"))
 
 
+#: Tasks over which the lines of one customer are spread.
+SPREAD = 16
+
+
+def of_known_customers(lines: DataFrame, shoppers: DataFrame, spread: int = SPREAD) -> DataFrame:
+    """The lines of known customers, however many lines one customer has.
+
+    The customers that occur are checked once each. The known ones, no more than there are lines, are
+    then repeated for each of ``spread`` parts, among which every customer's lines are dealt.
+    """
+    part = F.explode(F.array(*[F.lit(k).cast("long") for k in range(spread)])).alias("_part")
+    known = (lines.select("customer_id").distinct()
+             .join(shoppers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi").select("customer_id", part))
+    return lines.withColumn("_part", F.pmod("seq", F.lit(spread))).join(known, ["customer_id", "_part"]).drop("_part")
+
+
 def customer_spend(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
     return customer_totals(purchases, catalog, shoppers).select(
         "customer_id", F.col("total").cast("double").alias("total_spent"), "first_seq")

@@ -5,9 +5,8 @@
 - per-customer spend and per-product revenue totals, to which each batch of
   order lines adds its exact decimal sums.
 
-Every merge writes only its batch's rows and records the batch's seq range in
-the table's batch log; a batch already logged is skipped, and a snapshot is
-folded in every few batches (see :mod:`shoplens.sources.store`).
+Every merge writes only its batch's rows, as a partition named after the seq range that
+the batch covers; a batch already there is skipped (see :mod:`shoplens.sources.store`).
 """
 
 from __future__ import annotations

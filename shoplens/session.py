@@ -16,12 +16,14 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC so that TIMESTAMP and TIMESTAMP_NTZ values
 # format the same on every host, adaptive execution for runtime re-planning
 # (partition coalescing, skew-join splitting, broadcast conversion from
-# measured sizes) and no web UI.
+# measured sizes), streaming state on disk instead of the heap, and no web UI.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -1,30 +1,17 @@
-"""Stored tables that are merged one batch at a time.
-
-A stored table is a folder holding
-
-- ``d=<n>``: the delta of merged batch n, only that batch's rows, already
-  combined per key;
-- ``s=<n>``: from time to time, a snapshot of the whole table as of batch n;
-- ``_batches``: the batch log, one small JSON record per merged batch (its
-  id, the seq range it covered, its number, and whether a snapshot was
-  written with it).
-
-The current table is the last snapshot combined with the deltas after it.
-The combine rules (the newest row per key wins; totals add up exactly) are
-associative and commutative, so deltas can be folded in any grouping. A merge
-costs the size of its batch; every ``compact_every`` batches a snapshot is
-written so that reads stay bounded.
-
-A merge writes its delta (and snapshot) first and appends its log record
-last, so readers never see half a batch; a batch whose id is logged is
-skipped, so rerunning it changes nothing; a merge stopped before its log
-record is simply redone, overwriting the folders it had started. Only the
-log (one row per batch) is read on the driver.
+"""Tables that are merged one batch at a time.
+
+A stored table is a Parquet folder with one partition for each merged batch, which
+holds the batch's rows already combined per key. Reading groups all partitions by the
+same rule: the newest row of a key wins, or totals add up exactly. Both rules give the same
+result in any order and grouping.
+
+A merge costs the size of its batch. Spark commits a partition whole, so readers never
+see half a batch, and a merge that stopped is simply done again. A batch already
+there is skipped.
 """
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -33,15 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.StringType()),
-    T.StructField("seq_min", T.LongType()),
-    T.StructField("seq_max", T.LongType()),
-    T.StructField("version", T.LongType()),
-    T.StructField("snapshot", T.BooleanType()),
-])
+from shoplens.operators.dimensions import latest_by_key
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+#: What names a partition: the batch's id and the seq range that it covers.
+BATCH = ["batch_id", "seq_min", "seq_max"]
+_BATCH_FIELDS = [T.StructField(name, kind()) for name, kind in zip(BATCH, (T.StringType, T.LongType, T.LongType))]
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -56,92 +41,48 @@ class StoredTable:
     root: str
     schema: T.StructType
     combine: Combine
-    compact_every: int = 8
     additive: bool = False
 
-    @property
-    def log_path(self) -> str:
-        return posixpath.join(self.root, "_batches")
-
-    def _path(self, kind: str, version: int) -> str:
-        return posixpath.join(self.root, f"{kind}={version:08d}")
-
-    def log(self) -> DataFrame:
+    def _rows(self) -> DataFrame:
+        schema = T.StructType([*self.schema, *_BATCH_FIELDS])
         try:
-            return self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-
-    def _entries(self) -> list:
-        return self.log().collect()
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
+            return self.spark.read.schema(schema).parquet(self.root)
+        except AnalysisException:  # nothing merged yet
+            return self.spark.createDataFrame([], schema)
 
-    def _read(self, kind: str, version: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._path(kind, version))
-
-    def _current(self, entries: list) -> DataFrame:
-        snapshots = [e.version for e in entries if e.snapshot]
-        base_version = max(snapshots, default=0)
-        base = self._read("s", base_version) if base_version else self._empty()
-        later = sorted(e.version for e in entries if e.version > base_version)
-        if not later:
-            return base
-        deltas = self.spark.read.schema(self.schema).parquet(*[self._path("d", v) for v in later])
-        return self.combine(base, deltas)
+    def log(self) -> DataFrame:
+        """The merged batches, one row each."""
+        return self._rows().select(*BATCH).distinct()
 
     def current(self) -> DataFrame:
-        """The table as of the last logged batch (empty before the first)."""
-        return self._current(self._entries()).select(*self.schema.fieldNames())
+        """The table after all merged batches (empty before the first)."""
+        return self.combine(self._rows()).select(*self.schema.fieldNames())
 
     def merge(self, batch: DataFrame, batch_id: str,
               seq_range: tuple[int | None, int | None] = (None, None)) -> bool:
         """Merge one batch; returns False when it was merged before."""
-        entries = self._entries()
-        if batch_id in {e.batch_id for e in entries}:
-            return False
         lo, hi = seq_range
-        if self.additive and lo is not None:
-            for e in entries:
-                if e.seq_min is not None and e.seq_min <= hi and lo <= e.seq_max:
-                    raise ValueError(f"batch {batch_id} overlaps the merged batch {e.batch_id}")
-        version = max((e.version for e in entries), default=0) + 1
-        delta = self.combine(self._empty(), batch).select(*self.schema.fieldNames())
-        delta.write.mode("overwrite").parquet(self._path("d", version))
-        snapshot = version % self.compact_every == 0
-        if snapshot:
-            done = entries + [_Entry(batch_id, version, False)]
-            (self._current(done).select(*self.schema.fieldNames())
-             .write.mode("overwrite").parquet(self._path("s", version)))
-        record = self.spark.createDataFrame(
-            [(batch_id, seq_range[0], seq_range[1], version, snapshot)], LOG_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self.log_path)
+        same, overlaps = F.col("batch_id") == batch_id, (F.col("seq_min") <= hi) & (F.col("seq_max") >= lo)
+        found = self.log().where(same | overlaps if self.additive and lo is not None else same).collect()
+        if any(row.batch_id == batch_id for row in found):
+            return False
+        if found:
+            raise ValueError(f"batch {batch_id} overlaps the merged batch {found[0].batch_id}")
+        values = [F.lit(value).cast(field.dataType).alias(field.name)
+                  for value, field in zip((batch_id, lo, hi), _BATCH_FIELDS)]
+        (self.combine(batch).select(*self.schema.fieldNames(), *values).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*BATCH).parquet(self.root))
         return True
 
 
-@dataclass(frozen=True)
-class _Entry:
-    batch_id: str
-    version: int
-    snapshot: bool
-
-
 def keep_latest(key: str, order: str = "seq") -> Combine:
     """Combine rule of an upserted table: per key, the row with the largest
     ``order`` wins whole, so an older row never replaces a newer one."""
-    from shoplens.operators.dimensions import latest_by_key
-
-    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return latest_by_key(current.unionByName(batch.select(*current.columns)), key, order)
-    return combine
+    return lambda rows: latest_by_key(rows.drop(*BATCH), key, order)
 
 
 def add_totals(key: str) -> Combine:
     """Combine rule of a totals table (key, total, first_seq): totals add up
     exactly in decimal and first_seq keeps the smaller value."""
-    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        both = current.unionByName(batch.select(*current.columns))
-        return both.groupBy(key).agg(F.sum("total").alias("total"),
-                                     F.min("first_seq").alias("first_seq"))
-    return combine
+    return lambda rows: rows.groupBy(key).agg(F.sum("total").cast(rows.schema["total"].dataType).alias("total"),
+                                              F.min("first_seq").alias("first_seq"))

@@ -73,11 +73,10 @@ def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
     return published.where(F.col("batch") == newest).drop("batch")
 
 
-def write_changes(out_dir: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing a batch's changed rows to its own folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-    return write
+def write_changes(out_dir: str, finish: Callable[[DataFrame], DataFrame] | None = None
+                  ) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function writing a batch's changed rows, or ``finish`` of them, to its own folder."""
+    return publish_each_batch(out_dir, finish)
 
 
 def read_changes(spark: SparkSession, out_dir: str, key) -> DataFrame:

@@ -1,8 +1,8 @@
 """Stored current-catalogue and current-customer tables kept up to date from
 their feeds read as streams. Each micro-batch is upserted into the stored
 table (see :mod:`shoplens.sources.store`) under the seq range it covers; a
-batch replayed after a restart has the same range, is found in the batch log
-and skipped. Re-merging rows already merged (a new checkpoint over old input)
+batch replayed after a restart has the same range, is found in the table and
+skipped. Re-merging rows already merged (a new checkpoint over old input)
 changes nothing either, since the newest row per key wins."""
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Streaming forms of the sales jobs.
 
 Order lines arrive as a stream; the catalogue and the customer list are static
-tables read when the job starts. Lines are validated and priced with
-stream-static joins against the current ids and prices, and totals live in the
-query's state store, so each micro-batch only touches its own lines. Results
+tables read when the job starts. Totals per customer and product are worked out for each
+micro-batch and added to a stored table. Rankings and the live report keep their totals in the
+query's state store, since they need the new total of every changed key. Results
 after the last batch equal the batch jobs whatever the batch sizes: totals
 are exact decimal sums and first_seq is a minimum, both independent of order.
 """
@@ -11,20 +11,22 @@ are exact decimal sums and first_seq is a minimum, both independent of order.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.operators import report, sales
-from shoplens.operators.dimensions import current_customer_names, current_product_names
+from shoplens.operators.dimensions import current_customer_names, current_prices, current_product_names
 from shoplens.operators.fulfilment import in_first_seen_order
 from shoplens.functions.flags import DELAYED, ON_TIME, shipment_class
+from shoplens.plans.merges import (customer_totals_store, product_totals_store, stored_customer_spend,
+                                   stored_product_revenue)
 from shoplens.sources import sinks
+from shoplens.sources.store import StoredTable
 from shoplens.streaming.topk import IncrementalTopK
-from shoplens.streaming.common import (read_changes, read_feed_stream, start_append,
-                                       start_update, static,
-                                       write_changes)
+from shoplens.streaming.common import read_changes, read_feed_stream, start_append, start_each_batch, start_update, static
 
 
 def priced_line_stream(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -32,40 +34,47 @@ def priced_line_stream(purchases: DataFrame, catalog: DataFrame, shoppers: DataF
     return sales.priced_orders(purchases, catalog, shoppers, prepare=static)
 
 
-def _totals(lines: DataFrame, key: str) -> DataFrame:
-    return lines.groupBy(key).agg(F.sum("amount").alias("total"), F.min("seq").alias("first_seq"))
+def _start_totals(spark: SparkSession, store: StoredTable, totals: Callable[[DataFrame], DataFrame], purchases_path: str,
+                  checkpoint: str, trigger: dict | None, files_per_batch: int | None) -> StreamingQuery:
+    """Adds each micro-batch's own totals to ``store`` under the batch's number, so a replayed batch adds nothing."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.merge(totals(batch), str(batch_id))
+    return start_each_batch(read_feed_stream(spark, "purchases", purchases_path, files_per_batch), write, checkpoint, trigger)
 
 
 def start_customer_spend(spark: SparkSession, purchases_path: str, catalog: DataFrame,
                          shoppers: DataFrame, out_dir: str, checkpoint: str,
                          trigger: dict | None = None, files_per_batch: int | None = None
                          ) -> StreamingQuery:
-    """Keep per-customer spend as a change log in ``out_dir`` (read it with
-    :func:`read_customer_spend`): each batch writes the customers it changed."""
-    lines = priced_line_stream(read_feed_stream(spark, "purchases", purchases_path, files_per_batch),
-                               catalog, shoppers)
-    return start_update(_totals(lines, "customer_id"), write_changes(out_dir), checkpoint, trigger)
+    """Keep per-customer spend as a stored table in ``out_dir`` (read it with
+    :func:`read_customer_spend`).
+
+    A batch is summed per customer before anything is joined by customer, so a customer with
+    most of its lines costs no task more than others.
+    """
+    catalog, shoppers = static(catalog.select("id", "price", "seq")), static(shoppers.select("id", "seq"))
+    return _start_totals(spark, customer_totals_store(spark, out_dir), lambda lines: sales.customer_totals(lines, catalog, shoppers),
+                         purchases_path, checkpoint, trigger, files_per_batch)
 
 
 def read_customer_spend(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_changes(spark, out_dir, "customer_id").select(
-        "customer_id", F.col("total").cast("double").alias("total_spent"), "first_seq")
+    return stored_customer_spend(customer_totals_store(spark, out_dir))
 
 
 def start_product_revenue(spark: SparkSession, purchases_path: str, catalog: DataFrame,
                           shoppers: DataFrame, out_dir: str, checkpoint: str,
                           trigger: dict | None = None, files_per_batch: int | None = None
                           ) -> StreamingQuery:
-    """Keep per-product revenue as a change log in ``out_dir`` (read it with
-    :func:`read_product_revenue`): each batch writes the products it changed."""
-    lines = priced_line_stream(read_feed_stream(spark, "purchases", purchases_path, files_per_batch),
-                               catalog, shoppers)
-    return start_update(_totals(lines, "product_id"), write_changes(out_dir), checkpoint, trigger)
+    """Keep per-product revenue as a stored table in ``out_dir`` (read it with
+    :func:`read_product_revenue`); the lines of one customer are spread over tasks."""
+    catalog, shoppers = static(catalog.select("id", "price", "seq")), static(shoppers.select("id"))
+    return _start_totals(spark, product_totals_store(spark, out_dir),
+                         lambda lines: sales.revenue_of(sales.of_known_customers(lines, shoppers), catalog),
+                         purchases_path, checkpoint, trigger, files_per_batch)
 
 
 def read_product_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_changes(spark, out_dir, "product_id").select(
-        "product_id", F.col("total").cast("double").alias("total_revenue"), "first_seq")
+    return stored_product_revenue(product_totals_store(spark, out_dir))
 
 
 def start_top_customers(spark: SparkSession, purchases_path: str, catalog: DataFrame,
@@ -76,19 +85,20 @@ def start_top_customers(spark: SparkSession, purchases_path: str, catalog: DataF
     (read with ``read_published``). Totals are kept in state in update mode;
     each batch folds only the customers it changed into an exact incremental
     top-k (:mod:`shoplens.streaming.topk`), so a customer that drops out
-    leaves the output."""
-    lines = priced_line_stream(read_feed_stream(spark, "purchases", purchases_path, files_per_batch),
-                               catalog, shoppers)
+    leaves the output. Customer ids are checked on the totals, so the lines of one
+    customer are summed before they meet in a task."""
+    lines = read_feed_stream(spark, "purchases", purchases_path, files_per_batch)
+    sums = sales.customer_sums(lines, static(current_prices(catalog)))
+    listed = static(shoppers.select("id", "seq"))
     ranking = IncrementalTopK(spark, posixpath.join(out_dir, "_ranking"), "customer_id", k)
+    names = static(current_customer_names(shoppers))
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        top = ranking.update(changed, batch_id)
-        wanted = shoppers.join(top.select(F.col("customer_id").alias("id")), "id", "left_semi")
-        (top.join(current_customer_names(wanted), "customer_id", "left")
+        (ranking.update(sales.of_listed_customers(changed, listed), batch_id).join(names, "customer_id", "left")
          .select("position", "customer_id", "customer_name",
                  F.col("total").cast("double").alias("total_spent"))
          .write.mode("overwrite").parquet(posixpath.join(out_dir, f"batch={batch_id}")))
-    return start_update(_totals(lines, "customer_id"), write, checkpoint, trigger)
+    return start_update(sums, write, checkpoint, trigger)
 
 
 def start_top_products(spark: SparkSession, purchases_path: str, catalog: DataFrame,
@@ -100,15 +110,15 @@ def start_top_products(spark: SparkSession, purchases_path: str, catalog: DataFr
     lines = priced_line_stream(read_feed_stream(spark, "purchases", purchases_path, files_per_batch),
                                catalog, shoppers)
     ranking = IncrementalTopK(spark, posixpath.join(out_dir, "_ranking"), "product_id", k)
+    names = static(current_product_names(catalog))
 
     def write(changed: DataFrame, batch_id: int) -> None:
-        top = ranking.update(changed, batch_id)
-        wanted = catalog.join(top.select(F.col("product_id").alias("id")), "id", "left_semi")
-        (top.join(current_product_names(wanted), "product_id", "left")
+        (ranking.update(changed, batch_id).join(names, "product_id", "left")
          .select("position", F.col("product_id").cast("string").alias("product_id"),
                  "product_name", F.col("total").cast("double").alias("total_revenue"))
          .write.mode("overwrite").parquet(posixpath.join(out_dir, f"batch={batch_id}")))
-    return start_update(_totals(lines, "product_id"), write, checkpoint, trigger)
+    totals = lines.groupBy("product_id").agg(F.sum("amount").alias("total"), F.min("seq").alias("first_seq"))
+    return start_update(totals, write, checkpoint, trigger)
 
 
 def start_order_intake(spark: SparkSession, purchases_path: str, catalog: DataFrame,
@@ -211,6 +221,7 @@ def start_business_report(spark: SparkSession, paths: dict[str, str], catalog: D
     products = IncrementalTopK(spark, posixpath.join(out_dir, "_products"), "product_id")
     labels_dir = posixpath.join(out_dir, "_labels")
     doc_dir = posixpath.join(out_dir, "report")
+    customer_names, product_names = static(current_customer_names(shoppers)), static(current_product_names(catalog))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -223,15 +234,13 @@ def start_business_report(spark: SparkSession, paths: dict[str, str], catalog: D
          .write.mode("overwrite").parquet(posixpath.join(labels_dir, f"batch={batch_id}")))
         batch.unpersist()
         labels = read_changes(spark, labels_dir, ["kind", "label"])
-        wanted_c = shoppers.join(top_c.select(F.col("customer_id").alias("id")), "id", "left_semi")
-        wanted_p = catalog.join(top_p.select(F.col("product_id").alias("id")), "id", "left_semi")
         sections = {
             "top_5_customers_by_total_spend": top_c.join(
-                current_customer_names(wanted_c), "customer_id", "left").select(
+                customer_names, "customer_id", "left").select(
                 "position", "customer_id", "customer_name",
                 F.col("total").cast("double").alias("total_spent")),
             "top_5_products_by_revenue": top_p.join(
-                current_product_names(wanted_p), "product_id", "left").select(
+                product_names, "product_id", "left").select(
                 "position", F.col("product_id").cast("string").alias("product_id"), "product_name",
                 F.col("total").cast("double").alias("total_revenue")),
             **_label_sections(labels),

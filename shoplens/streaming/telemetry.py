@@ -4,10 +4,8 @@
   order, holding only the last seen seq and the last kept sample per run in
   the state store (``applyInPandasWithState``). Kept samples go to the
   exactly-once file sink.
-- ``resource_summary``: copies are removed with a watermarked dedupe keyed on
-  seq (the feed arrives in seq order, so seq serves as event time and the
-  dedupe state stays bounded), then exact sums, counts and peaks per run are
-  kept in state and the rounded figures rewritten after each batch.
+- ``resource_summary``: copies are removed by seq, exact sums, counts and peaks
+  per run are kept in state, and each batch writes the rounded figures of the runs it changed.
 - ``downsampled_summary``: the same figures over the downsampler's output,
   read as a stream from its sink.
 """
@@ -17,18 +15,21 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.functions.exact import exact, round_half_even, round_half_even_ratio
+from shoplens.functions.telemetry import relative_change
 from shoplens.operators.downsample import SAMPLE_COLUMNS, SAMPLE_SCHEMA, RunState
+from shoplens.operators.telemetry import CHUNK_US
 from shoplens.schemas import JOB_RUNS, RESOURCE_SAMPLES, RUN_RECORD
-from shoplens.streaming.common import (publish_each_batch, read_feed_stream, read_stream,
-                                       start_append, start_complete, start_each_batch)
+from shoplens.streaming.common import (read_changes, read_feed_stream, read_stream, start_append,
+                                       start_each_batch, start_update, write_changes)
 
 STATE_SCHEMA = "last_seq long, kept_elapsed long, kept_mem double"
 # seq is turned into event time as seconds after this offset: the initial
@@ -36,8 +37,12 @@ STATE_SCHEMA = "last_seq long, kept_elapsed long, kept_mem double"
 SEQ_TIME_OFFSET_S = 1_000_000_000
 
 
-def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, idle_ms: int | None = None
+            ) -> Iterator[pd.DataFrame]:
     run_id = key[0]
+    if state.hasTimedOut:
+        state.remove()
+        return
     run = RunState(run_id, seq_ordered=True)
     if state.exists:
         run.last_seq, run.kept_elapsed, run.kept_mem = state.get
@@ -47,24 +52,34 @@ def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     keep = [run.offer(s, e, m) for s, e, m in
             zip(pdf["seq"].tolist(), pdf["elapsed_us"].tolist(), pdf["mem_mib"].tolist())]
     state.update((run.last_seq, run.kept_elapsed, run.kept_mem))
+    if idle_ms:
+        newest = int(pdf["ts"].max().timestamp() * 1000)
+        state.setTimeoutTimestamp(max(newest, state.getCurrentWatermarkMs()) + idle_ms)
     yield pdf[keep][SAMPLE_COLUMNS]
 
 
-def downsample_stream(samples: DataFrame) -> DataFrame:
+def downsample_stream(samples: DataFrame, idle_s: int | None = None) -> DataFrame:
     """Kept samples of a sample stream, decided in arrival (seq) order per run.
 
-    A group holds one run's rows of one micro-batch; its state is three numbers.
+    A group holds one run's rows of one micro-batch; its state is three numbers. By default
+    a run's state stays, since a sample may come at any time. A caller that knows how far samples can
+    trail gives ``idle_s``: a run ends once the stream's event time is that many
+    seconds past its last sample, its state goes, and later samples that trail by more are ignored.
     """
+    if idle_s is None:
+        decide, timeout = _decide, GroupStateTimeout.NoTimeout
+    else:
+        decide, timeout = partial(_decide, idle_ms=1000 * idle_s), GroupStateTimeout.EventTimeTimeout
+        samples = samples.withWatermark("ts", f"{idle_s} seconds")
     return (samples.select(*SAMPLE_COLUMNS).groupBy("run_id")
-            .applyInPandasWithState(_decide, SAMPLE_SCHEMA, STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+            .applyInPandasWithState(decide, SAMPLE_SCHEMA, STATE_SCHEMA, "append", timeout))
 
 
 def start_adaptive_downsample(spark: SparkSession, samples_path: str, out_dir: str,
                               checkpoint: str, trigger: dict | None = None,
-                              files_per_batch: int | None = None) -> StreamingQuery:
+                              files_per_batch: int | None = None, idle_s: int | None = None) -> StreamingQuery:
     stream = read_feed_stream(spark, "resource_samples", samples_path, files_per_batch)
-    return start_append(downsample_stream(stream), out_dir, checkpoint, trigger)
+    return start_append(downsample_stream(stream, idle_s), out_dir, checkpoint, trigger)
 
 
 def running_figures(distinct: DataFrame) -> DataFrame:
@@ -107,7 +122,12 @@ def start_resource_summary(spark: SparkSession, samples_path: str, out_dir: str,
                            ) -> StreamingQuery:
     stream = read_feed_stream(spark, "resource_samples", samples_path, files_per_batch)
     running = running_figures(distinct_sample_stream(stream))
-    return start_complete(running, publish_each_batch(out_dir, figures), checkpoint, trigger)
+    return start_update(running, write_changes(out_dir, figures), checkpoint, trigger)
+
+
+def read_summary(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current figures of every run, from a summary stream's change log."""
+    return read_changes(spark, out_dir, "run_id")
 
 
 def start_downsampled_summary(spark: SparkSession, kept_path: str, out_dir: str, checkpoint: str,
@@ -115,8 +135,7 @@ def start_downsampled_summary(spark: SparkSession, kept_path: str, out_dir: str,
     """Figures over the downsampler's kept samples, read as a stream from its
     output folder (the sink's log lists only committed files)."""
     kept = read_stream(spark, RESOURCE_SAMPLES, kept_path)
-    return start_complete(running_figures(kept), publish_each_batch(out_dir, figures),
-                          checkpoint, trigger)
+    return start_update(running_figures(kept), write_changes(out_dir, figures), checkpoint, trigger)
 
 
 # Run records: the run log and the samples stream into one per-run aggregate.
@@ -162,12 +181,16 @@ def records_from_state(state: DataFrame) -> DataFrame:
 def start_run_records(spark: SparkSession, runs_path: str, samples_path: str, out_dir: str,
                       checkpoint: str, trigger: dict | None = None,
                       files_per_batch: int | None = None) -> StreamingQuery:
-    """Keep one run record per logged run in ``out_dir``, rewritten after each
-    batch; figures include every sample of the run, whenever it arrives."""
+    """Keep one run record per logged run in the change log ``out_dir`` (read it with
+    :func:`read_records`): each batch writes the runs it changed. Figures include every sample
+    of the run, whenever it arrives."""
     runs = read_stream(spark, JOB_RUNS, runs_path, files_per_batch)
     samples = read_feed_stream(spark, "resource_samples", samples_path, files_per_batch)
-    return start_complete(run_state(runs, samples), publish_each_batch(out_dir, records_from_state),
-                          checkpoint, trigger)
+    return start_update(run_state(runs, samples), write_changes(out_dir, records_from_state), checkpoint, trigger)
+
+
+def read_records(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_changes(spark, out_dir, "run_id")
 
 
 # Run log: each run's record appended exactly once, once its figures are final.
@@ -195,8 +218,8 @@ def _append_unlogged(spark: SparkSession, records: DataFrame, log_dir: str, batc
 def start_run_log(spark: SparkSession, runs_path: str, samples_path: str, work_dir: str,
                   checkpoint: str, lateness_s: int | None = None, trigger: dict | None = None,
                   files_per_batch: int | None = None) -> StreamingQuery:
-    """Keep each run's record current in ``work_dir/records`` and append it to
-    the JSON Lines log ``work_dir/log`` exactly once, when final.
+    """Keep each run's figures current in the change log ``work_dir/state`` and append its
+    record to the JSON Lines log ``work_dir/log`` exactly once, when final.
 
     The feeds carry no end-of-run signal: a run's samples may trail its
     record, and other runs' samples, by any amount. So by default a record is
@@ -209,27 +232,29 @@ def start_run_log(spark: SparkSession, runs_path: str, samples_path: str, work_d
     """
     runs = read_stream(spark, JOB_RUNS, runs_path, files_per_batch)
     samples = read_feed_stream(spark, "resource_samples", samples_path, files_per_batch)
-    records_dir, log_dir = posixpath.join(work_dir, "records"), posixpath.join(work_dir, "log")
+    state_dir, log_dir = posixpath.join(work_dir, "state"), posixpath.join(work_dir, "log")
+    keep = write_changes(state_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records_from_state(batch).write.mode("overwrite").parquet(records_dir)
+        keep(batch, batch_id)
         if lateness_s is None:
             return
-        newest = batch.agg(F.max("last_sample_ts")).first()[0]
+        current = read_changes(spark, state_dir, "run_id")
+        newest = current.agg(F.max("last_sample_ts")).first()[0]
         if newest is None:
             return
         horizon = F.lit(newest) - F.expr(f"INTERVAL {int(lateness_s)} SECONDS")
-        final = batch.where((F.col("has_run") == 1) & F.col("last_sample_ts").isNotNull()
-                            & (F.col("last_sample_ts") <= horizon))
+        final = current.where((F.col("has_run") == 1) & F.col("last_sample_ts").isNotNull()
+                              & (F.col("last_sample_ts") <= horizon))
         _append_unlogged(spark, records_from_state(final), log_dir, str(batch_id))
-    return start_complete(run_state(runs, samples), write, checkpoint, trigger)
+    return start_update(run_state(runs, samples), write, checkpoint, trigger)
 
 
 def flush_run_log(spark: SparkSession, work_dir: str) -> None:
     """Once the input has ended and the stream is drained: append every
     current run record that is not in the log yet. Every flush has a folder of its
     own, so written records stay as they are."""
-    records = spark.read.schema(RUN_RECORD).parquet(posixpath.join(work_dir, "records"))
+    records = records_from_state(read_changes(spark, posixpath.join(work_dir, "state"), "run_id"))
     _append_unlogged(spark, records, posixpath.join(work_dir, "log"), f"flush-{uuid.uuid4().hex}")
 
 
@@ -240,47 +265,65 @@ def read_run_log(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # Relative change: per-sample results kept current as samples arrive late.
 
-# Run buckets of the stored samples and of the output. A batch re-decides
-# the buckets of the runs it touches, so more buckets mean less rework per
-# batch; size it to keep a few runs per bucket.
+# Parts of the stored samples, dealt by run and chunk of its timeline. A batch reads back the parts
+# of the chunks it touches.
 BUCKETS = 1024
+_SAMPLE = ["run_id", "seq", "elapsed_us", "mem_mib"]
 
 
-def _bucket(buckets: int, col: str = "run_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def _bucket(buckets: int, *keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
 def start_relative_change(spark: SparkSession, samples_path: str, work_dir: str, checkpoint: str,
                           trigger: dict | None = None, files_per_batch: int | None = None,
-                          buckets: int = BUCKETS) -> StreamingQuery:
-    """Keep each distinct sample's memory change in ``work_dir/out``.
-
-    Each micro-batch is stored under ``work_dir/samples`` (bucketed by run,
-    one folder per batch, so a replayed batch replaces itself). Only the run
-    buckets the batch touches are recomputed, from all stored samples of
-    those buckets (partition pruning reads nothing else), and replaced in the
-    output by dynamic partition overwrite: a late sample thereby also
-    corrects the change of the sample after it.
+                          buckets: int = BUCKETS, chunk_us: int = CHUNK_US) -> StreamingQuery:
+    """Keep each distinct sample's memory change in the change log ``work_dir/out``.
+
+    Each run's timeline is cut into chunks. A batch decides only the chunks that its samples fall
+    into, from all samples stored for them. The first and last sample of each chunk are kept in
+    a small table, which gives a chunk's first sample its predecessor and shows which next chunk
+    starts behind a changed end: of that one, only the first sample is decided anew. So a
+    late sample rewrites its own chunk and one row more.
+
+    Every folder has one part for each micro-batch, which a replayed batch replaces.
     """
-    from shoplens.operators.telemetry import relative_changes
     stream = read_feed_stream(spark, "resource_samples", samples_path, files_per_batch)
-    store, out = posixpath.join(work_dir, "samples"), posixpath.join(work_dir, "out")
+    store, ends, out = (posixpath.join(work_dir, name) for name in ("samples", "ends", "out"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("run_id", "seq", "elapsed_us", "mem_mib").withColumn(
-            "bucket", _bucket(buckets))
-        (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").parquet(store))
-        touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
-        if not touched:
+        new = (batch.select(*_SAMPLE).where(F.col("run_id").isNotNull())
+               .withColumn("chunk", F.call_function("div", F.col("elapsed_us"), F.lit(chunk_us)))
+               .withColumn("bucket", _bucket(buckets, "run_id", "chunk")))
+        new.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(posixpath.join(store, f"batch={batch_id}"))
+        fresh = spark.read.schema(new.schema).parquet(posixpath.join(store, f"batch={batch_id}"))
+        touched = fresh.select("run_id", "chunk").distinct()
+        parts = [row.bucket for row in fresh.select("bucket").distinct().collect()]  # at most ``buckets``
+        if not parts:
             return
-        stored = (spark.read.parquet(store).where(F.col("bucket").isin(touched))
-                  .select("run_id", "seq", "elapsed_us", "mem_mib"))
-        (relative_changes(stored).withColumn("bucket", _bucket(buckets)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(out))
+        order = Window.partitionBy("run_id", "chunk").orderBy("elapsed_us", "seq")
+        samples = (spark.read.parquet(store).where(F.col("bucket").isin(parts)).join(touched, ["run_id", "chunk"], "left_semi")
+                   .dropDuplicates(["run_id", "chunk", "seq"])
+                   .withColumn("before", F.lag("mem_mib").over(order)).withColumn("place", F.row_number().over(order)))
+        at = F.struct("elapsed_us", "seq")
+        (samples.groupBy("run_id", "chunk")
+         .agg(F.min_by(F.struct(*_SAMPLE), at).alias("first"), F.max_by("mem_mib", at).alias("last"))
+         .withColumn("bucket", _bucket(buckets, "run_id"))
+         .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(posixpath.join(ends, f"batch={batch_id}")))
+
+        runs = [row.bucket for row in touched.select(_bucket(buckets, "run_id").alias("bucket")).distinct().collect()]
+        along = Window.partitionBy("run_id").orderBy("chunk")
+        chunks = (spark.read.parquet(ends).where(F.col("bucket").isin(runs)).join(touched.select("run_id").distinct(), "run_id", "left_semi")
+                  .groupBy("run_id", "chunk").agg(F.max_by(F.struct("first", "last", "batch"), "batch").alias("newest"))
+                  .select("run_id", "chunk", "newest.*")
+                  .withColumn("carried", F.lag("last").over(along)).withColumn("changed", F.lag("batch").over(along) == batch_id))
+        inside = samples.join(chunks.select("run_id", "chunk", "carried"), ["run_id", "chunk"]).select(
+            *_SAMPLE, F.when(F.col("place") == 1, F.col("carried")).otherwise(F.col("before")).alias("previous"))
+        behind = chunks.where(F.col("changed") & (F.col("batch") != batch_id)).select("first.*", F.col("carried").alias("previous"))
+        (inside.unionByName(behind).select(*_SAMPLE, relative_change(F.col("mem_mib"), F.col("previous")).alias("change"))
+         .write.mode("overwrite").parquet(posixpath.join(out, f"batch={batch_id}")))
     return start_each_batch(stream, write, checkpoint, trigger)
 
 
 def read_relative_change(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(posixpath.join(work_dir, "out")).select(
-        "run_id", "seq", "elapsed_us", "mem_mib", "change")
+    return read_changes(spark, posixpath.join(work_dir, "out"), ["run_id", "seq"])

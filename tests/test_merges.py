@@ -30,7 +30,7 @@ def test_catalog_merge_in_batches(spark, sf001, scratch):
     assert not merges.merge_catalog_batch(store, feed.where(F.col("seq").between(*ranges[0])),
                                           *ranges[0])
     compare_with_sql(store.current(), job_sql("latest_catalog"), sf001)
-    log = store.log().orderBy("version").collect()
+    log = store.log().orderBy("seq_min").collect()
     assert [(r.seq_min, r.seq_max) for r in log] == ranges
 
 
@@ -49,7 +49,7 @@ def test_older_row_never_replaces_newer(spark, scratch):
 def test_shopper_merge_in_batches(spark, sf001, scratch):
     feed = Feeds(spark, sf001).shoppers
     store = merges.shopper_store(spark, posixpath.join(scratch, "shoppers"))
-    for a, b in _ranges(feed, 11):  # crosses a snapshot (every 8 batches)
+    for a, b in _ranges(feed, 11):
         merges.merge_shopper_batch(store, feed.where(F.col("seq").between(a, b)), a, b)
     compare_with_sql(store.current(), job_sql("latest_shoppers"), sf001)
 
@@ -73,9 +73,9 @@ def test_a_stopped_merge_is_redone_cleanly(spark, scratch):
     first = spark.createDataFrame([("C1", Decimal("10.00"), 1)], schema)
     second = spark.createDataFrame([("C1", Decimal("5.50"), 7), ("C2", Decimal("1.25"), 8)], schema)
     assert store.merge(first, "seq:1-1", (1, 1))
-    # a merge stopped after writing its delta, before its log record:
-    # made-up partial output left in the next delta folder
-    second.union(second).write.mode("overwrite").parquet(store._path("d", 2))
+    # a merge stopped before Spark committed its partition: made-up output left in the staging folder
+    second.union(second).write.parquet(posixpath.join(store.root, ".spark-staging-1", "batch_id=x", "seq_min=7", "seq_max=8"))
+    assert [r.total for r in store.current().collect()] == [Decimal("10.00")]
     assert store.merge(second, "seq:7-8", (7, 8))
     assert not store.merge(second, "seq:7-8", (7, 8))
     got = {r.customer_id: r.total for r in store.current().collect()}

@@ -120,3 +120,84 @@ def test_incremental_top_k_equals_full_ranking(spark, scratch):
         got = [(r.position, r.key, r.total) for r in ranking.update(df, batch_id).orderBy("position").collect()]
         best = sorted(current.items(), key=lambda kv: (-kv[1][0], kv[1][1]))[:3]
         assert got == [(i + 1, k, v[0]) for i, (k, v) in enumerate(best)], batch_id
+
+
+def test_lines_of_one_customer_are_spread(spark):
+    catalog, shoppers = _dims(spark)
+    lines = spark.createDataFrame([(str(i), "C1" if i % 10 else "c1", 1, 1, None, i) for i in range(4000)], schemas.PURCHASES)
+    kept = sales.of_known_customers(lines, shoppers)
+    assert sorted(r.seq for r in kept.collect()) == [i for i in range(4000) if i % 10]
+    assert kept.columns == ["customer_id", *[c for c in lines.columns if c != "customer_id"]]
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    given = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        tasks = sales.of_known_customers(lines, shoppers).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in given.items():
+            spark.conf.set(name, value)
+    assert max(r["count"] for r in tasks) <= 3600 / 2
+
+
+def _samples(points, run=3, first=0):
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    return [(run, first + i, start + dt.timedelta(microseconds=e), e, 5.0, m) for i, (e, m) in enumerate(points)]
+
+
+def test_a_late_sample_rewrites_its_chunk_and_one_row(spark, scratch):
+    from shoplens.operators.telemetry import relative_changes
+    src, work, ck = (posixpath.join(scratch, p) for p in ("in", "work", "ck"))
+    rows = _samples([(i * 1_000_000, 100.0 + i) for i in range(200) if i != 59])  # three chunks and more of a minute
+    _stage(spark, src, rows, schemas.RESOURCE_SAMPLES, parts=2)
+    start = lambda: drain(st.start_relative_change(spark, src, work, ck, files_per_batch=1, buckets=4))
+    start()
+    late = _samples([(59_000_000, 500.0)], first=1000)
+    _stage(spark, src, late, schemas.RESOURCE_SAMPLES, parts=1)
+    start()
+    out = spark.read.parquet(posixpath.join(work, "out"))
+    newest = out.where(F.col("batch") == out.agg(F.max("batch")).first()[0]).select("elapsed_us").collect()
+    assert sorted(r.elapsed_us // 1_000_000 for r in newest) == list(range(61))
+    key = lambda df: sorted(tuple(r) for r in df.select("run_id", "seq", "elapsed_us", "mem_mib", "change").collect())
+    assert key(st.read_relative_change(spark, work)) == key(
+        relative_changes(spark.createDataFrame(rows + late, schemas.RESOURCE_SAMPLES)))
+
+
+def test_state_of_finished_runs_ends(spark, scratch):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    src, out, ck = (posixpath.join(scratch, p) for p in ("in", "out", "ck"))
+    hour = 3_600_000_000
+    rows = [r for k in range(6) for r in _samples([(k * hour + i * 500_000, 100.0) for i in range(40)], run=k, first=100 * k)]
+    _stage(spark, src, rows, schemas.RESOURCE_SAMPLES, parts=6)
+    try:
+        query = st.start_adaptive_downsample(spark, src, out, ck, files_per_batch=1, idle_s=600)
+        drain(query)
+        left = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+        drain(st.start_adaptive_downsample(spark, src, out, ck, files_per_batch=1, idle_s=600))
+    finally:
+        spark.conf.unset(provider)
+    assert left <= 2
+    streamed = sorted(r.seq for r in spark.read.parquet(out).collect())
+    assert streamed == sorted(r.seq for r in downsample.adaptive_downsample(
+        spark.createDataFrame(rows, schemas.RESOURCE_SAMPLES)).collect())
+
+
+def test_run_log_with_a_lateness_bound(spark, scratch):
+    runs, samples, work, ck = (posixpath.join(scratch, p) for p in ("runs", "samples", "work", "ck"))
+    ended = dt.datetime(2025, 1, 1)
+    spark.createDataFrame([(k, "load", ended, 1, None) for k in (1, 2, 2)], schemas.JOB_RUNS).write.parquet(runs)
+    start = lambda: drain(st.start_run_log(spark, runs, samples, work, ck, lateness_s=60, files_per_batch=1))
+    _stage(spark, samples, _samples([(0, 10.0), (1_000_000, 20.0)], run=1), schemas.RESOURCE_SAMPLES, parts=1)
+    start()
+    assert st.read_run_log(spark, work).count() == 0
+    _stage(spark, samples, _samples([(100_000_000, 5.0)], run=2, first=10), schemas.RESOURCE_SAMPLES, parts=1)
+    start()
+    first = st.read_run_log(spark, work).collect()
+    assert [(r.run_id, r.sample_count) for r in first] == [(1, 2)]
+    _stage(spark, samples, _samples([(500_000, 90.0)], run=1, first=20), schemas.RESOURCE_SAMPLES, parts=1)  # later than the bound
+    start()
+    st.flush_run_log(spark, work)
+    st.flush_run_log(spark, work)
+    found = {r.run_id: r for r in st.read_run_log(spark, work).collect()}
+    assert found[1] == first[0] and found[2].sample_count == 1 and st.read_run_log(spark, work).count() == 2
