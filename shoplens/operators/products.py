@@ -1,4 +1,4 @@
-"""How products and categories sell: monthly category sales, and revenue less refunds."""
+"""How products and categories sell: monthly category sales, revenue less refunds, and how long stock lasts."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.dimensions import current_product_names, latest_by_key
-from shoplens.operators.sales import AMOUNT, line_amount, of_listed_customers, product_totals
+from shoplens.operators.sales import AMOUNT, line_amount, of_known_customers, of_listed_customers, product_totals
 
 
 def monthly_category_sales(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -45,3 +45,27 @@ def net_product_revenue(purchases: DataFrame, catalog: DataFrame, shoppers: Data
             .select("product_id", "product_name", revenue.cast("double").alias("total_revenue"),
                     F.coalesce("returns", F.lit(0)).cast("long").alias("total_returns"),
                     refunded.cast("double").alias("total_refund_amount"), (revenue - refunded).cast("double").alias("net_revenue")))
+
+
+#: Days whose sales stand for the present rate of sale.
+RECENT_DAYS = 28
+
+
+def stock_outlook(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
+    """Per product: current stock, units sold in the last ``days`` days, and how many days the stock will last.
+
+    The period ends with the latest date of any valid line. Units are summed per product and day
+    first, so the latest date is found on these sums. ``days_left`` is null without stock data or sales.
+    """
+    products = latest_by_key(catalog.select("id", "name", "stock", "seq"), "id").select(
+        F.col("id").alias("product_id"), F.col("name").alias("product_name"), "stock")
+    lines = purchases.where(F.col("date").isNotNull()).select("customer_id", "product_id", "quantity", "date", "seq")
+    daily = (of_known_customers(lines, shoppers).groupBy("product_id", "date").agg(F.sum("quantity").alias("units"))
+             .join(products.select("product_id"), "product_id", "left_semi"))
+    latest = daily.agg(F.max("date").alias("latest"))
+    sold = (daily.join(F.broadcast(latest), F.col("date") > F.date_sub("latest", days))  # one row
+            .groupBy("product_id").agg(F.sum("units").alias("units_sold")))
+    units = F.coalesce("units_sold", F.lit(0)).cast("long")
+    return products.join(sold, "product_id", "left").select(
+        "product_id", "product_name", "stock", units.alias("units_sold"),
+        F.when(units > 0, F.col("stock") * days / units).alias("days_left"))

@@ -45,3 +45,9 @@ def order_tracking(spark: SparkSession, folder: str) -> DataFrame:
     """What was shipped, returned and refunded for every order."""
     f = Feeds(spark, folder)
     return orders.order_tracking(f.purchases, f.fulfilments, f.refunds)
+
+
+def refund_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every return checked against the order it names."""
+    f = Feeds(spark, folder)
+    return orders.refund_audit(f.purchases, f.product_catalog, f.refunds)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens import schemas
-from shoplens.operators import dimensions, products, sales
+from shoplens.operators import customers, dimensions, products, sales
 from shoplens.session import output_folder
 from shoplens.sources import sinks
 from shoplens.sources.tables import Feeds
@@ -128,6 +128,22 @@ def net_product_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return products.net_product_revenue(*_orders(f), f.refunds)
 
 
+def stock_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days the stock of each product lasts at its recent rate of sale."""
+    return products.stock_outlook(*_orders(Feeds(spark, folder)))
+
+
+def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, spend, favourite category, delayed shipments and refunds per customer."""
+    f = Feeds(spark, folder)
+    return customers.customer_profile(*_orders(f), f.fulfilments, f.refunds)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's new customers ordered in every later month."""
+    return customers.customer_retention(*_orders(Feeds(spark, folder)))
+
+
 def approx_ordering_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct customers with valid order lines."""
     f = Feeds(spark, folder)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.operators.backfill import daily_reports
+from shoplens.operators.customers import customer_profile, customer_retention
 from shoplens.operators.health import job_health
-from shoplens.operators.orders import order_tracking
+from shoplens.operators.orders import order_tracking, refund_audit
 from shoplens.operators.percentiles import nearest_rank
 from shoplens.operators.products import monthly_category_sales, net_product_revenue
 from shoplens.plans import fulfilment, job_sql, report, sales, telemetry
@@ -23,7 +24,9 @@ from conftest import compare_with_sql
 JOBS = {"order_tracking": fulfilment.order_tracking, "daily_report_backfill": report.daily_report_backfill,
         "monthly_category_sales": sales.monthly_category_sales, "net_product_revenue": sales.net_product_revenue,
         "job_health": telemetry.job_health, "business_report_quarantine": report.business_report_quarantine,
-        "order_intake_outputs": sales.order_intake_outputs}
+        "order_intake_outputs": sales.order_intake_outputs, "refund_audit": fulfilment.refund_audit,
+        "stock_outlook": sales.stock_outlook, "customer_profile": sales.customer_profile,
+        "customer_retention": sales.customer_retention}
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -31,7 +34,8 @@ def test_job_matches_its_sql(spark, sf001, name):
     compare_with_sql(JOBS[name](spark, sf001), job_sql(name), sf001)
 
 
-@pytest.mark.parametrize("name", ["order_tracking", "daily_report_backfill", "job_health", "order_intake_outputs"])
+@pytest.mark.parametrize("name", ["order_tracking", "daily_report_backfill", "job_health", "order_intake_outputs",
+                                  "refund_audit", "stock_outlook", "customer_retention"])
 def test_job_matches_its_sql_on_odd_feeds(spark, data_root, name):
     folder = str(data_root / "odd")
     compare_with_sql(JOBS[name](spark, folder), job_sql(name), folder)
@@ -169,3 +173,32 @@ def test_fractions_of_cents_stay_exact(spark):
     from shoplens.operators.sales import customer_totals, product_totals
     assert {r.total for r in customer_totals(orders, catalog, shoppers).collect()} == {Decimal("0.0009375"), Decimal("0.0003125")}
     assert [r.total for r in product_totals(orders, catalog, shoppers).collect()] == [Decimal("0.00125")]
+
+
+def test_refunds_are_checked_against_their_order(spark):
+    orders, catalog, _ = shop(spark, [order("a", "eve", 1, 1), order("a", "eve", 1, 3), order("b", "ann", 3), order("c", "ann", 8)])
+    returns = [{"id": id, "order_id": of, "product_id": product, "refund": Decimal(refund), "seq": seq} for id, of, product, refund, seq in (
+        ("r2", "a", 2, "2.01", 9), ("r1", "a", 1, "4.00", 5), ("r3", "b", 3, "1.00", 1), ("r4", "c", 8, "1.00", 2), ("r5", "x", 1, "1.00", 3))]
+    found = {r.id: tuple(r)[4:] for r in refund_audit(
+        orders, catalog, rows(spark, schemas.REFUNDS, returns)).collect()}
+    d = Decimal
+    assert found == {"r1": (True, True, d("6.00"), d("4.00"), False), "r2": (True, False, d("6.00"), d("6.01"), True),
+                     "r3": (True, True, None, d("1.00"), None), "r4": (True, True, None, d("1.00"), None),
+                     "r5": (False, None, None, d("1.00"), None)}
+
+
+def test_profiles_cover_customers_without_orders(spark):
+    orders, catalog, shoppers = shop(spark, [order("a", "ann", 1, 3, day(4)), order("a", "ann", 1, 3, day(4)), order("b", "ann", 2, 4, day(2))])
+    shipments = [{"id": i, "order_id": "a", "late": late} for i, late in (("1", "1"), ("2", None))]
+    returns = [{"id": "r", "order_id": "a", "product_id": 1, "refund": Decimal("1.50")}]
+    found = {r.customer_id: tuple(r)[1:] for r in customer_profile(
+        orders, catalog, shoppers, rows(spark, schemas.FULFILMENTS, shipments), rows(spark, schemas.REFUNDS, returns)).collect()}
+    assert found == {"ann": ("ANN", 3, day(2), day(4), 24.0, "a", 2, 1, 1.5), "bob": ("BOB", 0, None, None, 0.0, None, 0, 0, 0.0),
+                     "cid": ("CID", 0, None, None, 0.0, None, 0, 0, 0.0)}
+
+
+def test_cohorts_follow_the_earliest_date(spark):
+    orders = [order("1", "ann", 1, 1, day(9, 3)), order("2", "ann", 1, 1, day(2)), order("3", "bob", 1, 1, day(3)),
+              order("4", "bob", 9, 1, day(3, 2)), order("5", "eve", 1, 1, day(3)), order("6", "cid", 1, 1, None)]
+    assert sorted(map(tuple, customer_retention(*shop(spark, orders)).collect())) == [
+        (day(1), day(1), 2, 2, 1.0), (day(1), day(1, 3), 2, 1, 0.5)]
