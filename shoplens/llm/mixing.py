@@ -65,6 +65,13 @@ def mixed(docs: DataFrame, weights: tuple = WEIGHTS, share: float = 1.5, most: i
     source) and ``taken`` (repeats counted). Null and empty texts have no words and give none. The
     same rows give the same mix. One row for each source passes through the driver.
     """
+    at = _placed(docs, weights, share, most, block_words, seed)
+    before = (_taken_before(F.col("end"), block_words) - _taken_before(F.col("end") - F.col("size"), block_words))
+    return at.select("doc_id", "size", "source_size", "target", before.cast("long").alias("taken"))
+
+
+def _placed(docs: DataFrame, weights: tuple, share: float, most: int, block_words: int, seed: int) -> DataFrame:
+    """Each document's size and place (``end``) in its shard, with the shard's blocks, quota and start."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = stored(docs.select("doc_id", F.col("source").cast("string").alias("source"), size.alias("size")))
     spark = docs.sparkSession
@@ -84,9 +91,7 @@ def mixed(docs: DataFrame, weights: tuple = WEIGHTS, share: float = 1.5, most: i
                                    "source_no int, shard long, blocks long, quota long, start long")
     order = Window.partitionBy("source_no", "shard").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size")
     end = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    at = dealt.withColumn("end", end).join(quotas, ["source_no", "shard"])
-    before = (_taken_before(F.col("end"), block_words) - _taken_before(F.col("end") - F.col("size"), block_words))
-    return at.select("doc_id", "size", "source_size", "target", before.cast("long").alias("taken"))
+    return dealt.withColumn("end", end).join(quotas, ["source_no", "shard"])
 
 
 def _quotas(cells: list, weight: np.ndarray, aims: np.ndarray, most: int, block: int, seed: int) -> list:
@@ -105,28 +110,54 @@ def _quotas(cells: list, weight: np.ndarray, aims: np.ndarray, most: int, block:
     return out
 
 
-def _taken_before(x, block: int):
-    """Words that the mix takes from the first ``x`` words of a shard."""
-    full, extra = F.floor(F.col("quota") / F.greatest("blocks", F.lit(1))), F.expr("quota % greatest(blocks, 1)")
-    whole = F.floor(x / F.lit(block))
-    chosen = lambda i: F.floor((i * extra + F.col("start")) / F.greatest("blocks", F.lit(1)))
-    return full * x + chosen(whole) * block + (chosen(whole + 1) - chosen(whole)) * (x - whole * block)
+def _chosen(block):
+    """How many of a shard's first ``block`` blocks are taken once more than the others."""
+    return F.floor((block * F.expr("quota % greatest(blocks, 1)") + F.col("start")) / F.greatest("blocks", F.lit(1)))
+
 
+def _whole_times():
+    return F.floor(F.col("quota") / F.greatest("blocks", F.lit(1)))
 
-def mixed_texts(docs: DataFrame, **options) -> DataFrame:
-    """The mix as documents: each row as often as it is taken whole, and an excerpt for the rest.
 
-    Keeps the columns of ``docs``; an excerpt ends after the last word taken and
-    updates ``n_chars`` if there is such a column. Texts without words are kept once.
+def _taken_before(x, block: int):
+    """Words that the mix takes from the first ``x`` words of a shard."""
+    whole = F.floor(x / F.lit(block))
+    return _whole_times() * x + _chosen(whole) * block + (_chosen(whole + 1) - _chosen(whole)) * (x - whole * block)
+
+
+def _parts(block: int):
+    """Word ranges of a document that the mix takes: all of it as often as its blocks repeat, and each run of further blocks."""
+    first, begin = F.floor((F.col("end") - F.col("size")) / block), F.col("end") - F.col("size")
+    blocks = F.filter(F.sequence(first, F.floor((F.col("end") - 1) / block)), lambda i: _chosen(i + 1) > _chosen(i))
+    ranges = F.transform(blocks, lambda i: F.struct(
+        (F.greatest(i * block, begin) - begin).cast("long").alias("a"),
+        (F.least((i + 1) * block, F.col("end")) - begin).cast("long").alias("b")))
+    none = F.array().cast("array<struct<a:bigint,b:bigint>>")
+    runs = F.aggregate(ranges, none, lambda done, r: F.when(
+        (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["b"] == r["a"]),
+        F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(F.struct(
+            F.try_element_at(done, F.lit(-1))["a"].alias("a"), r["b"].alias("b"))))).otherwise(F.concat(done, F.array(r))))
+    whole = F.struct(F.lit(0).cast("long").alias("a"), F.col("size").alias("b"))
+    return F.when(F.col("size") == 0, F.array(whole)).otherwise(F.concat(F.array_repeat(whole, _whole_times().cast("int")), runs))
+
+
+def mixed_texts(docs: DataFrame, weights: tuple = WEIGHTS, share: float = 1.5, most: int = 2,
+                block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
+    """The mix as documents: each row as often as it is taken whole, and an excerpt for each further run of blocks.
+
+    Keeps the columns of ``docs``, whatever their names. An excerpt has the words of the blocks that
+    the mix chose, and updates ``n_chars`` if there is such a column. Texts without words are kept once. Rows that repeat a
+    doc_id are taken alike.
     """
-    takes = mixed(docs, **options).select(F.col("doc_id").alias("_id"), "size", "taken").dropDuplicates(["_id"])
-    joined = docs.join(takes, docs.doc_id.eqNullSafe(takes["_id"]))
-    copies = F.expr("if(size = 0, array(0L), transform(sequence(1L, ceil(taken / size)), i -> if(i * size <= taken, 0L, taken % size)))")
-    pieces = F.split(F.regexp_replace("text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    cut = joined.where("size = 0 or taken > 0").withColumn("_words", F.explode(copies)).withColumn(
-        "text", F.when(F.col("_words") == 0, F.col("text")).otherwise(
-            F.array_join(F.slice(pieces, F.lit(1), F.greatest(F.col("_words"), F.lit(1)).cast("int")), "")))
+    takes = _placed(docs, weights, share, most, block_words, seed).select(
+        "doc_id", F.col("size").alias("words"), _parts(block_words).alias("parts")).dropDuplicates(["doc_id"])
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("doc"))
+    taken = rows.join(takes, F.col("id").eqNullSafe(F.col("doc_id"))).select("doc", "words", F.explode("parts").alias("part"))
+    pieces = F.split(F.regexp_replace("doc.text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    excerpt = F.array_join(F.slice(pieces, (F.col("part.a") + 1).cast("int"), (F.col("part.b") - F.col("part.a")).cast("int")), "")
+    whole = F.col("part.b") - F.col("part.a") == F.col("words")
+    cut = taken.select("doc", F.when(~whole, excerpt).alias("excerpt"))
+    changed = {"text": F.coalesce("excerpt", "doc.text")}
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("_words") == 0, F.col("n_chars")).otherwise(
-            F.length("text").cast(docs.schema["n_chars"].dataType)))
-    return cut.select(docs.columns)
+        changed["n_chars"] = F.coalesce(F.length("excerpt").cast(docs.schema["n_chars"].dataType), "doc.n_chars")
+    return cut.select(*[changed.get(name, F.col("doc")[name]).alias(name) for name in docs.columns])
