@@ -2,6 +2,10 @@
 
 Texts without a recognisable language, near copies and benchmark leaks go; the
 sources are then mixed to target weights and the result is shuffled into shards.
+
+All stages keep further columns of ``documents``, whatever their names; only ``shard`` and ``slot``
+are replaced by the last one. Rows that repeat a doc_id are judged alike: all stay or all
+go. A table without rows stays empty.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoplens.llm.decontamination import contaminated_spans
+from shoplens.llm.decontamination import WINDOW_WORDS, contaminated_spans
 from shoplens.llm.language import NO_LANGUAGE, identified_languages
 from shoplens.llm.mixing import mixed_texts
 from shoplens.llm.near_dedup import near_duplicates
@@ -20,6 +24,8 @@ from shoplens.llm.storage import stored
 
 #: Texts are near copies if they share so many percent of their five-word runs.
 NEAR_COPY = 80
+#: A word of a benchmark item.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,9 +35,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """
     ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_text(encoding="utf-8")
     found = identified_languages(docs, docs, ranks).where(F.col("lang_pred") != NO_LANGUAGE).select(
-        F.col("doc_id").alias("_id"), "lang_pred").dropDuplicates(["_id"])
-    return docs.join(found, docs["doc_id"] == found["_id"]).withColumn(
-        "lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+        F.col("doc_id").alias("id"), F.col("lang_pred").alias("found")).dropDuplicates(["id"])
+    rows = docs.select(F.struct("*").alias("doc")).join(found, F.col("doc.doc_id") == F.col("id"))
+    return rows.select(*[F.coalesce("doc.lang", "found").alias(name) if name == "lang" else F.col("doc")[name].alias(name)
+                         for name in docs.columns])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,21 +48,27 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops the documents that hold a passage of ``benchmark``."""
-    found = contaminated_spans(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Drops the documents that hold a passage of ``benchmark``.
+
+    Items of fewer words than a passage prove no leak: any text may hold them.
+    """
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").where(F.regexp_count("text", F.lit(WORD)) >= WINDOW_WORDS)
+    found = contaminated_spans(docs, items)
     leaks = found.where(F.size("spans") > 0).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeats, cuts or leaves out documents so that the sources reach their target weights."""
+    """Repeats, excerpts or leaves out documents so that the sources reach their target weights."""
     return mixed_texts(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Shuffles the documents into 40 shards; adds ``shard`` and ``slot``."""
+    """Shuffles the documents into 40 shards; adds ``shard`` and ``slot``, in place of columns of these names."""
     text = F.coalesce("text", F.lit(""))
-    return shuffled_shards(docs.withColumn("order_key", F.struct(F.crc32(text), F.octet_length(text))), shards=40)
+    kept = [name for name in docs.columns if name.lower() not in ("shard", "slot")]
+    rows = docs.select("doc_id", F.struct(F.crc32(text), F.octet_length(text)).alias("order_key"), F.struct(*kept).alias("doc"))
+    return shuffled_shards(rows, shards=40).select("doc.*", "shard", "slot")
 
 
 STAGES = [
