@@ -36,37 +36,87 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 INLINE = frozenset(
     "a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time "
     "tt u var wbr".split())
+#: Last words of longer names that speak for content after all.
+CONTENT_NAMES = frozenset("article body content entry main page post story text".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: What a start tag ends if it is still open, and the elements beyond which it ends nothing.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "optgroup": {"option", "optgroup"},
+            "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
+            "tbody": {"td", "th", "tr", "thead", "tbody"}, "tfoot": {"td", "th", "tr", "thead", "tbody"}} | dict.fromkeys(
+    "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p "
+    "pre section table ul".split(), {"p"})
+BOUNDS = frozenset("article aside blockquote body button dl footer form header main menu nav object ol section select table td th ul".split())
 #: Elements that mark an article up, and what a weight is at most.
 ARTICLE, LIMIT = frozenset(["article", "main"]), 12.0
 WORD = "#word"
 
 
-def _tokens(page: str) -> Iterator[tuple[str, str, bool, bool]]:
-    """Each tag name or text of a page, whether it lies beside the article, and whether in a marked article."""
-    skipped = article = 0
-    beside = ""
-    for match in _TOKEN.finditer(page):
+def _tokens(page: str) -> list[tuple[str, str, bool, bool]]:
+    """Each tag name or text of a page, whether it lies beside the article, and whether in a marked article.
+
+    Elements without an end tag end where HTML ends them. If a form or an element with the name of an aside turns
+    out to hold the article, it is read again as an ordinary one.
+    """
+    matches, found, stack, ordinary = list(_TOKEN.finditer(page)), [], [], set()
+    at, article, seen = 0, 0, False
+    aside, start = None, (0, [], 0)  # open elements outside the aside, and where to read it again
+    while at < len(matches):
+        match, at = matches[at], at + 1
         name = (match[3] or "").lower()
         if not name:
             text = match[0]
             if text[0] != "<" or text == "<":
-                yield WORD, text, bool(skipped), article > 0
+                found.append((WORD, text, aside is not None, article > 0))
             continue
-        ends, aside = bool(match[2]), bool(skipped)
-        if skipped:
-            if name == beside and name not in EMPTY:
-                skipped += -1 if ends else 1
-        elif not ends and name not in EMPTY and (name in ASIDE or _named_aside(match[4])):
-            skipped, beside = 1, name
-        yield name, "", aside or bool(skipped), article > 0 and name not in ARTICLE
+        ends, inside = bool(match[2]), aside is not None
+        (_end if ends else _close_before)(stack, name)
+        if inside and len(stack) <= aside:
+            aside = None
+        if not ends and name not in EMPTY:
+            if aside is None and at not in ordinary and (name in ASIDE or _named_aside(name, match[4])):
+                aside, start = len(stack), (at, stack[:], len(found))
+            stack.append(name)
+            holder = stack[aside] if aside is not None else ""
+            if holder and not seen and (name in ARTICLE and holder not in ASIDE - {"form"} or (holder, name) == ("form", "h1")):
+                ordinary.add(start[0])
+                at, stack, aside = start[0] - 1, start[1], None
+                del found[start[2]:]
+                continue
+        found.append((name, "", inside or aside is not None, article > 0 and name not in ARTICLE))
         if name in ARTICLE:
-            article = max(0, article + (-1 if ends else 1))
-
-
-def _named_aside(attributes: str) -> bool:
-    for names in _NAMES.findall(attributes) if "=" in attributes else ():
-        if not ASIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", "".join(names).lower())):
-            return True
+            seen, article = True, max(0, article + (-1 if ends else 1))
+    return found
+
+
+def _close_before(stack: list[str], name: str) -> None:
+    """Ends the open elements that a start tag ends, such as the list item before the next one."""
+    ended = ENDED_BY.get(name, ())
+    for k in reversed(range(len(stack) if ended else 0)):
+        if stack[k] in ended:
+            del stack[k:]
+        elif stack[k] in BOUNDS:
+            return
+
+
+def _end(stack: list[str], name: str) -> None:
+    """Ends an element and all that is open in it; inline ones never end a block."""
+    for k in reversed(range(len(stack))):
+        if stack[k] == name:
+            del stack[k:]
+            return
+        if name in INLINE and stack[k] not in INLINE:
+            return
+
+
+def _named_aside(name: str, attributes: str) -> bool:
+    """Whether class, id or role name a part beside the article; headings and names such as market-share-story don't."""
+    if name in HEADINGS or "=" not in attributes:
+        return False
+    for names in _NAMES.findall(attributes):
+        for whole in "".join(names).lower().split():
+            parts = re.split("[_-]+", whole)
+            if not ASIDE_NAMES.isdisjoint(parts) and not (len(parts) > 2 and parts[-1] in CONTENT_NAMES):
+                return True
     return False
 
 
@@ -74,7 +124,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     inside, outside = Counter(), Counter()
     for part in slices(batches, "html"):
         for page in part.column("html").to_pylist():
-            found = list(_tokens(page))
+            found = _tokens(page or "")
             if any(name in ARTICLE for name, *_ in found):
                 for name, text, aside, article in found:
                     if text or not aside:
@@ -102,7 +152,7 @@ def tag_weights(pages: DataFrame) -> dict[str, float]:
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The text of the best region of one page."""
-    found = list(_tokens(page or ""))
+    found = _tokens(page or "")
     best = total = 0.0
     start, region = 0, (0, 0)
     for i, (name, text, aside, _) in enumerate(found):

@@ -191,6 +191,20 @@ def test_main_text(spark):
     assert found == {1: "A & B Some bold words end…", 2: "", 3: "", 4: "Cut off"}
 
 
+def test_markup_around_an_article_does_not_hide_it(spark):
+    title, text = "A title", " ".join(prose(40, 60))
+    article, marked = f"<h1 class='entry-header'>{title}</h1><p>{text}</p>", "<article>{}</article>"
+    pages = [
+        "<nav>Home</nav>" + marked.format(article), f"<div class='market-share-story'>{article}</div>",
+        f"<div class='share'>{marked.format(article)}</div><div class=comments><article>me too</article></div>",
+        f"<ul><li class='nav'>Home<li class=nav>About</ul><div>{article}</div>", f"<p class='ad'>Buy<p class=ad>more<div>{article}</div>",
+        f"<form action=x><nav>Home</nav><div>{article}</div></form>", f"<form>{marked.format(article)}<select><option>a<option>b</select></form>",
+        f"<table><tr><td class=menu>Home<td>{article}</table>", f"<div class=ad><b>Buy</div></b><div>{article}</div><div class=ad>more"]
+    rows = [(i, "u", f"<html><body>{page}</body></html>") for i, page in enumerate([*pages, marked.format("<p>word word</p>")])]
+    found = {r.page_id: r.text for r in extracted_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {i: found[i] for i in range(len(pages))} == dict.fromkeys(range(len(pages)), f"{title} {text}")
+
+
 def test_repeated_passages(spark):
     shared, short = prose(20, 63), prose(21, 49)
     rows = [(1, prose(22, 80) + shared + prose(23, 5)), (2, shared + prose(24, 90)), (3, prose(25, 30) + short),
