@@ -40,6 +40,11 @@ def relative_change(value: Column, previous: Column) -> Column:
         F.abs(value - previous) / previous)
 
 
+def mib(size: Column) -> Column:
+    """Bytes as MiB."""
+    return size / F.lit(1048576.0)
+
+
 def iso_text(ts: Column) -> Column:
     """ISO text of a timestamp: seconds, plus six fraction digits unless the
     fraction is zero (2025-01-02T03:04:05, 2025-01-02T03:04:05.250000)."""

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.exact import exact, round_half_even, round_half_even_ratio
-from shoplens.functions.telemetry import (duration_sec, iso_text, relative_change,
+from shoplens.functions.telemetry import (duration_sec, iso_text, mib, relative_change,
                                           run_status, sampling_interval_us)
 
 # Width of one timeline chunk: one minute of elapsed run time.
@@ -84,7 +84,9 @@ def summarise(distinct: DataFrame) -> DataFrame:
 
 
 def resource_summary(samples: DataFrame) -> DataFrame:
-    """Per run with samples: figures over its distinct samples."""
+    """Per run with samples: figures over its distinct samples. Memory is ``mem_mib``, or ``mem_bytes`` where samples have that."""
+    if "mem_mib" not in samples.columns:
+        samples = samples.withColumn("mem_mib", mib(F.col("mem_bytes")))
     return summarise(distinct_samples(samples))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens import schemas
-from shoplens.operators import customers, dimensions, products, sales
+from shoplens.operators import customers, dimensions, identities, products, sales
 from shoplens.session import output_folder
 from shoplens.sources import sinks
 from shoplens.sources.tables import Feeds
@@ -144,6 +144,11 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_retention(*_orders(Feeds(spark, folder)))
 
 
+def shopper_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The people behind the customer accounts."""
+    return identities.shopper_identities(Feeds(spark, folder).shoppers)
+
+
 def approx_ordering_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct customers with valid order lines."""
     f = Feeds(spark, folder)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 from shoplens.operators.backfill import daily_reports
 from shoplens.operators.customers import customer_profile, customer_retention
-from shoplens.operators.health import job_health
+from shoplens.operators.health import host_load, job_health
+from shoplens.operators.identities import shopper_identities
 from shoplens.operators.orders import order_tracking, refund_audit
 from shoplens.operators.percentiles import nearest_rank
 from shoplens.operators.products import monthly_category_sales, net_product_revenue
@@ -26,7 +27,8 @@ JOBS = {"order_tracking": fulfilment.order_tracking, "daily_report_backfill": re
         "job_health": telemetry.job_health, "business_report_quarantine": report.business_report_quarantine,
         "order_intake_outputs": sales.order_intake_outputs, "refund_audit": fulfilment.refund_audit,
         "stock_outlook": sales.stock_outlook, "customer_profile": sales.customer_profile,
-        "customer_retention": sales.customer_retention}
+        "customer_retention": sales.customer_retention, "host_load": telemetry.host_load,
+        "shopper_identities": sales.shopper_identities}
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -35,7 +37,7 @@ def test_job_matches_its_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["order_tracking", "daily_report_backfill", "job_health", "order_intake_outputs",
-                                  "refund_audit", "stock_outlook", "customer_retention"])
+                                  "refund_audit", "stock_outlook", "customer_retention", "host_load", "shopper_identities"])
 def test_job_matches_its_sql_on_odd_feeds(spark, data_root, name):
     folder = str(data_root / "odd")
     compare_with_sql(JOBS[name](spark, folder), job_sql(name), folder)
@@ -202,3 +204,29 @@ def test_cohorts_follow_the_earliest_date(spark):
               order("4", "bob", 9, 1, day(3, 2)), order("5", "eve", 1, 1, day(3)), order("6", "cid", 1, 1, None)]
     assert sorted(map(tuple, customer_retention(*shop(spark, orders)).collect())) == [
         (day(1), day(1), 2, 2, 1.0), (day(1), day(1, 3), 2, 1, 0.5)]
+
+
+def test_people_are_found_over_chains_of_accounts(spark):
+    # made-up accounts: a chain that joins neighbours by email and phone in turn, and a number that many share
+    accounts = [{"id": f"c{k:02}", "email": f" Mail{k // 2}@x ", "phone": f"p{(k + 1) // 2}"} for k in range(20)]
+    accounts += [{"id": f"d{k}", "phone": " 77"} for k in range(9)] + [{"id": "e", "email": " ", "phone": ""}, {"id": "E", "email": "77"}]
+    accounts += [{"id": "e", "email": None}]
+    random.Random(1).shuffle(accounts)
+    found = {tuple(r) for r in shopper_identities(rows(spark, schemas.SHOPPERS, accounts)).collect()}
+    assert found == ({(f"c{k:02}", "c00", 20) for k in range(20)} | {(f"d{k}", "d0", 9) for k in range(9)} | {("e", "e", 1), ("E", "E", 1)})
+
+
+def test_load_counts_runs_that_go_on_without_samples(spark):
+    at = lambda *when: dt.datetime(2025, 1, *when, tzinfo=dt.timezone.utc)
+    samples = [(1, 1, at(1, 10), 5.0), (1, 2, at(1, 10), 7.5), (1, 3, at(4, 1), 1.0), (2, 4, at(1, 9), 2.0), (2, 5, at(1, 10), 2.25),
+               (3, 6, at(4, 1), 4.0), (3, 6, at(4, 1), 4.0), (4, 7, at(6, 0), 3.0),
+               (5, 8, at(7, 23), 9.0), (5, 9, at(8, 0), 1.0)]
+    found = host_load(spark.createDataFrame([(run, seq, ts, 0, 1.0, memory) for run, seq, ts, memory in samples], schemas.RESOURCE_SAMPLES))
+    assert sorted(map(tuple, found.collect())) == [(day(1), 2, 9.75), (day(2), 1, 7.5), (day(3), 1, 7.5), (day(4), 2, 7.5), (day(6), 1, 3.0),
+                                                  (day(7), 1, 9.0), (day(8), 1, 1.0)]
+
+
+def test_summaries_take_memory_in_bytes(spark):
+    from shoplens.operators.telemetry import resource_summary
+    samples = spark.createDataFrame([(1, 1, 2.0, 1 << 20), (1, 2, 4.0, 3 << 19)], "run_id long, seq long, cpu_pct double, mem_bytes long")
+    assert [tuple(r) for r in resource_summary(samples).collect()] == [(1, 3.0, 4.0, 1.25, 1.5, 2)]
