@@ -152,11 +152,12 @@ def mixed_texts(docs: DataFrame, weights: tuple = WEIGHTS, share: float = 1.5, m
     takes = _placed(docs, weights, share, most, block_words, seed).select(
         "doc_id", F.col("size").alias("words"), _parts(block_words).alias("parts")).dropDuplicates(["doc_id"])
     rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("doc"))
-    taken = rows.join(takes, F.col("id").eqNullSafe(F.col("doc_id"))).select("doc", "words", F.explode("parts").alias("part"))
-    pieces = F.split(F.regexp_replace("doc.text", r"^[\x20\x09-\x0D]+", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    excerpt = F.array_join(F.slice(pieces, (F.col("part.a") + 1).cast("int"), (F.col("part.b") - F.col("part.a")).cast("int")), "")
-    whole = F.col("part.b") - F.col("part.a") == F.col("words")
-    cut = taken.select("doc", F.when(~whole, excerpt).alias("excerpt"))
+    whole = lambda part: part["b"] - part["a"] == F.col("words")
+    words = F.when(~F.forall("parts", whole), F.regexp_extract_all("doc.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0)))
+    # The outer transform names the words, so that a text is split once for all its excerpts.
+    excerpts = F.transform(F.array(words), lambda own: F.transform("parts", lambda part: F.when(~whole(part), F.array_join(
+        F.slice(own, (part["a"] + 1).cast("int"), (part["b"] - part["a"]).cast("int")), ""))))[0]
+    cut = rows.join(takes, F.col("id").eqNullSafe(F.col("doc_id"))).select("doc", F.explode(excerpts).alias("excerpt"))
     changed = {"text": F.coalesce("excerpt", "doc.text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.coalesce(F.length("excerpt").cast(docs.schema["n_chars"].dataType), "doc.n_chars")
