@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from shoplens.llm.text import Distinct, Words, slices
 
-LONGEST, UNSEEN, NO_LANGUAGE, SLICE_BYTES = 8, 0.5, "und", 4 << 20
+LONGEST, UNSEEN, NO_LANGUAGE, SLICE_BYTES, SCALE = 8, 0.5, "und", 4 << 20, 2.0**24
 
 
 class Pieces:
@@ -97,7 +97,11 @@ def piece_probabilities(docs: DataFrame, pieces: Pieces) -> tuple[list[str], np.
 
 
 def word_likelihoods(words: Distinct, pieces: Pieces, table: np.ndarray) -> np.ndarray:
-    """Log-probability of each distinct word in each language, over all its segmentations."""
+    """Log-probability of each distinct word in each language, over all its segmentations.
+
+    Sums are kept times ``SCALE`` for each byte so far, so that long words of rare pieces stay above zero.
+    """
+    scaled = [table * SCALE ** size for size in range(LONGEST + 1)]
     forward = [np.ones((len(words.sizes), table.shape[1]))]
     out = np.zeros((len(words.sizes), table.shape[1]))
     for end, (live, tail) in enumerate(words.tails(), 1):
@@ -105,11 +109,11 @@ def word_likelihoods(words: Distinct, pieces: Pieces, table: np.ndarray) -> np.n
         for size, where, found in pieces.ending(tail, end + 1):
             # a piece that starts with the space before the word starts at its first byte
             part = np.take(forward[max(end - size, 0)], where, axis=0)
-            part *= np.take(table, found, axis=0)
+            part *= np.take(scaled[min(size, end)], found, axis=0)
             total[where] += part
         forward.append(total)
         done = words.sizes[:live] == end
-        out[:live][done] = np.log(total[done])
+        out[:live][done] = np.log(total[done]) - end * np.log(SCALE)
     return out
 
 

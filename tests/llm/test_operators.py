@@ -5,9 +5,11 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from collections import Counter
+from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
@@ -17,11 +19,12 @@ import pytest
 from corpus_pipeline import drop_near_copies
 from shoplens.llm.decontamination import contaminated_spans
 from shoplens.llm.extraction import extracted_texts
-from shoplens.llm.language import identified_languages
+from shoplens.llm.language import Pieces, identified_languages, word_likelihoods
 from shoplens.llm.mixing import apportioned, mixed, mixed_texts, targets
 from shoplens.llm.near_dedup import near_duplicates
 from shoplens.llm.passages import _matches, repeated_passages
 from shoplens.llm.sharding import permuted, shuffled_shards
+from shoplens.llm.text import Distinct, Words
 from shoplens.llm.token_files import ids_of, planes, token_ids
 from shoplens.llm.topk import top_products
 from shoplens.llm.toxicity import toxicity
@@ -163,6 +166,19 @@ def test_languages(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+@pytest.mark.parametrize("probability", [1e-11, 1e-3, 0.5])
+def test_rare_and_common_words_have_finite_likelihoods(probability):
+    pieces, word = Pieces(vocabulary("byte_bpe_multi_50k.tiktoken")), b"thequickbrownfoxxqzjumpsover30"
+    known = {int(key).to_bytes(8, "big").lstrip(b"\0") for key in pieces.keys}
+    sums = [Fraction(1)]
+    for end in range(1, len(word) + 1):
+        sums.append(sum((sums[k] * Fraction(probability) for k in range(end) if word[k:end] in known), Fraction(0)))
+        sums[end] += Fraction(probability) * (b" " + word[:end] in known)
+    found = word_likelihoods(Distinct(Words(pa.array([word.decode()]))), pieces, np.full((len(pieces.keys), 2), probability))
+    exact = math.log(sums[-1].numerator) - math.log(sums[-1].denominator)
+    assert found.tolist() == [[pytest.approx(exact)] * 2]
+
+
 def test_toxic_words_raise_the_score(spark):
     rows = [(i, " ".join(prose(i, 60, 300) + ["zzgrumph"] * (i % 4 == 0))) for i in range(600)] + [(900, None), (901, "")]
     labels = [(i, int(i % 4 == 0)) for i in range(400)] + [(10_000, 1), (401, None)]
