@@ -6,7 +6,11 @@ sequence names for it (optimal densification). Bands of bins are bucket keys.
 Documents with equal sets are one class from then on. In a bucket, every class is
 compared with one hub, so a bucket of n classes costs n - 1 pairs; classes that
 this leaves in different components meet a new hub in the next round, until a round
-confirms no further link. Pairs are confirmed on the full sets.
+confirms no further link. Links can still be left between two altered copies that
+never were hubs. Similar sets have one of their rarest shingles in common, so the
+classes of buckets that hold several components are grouped once more by those, and
+compared until no group has two components with a pair left. Pairs are confirmed on
+the full sets.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from shoplens.llm.components import components
 from shoplens.llm.storage import stored
@@ -111,6 +115,17 @@ def _confirm(width: int, similarity: int):
     return run
 
 
+def _shingles(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            hashes, row = _sets(Words(part.column("text")), width)
+            size = np.bincount(row, minlength=part.num_rows)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id").take(pa.array(row)), pa.array(hashes.view(np.int64)), pa.array(size[row].astype(np.int64))],
+                ["id", "key", "size"])
+    return run
+
+
 def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, shingle_words: int = SHINGLE_WORDS,
                     bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
     """Groups the documents (doc_id, text) that near copies link.
@@ -145,6 +160,26 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, shingle_words
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
+def _links(pairs: DataFrame, texts: DataFrame, similarity: int, width: int) -> DataFrame:
+    """The pairs (a, b) whose full sets reach the similarity."""
+    return stored(
+        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+        .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(width, similarity), "a long, b long"))
+
+
+def _extended(roots: DataFrame, links: DataFrame) -> DataFrame:
+    return components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(links))
+
+
+def _split(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members (key, id and more) of groups that hold several components, each with its present root."""
+    placed = members.drop("root").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "root", F.coalesce("root", "id"))
+    split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return stored(placed.join(split.select("key"), "key"))
+
+
 def _roots(active: DataFrame, texts: DataFrame, similarity: int, width: int) -> DataFrame:
     """The component (node, root) of each id that a bucket of ``active`` (key, id) links with another.
 
@@ -160,16 +195,39 @@ def _roots(active: DataFrame, texts: DataFrame, similarity: int, width: int) ->
         rest = active.join(hubs, "key").where("id <> hub.id")
         pairs = stored(rest.where("root <> hub.root").select(F.col("hub.id").alias("a"), F.col("id").alias("b"))
                        .distinct())
-        found = stored(
-            pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_confirm(width, similarity), "a long, b long"))
+        found = _links(pairs, texts, similarity, width)
         if found.isEmpty():
-            return roots
-        roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found))
-        placed = rest.select("key", "place", "id").join(
-            roots.withColumnRenamed("node", "id"), "id", "left").select(
-            "key", "place", "id", F.coalesce("root", "id").alias("root"))
-        split = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where(
-            "low < high").select("key")
-        active = stored(placed.join(split, "key"))
+            return _completed(_split(rest.select("key", "id"), roots), roots, texts, similarity, width)
+        roots = _extended(roots, found)
+        active = _split(rest.select("key", "place", "id"), roots)
+
+
+def _completed(left: DataFrame, roots: DataFrame, texts: DataFrame, similarity: int, width: int) -> DataFrame:
+    """Adds to ``roots`` every link between the ids of ``left`` that is still missing.
+
+    In any common order of all shingles, two similar sets share one within the first few of
+    each, and the ranks of the first one shared bound how many they share in all. Rare shingles
+    come first, which keeps the groups small. Each round compares several hubs of each group with
+    the rest of it, and eight times as many in the next round.
+    """
+    some = texts.join(left.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = stored(some.mapInArrow(_shingles(width), "id long, key long, size long"))
+    spread = sets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    ranked = sets.join(spread, "key", "left").withColumn("rank", F.row_number().over(
+        Window.partitionBy("id").orderBy(F.coalesce("n", F.lit(1)), "key")))
+    first = ranked.where((F.col("n") > 1) & (100 * (F.col("size") - F.col("rank") + 1) >= similarity * F.col("size")))
+    groups, hubs_each = _split(first.select("key", "id", "size", "rank"), roots), 8
+    while not groups.isEmpty():
+        order = F.xxhash64("id")
+        hubs = groups.groupBy("key", F.pmod(order, F.lit(hubs_each)).alias("part")).agg(
+            F.min(F.struct(order.alias("order"), "id", "size", "rank", "root")).alias("hub")).select("key", "hub")
+        both = F.least(F.col("size") - F.col("rank"), F.col("hub.size") - F.col("hub.rank")) + 1
+        pairs = groups.join(hubs, "key").where(
+            (F.col("root") != F.col("hub.root"))
+            & ((100 + similarity) * both >= similarity * (F.col("size") + F.col("hub.size"))))
+        pairs = stored(pairs.select(F.least("id", "hub.id").alias("a"), F.greatest("id", "hub.id").alias("b")).distinct())
+        found = _links(pairs, texts, similarity, width)
+        rest = groups.join(hubs.select("key", F.col("hub.id").alias("id")), ["key", "id"], "left_anti")
+        roots = _extended(roots, found)
+        groups, hubs_each = _split(rest, roots), 8 * hubs_each
+    return roots

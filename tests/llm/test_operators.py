@@ -56,6 +56,26 @@ def test_near_duplicates(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_no_link_between_variants_of_a_template_is_lost(spark, seed):
+    rng, base, texts = random.Random(seed), prose(seed, 200), []
+    for _ in range(420):
+        text = base[:]
+        for k in rng.sample(range(200), rng.randrange(2, 9)):
+            text[k] = f"v{rng.randrange(60)}"
+        texts.append(text)
+    sets = [{tuple(t[k:k + 5]) for k in range(196)} for t in texts]
+    root = list(range(420))
+    for a in range(420):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert 1 < len(set(root)) < 420
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], DOCS)
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == dict(enumerate(root))
+
+
 def test_corpus_drops_copies_from_80_percent(spark):
     base = prose(2, 300)
     near, far = base[:], base[:]
