@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from shoplens.llm.storage import stored
 from shoplens.llm.text import ALPHANUMERIC, Words, slices
 
 WINDOW_WORDS, SHARD_SYMBOLS, SAMPLE_STEP, BLOCK_BYTES = 10, 1 << 20, 16, 16 << 20
@@ -58,16 +59,16 @@ class FmIndex:
             end = np.where(up, zeros + ones[end], end - ones[end])
         return end - start
 
-    def find(self, windows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The window and text position of every occurrence; row i of ``windows`` has lengths[i] symbols."""
-        low, high = np.zeros(len(windows), np.int64), np.full(len(windows), len(self.before))
-        for k in reversed(range(windows.shape[1])):
+    def find(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The window and text position of every occurrence; window i is lengths[i] of ``symbols`` from starts[i] on."""
+        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.before))
+        for k in reversed(range(lengths.max(initial=0))):
             live = np.flatnonzero((k < lengths) & (low < high))
-            symbol = windows[live, k]
+            symbol = symbols[starts[live] + k]
             low[live] = self.first[symbol] + self.rank(symbol, low[live])
             high[live] = self.first[symbol] + self.rank(symbol, high[live])
         count = np.maximum(high - low, 0)
-        window = np.repeat(np.arange(len(windows)), count)
+        window = np.repeat(np.arange(len(starts)), count)
         row = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
         steps, walking = np.zeros(len(row), np.int64), self.position[row] < 0
         while walking.any():
@@ -79,24 +80,36 @@ class FmIndex:
 
 
 class Benchmark:
-    """Distinct windows of benchmark items as symbols, and the items of each window."""
+    """Distinct windows of benchmark items, as places in the items' symbols, and the items of each window.
+
+    Everything is held in arrays of a few bytes a word, as each task gets a copy.
+    """
 
     def __init__(self, ids: list[str], texts: pa.Array, width: int):
         words = Words(texts, ALPHANUMERIC)
-        self.vocabulary = np.unique(words.hashes)
-        symbol = np.searchsorted(self.vocabulary, words.hashes) + 1
-        owners: dict[bytes, set[str]] = {}
-        for i, (start, end) in enumerate(zip(words.rows[:-1], words.rows[1:])):
-            for at in range(start, max(end - width + 1, min(start + 1, end))):
-                owners.setdefault(symbol[at:min(at + width, end)].tobytes(), set()).add(ids[i])
-        found = [np.frombuffer(w, np.int64) for w in owners]
-        self.items = [sorted(x) for x in owners.values()]
-        self.lengths = np.array([len(w) for w in found], np.int64)
-        self.windows = np.zeros((len(found), width), np.int64)
+        self.vocabulary, self.width = np.unique(words.hashes), width
+        self.text = (np.searchsorted(self.vocabulary, words.hashes) + 1).astype(np.int32)
+        runs, rows = words.windows(width)
+        item = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+        _, first, window = np.unique(runs, return_index=True, return_inverse=True)
+        self.starts = (first + (words.rows - rows)[item[first]]).astype(np.int32)
+        self.lengths = np.minimum(words.counts[item[first]], width).astype(np.int32)
+        self.ids, number = np.unique(np.array(ids, object), return_inverse=True)
+        owners = np.unique(window * max(len(self.ids), 1) + number[item])
+        self.owners = (owners % max(len(self.ids), 1)).astype(np.int32)
+        self.owned = np.searchsorted(owners, np.arange(len(first) + 1) * max(len(self.ids), 1))
         self.shortest = np.full(len(self.vocabulary) + 1, width)
-        for i, w in enumerate(found):
-            self.windows[i, :len(w)] = w
-            self.shortest[w] = np.minimum(self.shortest[w], len(w))
+        np.minimum.at(self.shortest, self.text, np.repeat(words.counts, words.counts))
+
+    def items(self, doc: np.ndarray, window: np.ndarray, docs: int) -> pa.Array:
+        """The ids of the items whose windows occur in each of ``docs`` documents, ascending."""
+        pairs = np.unique(doc * max(len(self.starts), 1) + window)
+        doc, window = np.divmod(pairs, max(len(self.starts), 1))
+        count = self.owned[window + 1] - self.owned[window]
+        at = np.arange(count.sum()) + np.repeat(self.owned[window] - np.cumsum(count) + count, count)
+        doc, item = np.divmod(np.unique(np.repeat(doc, count) * max(len(self.ids), 1) + self.owners[at]), max(len(self.ids), 1))
+        bounds = np.searchsorted(doc, np.arange(docs + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(self.ids[item], pa.string()))
 
     def symbols(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.vocabulary):
@@ -114,7 +127,7 @@ class Benchmark:
         ends = np.flatnonzero(inside & (edge[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
         if not len(starts):
             return np.empty(0, np.int64), np.empty(0, np.int64)
-        need = np.minimum.reduceat(np.where(inside, self.shortest[symbol], len(self.windows[0])), starts)
+        need = np.minimum.reduceat(np.where(inside, self.shortest[symbol], self.width), starts)
         long = ends - starts >= need
         starts, sizes = starts[long], (ends - starts)[long] + 1
         at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
@@ -130,30 +143,27 @@ def _searched(benchmark: Benchmark):
         base = np.cumsum([0] + [s[1][-1] for s in shard])
         at = np.concatenate([s[3] + b for s, b in zip(shard, base)])
         rows = np.concatenate([s[1][:-1] + b for s, b in zip(shard, base)] + [base[-1:]])
-        window, found = (FmIndex(text, len(benchmark.vocabulary)).find(benchmark.windows, benchmark.lengths)
-                         if len(text) and len(benchmark.windows) else (np.empty(0, np.int64),) * 2)
+        window, found = (FmIndex(text, len(benchmark.vocabulary)).find(benchmark.text, benchmark.starts, benchmark.lengths)
+                         if len(text) and len(benchmark.starts) else (np.empty(0, np.int64),) * 2)
         start = at[found]
         cover = np.zeros(base[-1] + 1, np.int64)
         np.add.at(cover, start, 1)
         np.add.at(cover, start + benchmark.lengths[window], -1)
         hit = np.cumsum(cover)[:-1] > 0
         doc = np.searchsorted(rows, start, side="right") - 1
-        items: dict[int, set[str]] = {}
-        for d, w in np.unique(np.stack([doc, window], axis=1), axis=0):
-            items.setdefault(int(d), set()).update(benchmark.items[w])
-        spans = {d: _spans(hit[rows[d]:rows[d + 1]]) for d in items}
+        spans = {int(d): _spans(hit[rows[d]:rows[d + 1]]) for d in np.unique(doc)}
         ids = pa.concat_arrays([s[0] for s in shard])
         yield pa.RecordBatch.from_arrays(
             [ids, pa.array(np.diff(rows)), pa.array([spans.get(i, []) for i in range(len(ids))], _SPANS),
-             pa.array([sorted(items.get(i, ())) for i in range(len(ids))], pa.list_(pa.string()))],
-            ["doc_id", "n_words", "spans", "items"])
+             benchmark.items(doc, window, len(ids))],
+            ["doc", "n_words", "spans", "items"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, size = [], 0
         for part in slices(batches):
             words = Words(part.column("text"), ALPHANUMERIC)
             text, at = benchmark.candidates(words)
-            shard.append((part.column("doc_id"), words.rows, text, at))
+            shard.append((part.column("doc"), words.rows, text, at))
             size += len(text) + len(words.hashes) // 16
             if size >= SHARD_SYMBOLS:
                 yield from results(shard)
@@ -171,38 +181,42 @@ def _spans(hit: np.ndarray) -> list[dict[str, int]]:
     return [{"start": int(a), "end": int(b)} for a, b in edges.reshape(-1, 2)]
 
 
-def contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS,
+                       block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Word spans of each document (doc_id, text) that benchmark items (item_id, text) share.
 
     Words are runs of letters A-Z in either case, digits and non-ASCII characters. A span
     is made of windows of ``window_words`` words of an item; an item of fewer words is one
     window, and one without words has none. Returns ``doc_id``, ``n_words``, ``spans`` (start and end word, merged and
-    ascending) and ``items`` (ids as sorted strings). Null texts have no words. Every document
-    is searched for every item: a large benchmark is searched in blocks of about 16 MB.
+    ascending) and ``items`` (ids as sorted strings) for each row, also where rows repeat a doc_id or
+    have none. Null texts have no words. Every document is searched for every item: a large benchmark
+    is searched in blocks of about ``block_bytes``, whose results are brought together by row.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = -(-size // BLOCK_BYTES) or 1
-    found = []
+    blocks = -(-size // block_bytes) or 1
+    doc, text = F.struct(F.col("doc_id").cast("long").alias("doc_id")), F.col("text").cast("string").alias("text")
+    rows = docs.select(doc.alias("doc"), text)
+    if blocks > 1:  # the row numbers are stored, so that every block sees the same ones
+        rows = stored(rows.select(F.col("doc").withField("row", F.monotonically_increasing_id()).alias("doc"), "text"))
+    kind, found = rows.schema["doc"].dataType.simpleString(), []
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow().combine_chunks()
         texts = part.column("text").combine_chunks() if part.num_rows else pa.array([], pa.string())
         known = Benchmark([str(i) for i in part.column("item_id").to_pylist()],
                           texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts, window_words)
-        found.append(docs.mapInArrow(
-            _searched(known), "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>"))
-    if blocks == 1:
-        return found[0]
-    return _merged(found)
+        found.append(rows.mapInArrow(
+            _searched(known), f"doc {kind}, n_words long, spans array<struct<start:long,end:long>>, items array<string>"))
+    whole = found[0] if blocks == 1 else _merged(found)
+    return whole.select("doc.doc_id", "n_words", "spans", "items")
 
 
 def _merged(found: list[DataFrame]) -> DataFrame:
-    """Brings the results of several benchmark blocks together; rows of one doc_id must be equal."""
+    """Brings the results of several benchmark blocks together by document row."""
     every = found[0]
     for more in found[1:]:
         every = every.union(more)
-    joined = every.groupBy("doc_id", "n_words").agg(
+    joined = every.groupBy("doc", "n_words").agg(
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     grown = F.expr("""aggregate(spans, cast(array() as array<struct<start:bigint,end:bigint>>), (done, s) ->

@@ -142,6 +142,37 @@ def test_leaks_match_a_plain_search(spark):
     assert found[4]["items"] == ["11", "14"] and found[7]["items"] == ["10"] and found[5].n_words == 0
 
 
+@pytest.mark.parametrize("block_bytes", [16 << 20, 500])
+def test_leaks_match_brute_force_in_any_number_of_blocks(spark, block_bytes):
+    rng = random.Random(4)
+    bench = [(f"i{k % 30}", prose(100 + k, rng.choice([0, 3, 9, 10, 11, 40]), 60)) for k in range(40)]
+    rows = []
+    for k in range(60):
+        text = prose(200 + k, rng.randrange(50), 60)
+        for _, item in rng.sample(bench, 2):
+            at = rng.randrange(len(item) + 1)
+            text += item[at:at + rng.randrange(8, 30)] + prose(300 + k, 3, 60)
+        rows.append((rng.choice([None, 1, 2, k]), text))
+    rows += [rows[5], rows[5], (None, []), (None, [])]
+    expected = []
+    for doc, text in rows:
+        hit, items = set(), set()
+        for name, item in bench:
+            n = min(len(item), 10)
+            windows = {tuple(item[a:a + n]) for a in range(len(item) - n + 1)} if n else ()
+            for at in range(len(text) - n + 1):
+                if tuple(text[at:at + n]) in windows:
+                    hit.update(range(at, at + n))
+                    items.add(name)
+        expected.append((str(doc), len(text), sorted(hit), sorted(items)))
+    found = contaminated_spans(
+        spark.createDataFrame([(i, " ".join(t)) for i, t in rows], DOCS),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in bench], "item_id string, text string"), block_bytes=block_bytes).collect()
+    assert any(r.spans for r in found)
+    assert sorted((str(r.doc_id), r.n_words, [w for a, b in r.spans for w in range(a, b)], r["items"])
+                  for r in found) == sorted(expected)
+
+
 def test_top_products_match_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = [(i, [float(x) for x in rng.normal(size=24) * rng.uniform(0.1, 2)]) for i in range(300)]
