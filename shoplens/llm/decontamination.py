@@ -86,20 +86,24 @@ class Benchmark:
     """
 
     def __init__(self, ids: list[str], texts: pa.Array, width: int):
-        words = Words(texts, ALPHANUMERIC)
-        self.vocabulary, self.width = np.unique(words.hashes), width
-        self.text = (np.searchsorted(self.vocabulary, words.hashes) + 1).astype(np.int32)
-        runs, rows = words.windows(width)
-        item = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+        parts = [(np.empty(0, np.uint64), np.empty(0, np.int64)) * 2]
+        for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+            words = Words(part.column("text"), ALPHANUMERIC)
+            runs, rows = words.windows(width)
+            parts.append((words.hashes, words.counts, runs, np.diff(rows)))
+        hashes, counts, runs, sizes = map(np.concatenate, zip(*parts))
+        self.vocabulary, self.width = np.unique(hashes), width
+        self.text = (np.searchsorted(self.vocabulary, hashes) + 1).astype(np.int32)
+        item = np.repeat(np.arange(len(sizes)), sizes)
         _, first, window = np.unique(runs, return_index=True, return_inverse=True)
-        self.starts = (first + (words.rows - rows)[item[first]]).astype(np.int32)
-        self.lengths = np.minimum(words.counts[item[first]], width).astype(np.int32)
+        self.starts = (first + (np.cumsum(counts - sizes) - counts + sizes)[item[first]]).astype(np.int32)
+        self.lengths = np.minimum(counts[item[first]], width).astype(np.int32)
         self.ids, number = np.unique(np.array(ids, object), return_inverse=True)
         owners = np.unique(window * max(len(self.ids), 1) + number[item])
         self.owners = (owners % max(len(self.ids), 1)).astype(np.int32)
         self.owned = np.searchsorted(owners, np.arange(len(first) + 1) * max(len(self.ids), 1))
         self.shortest = np.full(len(self.vocabulary) + 1, width)
-        np.minimum.at(self.shortest, self.text, np.repeat(words.counts, words.counts))
+        np.minimum.at(self.shortest, self.text, np.repeat(counts, counts))
 
     def items(self, doc: np.ndarray, window: np.ndarray, docs: int) -> pa.Array:
         """The ids of the items whose windows occur in each of ``docs`` documents, ascending."""
