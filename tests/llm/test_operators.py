@@ -21,7 +21,7 @@ from shoplens.llm.decontamination import contaminated_spans
 from shoplens.llm.extraction import extracted_texts
 from shoplens.llm.language import Pieces, identified_languages, word_likelihoods
 from shoplens.llm.mixing import apportioned, mixed, mixed_texts, targets
-from shoplens.llm.near_dedup import near_duplicates
+from shoplens.llm.near_dedup import _roots, near_duplicates
 from shoplens.llm.passages import _matches, repeated_passages
 from shoplens.llm.sharding import permuted, shuffled_shards
 from shoplens.llm.text import Distinct, Words
@@ -76,6 +76,14 @@ def test_no_link_between_variants_of_a_template_is_lost(spark, seed):
     assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == dict(enumerate(root))
 
 
+def test_copies_meet_though_their_only_bucket_has_another_hub(spark):
+    copy = prose(31, 200)
+    texts = {1: prose(30, 200), 2: copy, 3: copy[:100] + ["other"] + copy[101:], 4: prose(32, 200)}
+    buckets = spark.createDataFrame([(7, 1), (7, 2), (7, 3), (8, 1), (8, 4)], "key long, id long")
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], DOCS)
+    assert sorted(map(tuple, _roots(buckets, docs, 85, 5).collect())) == [(2, 2), (3, 2)]
+
+
 def test_corpus_drops_copies_from_80_percent(spark):
     base = prose(2, 300)
     near, far = base[:], base[:]
