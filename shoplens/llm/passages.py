@@ -3,8 +3,10 @@
 Of every window of word runs, the run with the smallest hash is retained, so equal
 passages retain suffixes at equal places. Suffixes whose leading words no other document
 has are dropped. The rest carry the words around them and are sorted over all partitions, once
-by the words that follow and once by those before; each is compared with its nearest neighbours from other documents; a match is
-extended left and right, and overlapping matches are merged.
+by the words that follow and once by those before; each is compared with its nearest neighbours from other documents,
+and a match is extended left and right. The nearest neighbours also bound how many words any other document
+shares on either side. A window within these bounds that no match covers may still be in a document
+further away, so its hash is looked up among all suffixes with the same leading words. Overlapping passages are merged.
 """
 
 from __future__ import annotations
@@ -16,15 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from shoplens.llm.storage import stored
-from shoplens.llm.text import Words, slices
+from shoplens.llm.text import Words, mix, powers, slices
 
 PASSAGE_WORDS = 50
+#: A key with more than one in so many rows is joined by broadcast; there are fewer such keys than this.
+HOT_SHARE = 1000
 
 
-def _retained(runs: np.ndarray, rows: np.ndarray, width: int) -> np.ndarray:
-    """Positions whose hash is the smallest of some ``width`` neighbouring runs of one row."""
+def _retained(runs: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions whose hash is the smallest of some ``width`` neighbouring runs of one row.
+
+    With each comes how many runs lie before it in those windows, at least and at most.
+    """
     if len(runs) < width:
-        return np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 3
     least, at, done = runs.copy(), np.arange(len(runs)), 1
     while done < width:  # doubles the range that each minimum covers, up to the window width
         step = min(done, width - done)
@@ -34,18 +41,22 @@ def _retained(runs: np.ndarray, rows: np.ndarray, width: int) -> np.ndarray:
         done += step
     start = np.arange(len(at))
     row = np.searchsorted(rows, start, side="right") - 1
-    return np.unique(at[start + width <= rows[row + 1]])
+    start = start[start + width <= rows[row + 1]]
+    kept, first, count = np.unique(at[start], return_index=True, return_counts=True)
+    most = kept - start[first]
+    return kept, most - count + 1, most
 
 
 def _suffixes(lead: int, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             runs, rows = Words(part.column("text")).windows(lead)
-            kept = _retained(runs, rows, width)
+            kept, least, most = _retained(runs, rows, width)
             row = np.searchsorted(rows, kept, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(row)), pa.array(runs[kept].view(np.int64)),
-                 pa.array((kept - rows[row]).astype(np.int32))], ["doc_id", "lead", "place"])
+                 *(pa.array(x.astype(np.int32)) for x in (kept - rows[row], least, most))],
+                ["doc_id", "lead", "place", "least", "most"])
     return run
 
 
@@ -67,8 +78,8 @@ def _surrounded(lead: int, reach: int):
             text = lambda at: pa.array([r.tobytes() for r in marks[
                 np.where((at >= first) & (at < last), at, len(marks) - 1)]], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(pa.array(row)), held.field("lead"), held.field("place"),
-                 text(after), text(before)], ["doc_id", "lead", "place", "after", "before"])
+                [part.column("doc_id").take(pa.array(row)), *(held.field(k) for k in ("lead", "place", "least", "most")),
+                 text(after), text(before)], ["doc_id", "lead", "place", "least", "most", "after", "before"])
     return run
 
 
@@ -83,87 +94,88 @@ def _shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.logical_and.accumulate((a == b) & (a > 0), axis=1).sum(axis=1)
 
 
-def _matches(lead: int, reach: int, edges: bool):
-    """Compares each row of a sorted partition with the nearest rows before and after it of other documents.
+def _compared(side: str, reach: int):
+    """Compares sorted suffixes with the nearest rows before and after them of other documents.
 
-    A block, the neighbouring rows of one document with one lead, is held until the row after it
-    is known, however many batches it fills. With ``edges``, the first and last block of the
-    partition and the rows next to them are returned as well, for comparison across partitions.
+    Returns for each suffix the longest match found, as words before (``left``, -1 without any) and after its run
+    (``right``) and the smallest ``other`` document, and which of its windows may be elsewhere still: those with
+    ``least`` to ``most`` words before the run. A neighbour in another batch is not looked at; it may share
+    everything, so the windows stay open.
     """
-    def compare(batch: pa.RecordBatch):
-        n = batch.num_rows
-        doc, key = batch.column("doc_id").to_numpy(), batch.column("lead").to_numpy()
-        place = batch.column("place").to_numpy().astype(np.int64)
-        after, before = (_marks(batch.column(name), reach) for name in ("after", "before"))
-        new = _starts(batch)
-        block = np.searchsorted(new, np.arange(n), side="right") - 1
-        ends = np.append(new[1:], n)
-        for other in (new[block] - 1, ends[block]):
-            own = np.flatnonzero((other >= 0) & (other < n))
-            own = own[key[own] == key[other[own]]]
-            right = _shared(after[own], after[other[own]])
-            left = _shared(before[own], before[other[own]])
-            long = left + lead + right >= lead + reach
-            own, left, right = own[long], left[long], right[long]
-            yield doc[own], place[own] - left, place[own] + lead + right, doc[other[own]]
-
-    def matches(*parts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        joined = _joined(*parts)
-        for found in compare(joined):
-            yield _result(joined.slice(0, 0), *found)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, held = [], []  # the row before the last block, and that block in pieces
         for batch in batches:
-            if not batch.num_rows:
+            n = batch.num_rows
+            if not n:
                 continue
-            if held:
-                starts = _starts(_joined(held[-1].slice(held[-1].num_rows - 1), batch))
-                cut = int(starts[1]) - 1 if len(starts) > 1 else batch.num_rows
-                if cut:
-                    held.append(batch.slice(0, cut))
-                if cut == batch.num_rows:
-                    continue
-                batch = batch.slice(cut)
-                for piece in held:
-                    yield from matches(*before, piece, batch.slice(0, 1))
-                if edges and not before:
-                    for rows in (*held, batch.slice(0, 1)):
-                        yield _result(rows)
-                before = [held[-1].slice(held[-1].num_rows - 1)]
-            elif len(starts := _starts(batch)) > 1 and edges:
-                yield _result(batch.slice(0, int(starts[1]) + 1))
-            yield from matches(*before, batch)
-            last = int(_starts(batch)[-1])
-            before = [batch.slice(last - 1, 1)] if last else before
-            held = [batch.slice(last)]
-        for piece in held:
-            yield from matches(*before, piece)
-        if edges:
-            for rows in (*before, *held):
-                yield _result(rows)
+            doc, key = batch.column("doc_id").to_numpy(), batch.column("lead").to_numpy()
+            least, most = (batch.column(name).to_numpy().copy() for name in ("least", "most"))
+            after, before = (_marks(batch.column(name), reach) for name in ("after", "before"))
+            start = np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (key[1:] != key[:-1])]))
+            block = np.searchsorted(start, np.arange(n), side="right") - 1
+            left, right, other = np.full(n, -1, np.int32), np.full(n, -1, np.int32), np.zeros(n, np.int64)
+            bound, covered = np.zeros(n, np.int32), []
+            for near in (start[block] - 1, np.append(start[1:], n)[block]):
+                known = (near >= 0) & (near < n)
+                bound[~known] = reach
+                own = np.flatnonzero(known)
+                own = own[key[own] == key[near[own]]]
+                r, l = _shared(after[own], after[near[own]]), _shared(before[own], before[near[own]])
+                bound[own] = np.maximum(bound[own], r if side == "after" else l)
+                long = l + r >= reach
+                own, l, r = own[long], l[long], r[long]
+                found = doc[near[own]]
+                other[own] = np.where(left[own] < 0, found, np.minimum(other[own], found))
+                left[own], right[own] = np.maximum(left[own], l), np.maximum(right[own], r)
+                covered.append((own, reach - r, l))
+            if side == "after":
+                least = np.maximum(least, reach - bound)
+            else:
+                most = np.minimum(most, bound)
+            for own, low, high in covered * 2:  # twice, as one match may open the way for the other
+                least[own] = np.where(low <= least[own], np.maximum(least[own], high + 1), least[own])
+                most[own] = np.where(high >= most[own], np.minimum(most[own], low - 1), most[own])
+            out = pa.RecordBatch.from_arrays(
+                [*(batch.column(name) for name in ("doc_id", "lead", "place")),
+                 *(pa.array(x) for x in (left, right, other, least.astype(np.int32), most.astype(np.int32)))],
+                ["doc_id", "lead", "place", "left", "right", "other", "least", "most"])
+            yield out.filter(pa.array((left >= 0) | (least <= most)))
     return run
 
 
-def _joined(*parts: pa.RecordBatch) -> pa.RecordBatch:
-    return pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
-
-
-def _starts(rows: pa.RecordBatch) -> np.ndarray:
-    """Where the document or the lead changes."""
-    doc, lead = (rows.column(name).to_numpy() for name in ("doc_id", "lead"))
-    return np.flatnonzero(np.concatenate([[True], (doc[1:] != doc[:-1]) | (lead[1:] != lead[:-1])]))
+def _windows(reach: int):
+    """A hash of each window with ``least`` to ``most`` words before the retained run, and where it starts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            after, before = (
+                np.pad(np.cumsum(_marks(batch.column(name), reach) * powers(reach, np.uint64(step)), axis=1, dtype=np.uint64),
+                       ((0, 0), (1, 0)))
+                for name, step in (("after", 0x9E3779B97F4A7C15), ("before", 0xC2B2AE3D27D4EB4F)))
+            least, most = (batch.column(name).to_numpy().astype(np.int64) for name in ("least", "most"))
+            count = np.maximum(most - least + 1, 0)
+            row = np.repeat(np.arange(batch.num_rows), count)
+            left = np.arange(len(row)) - np.repeat(np.cumsum(count) - count - least, count)
+            lead = batch.column("lead").to_numpy().view(np.uint64)[row]
+            window = mix(lead + mix(after[row, reach - left] + mix(before[row, left] + left.astype(np.uint64))))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row)), pa.array(window.view(np.int64)),
+                 pa.array((batch.column("place").to_numpy()[row] - left).astype(np.int32))], ["doc_id", "window", "start"])
+    return run
 
 
-_ROW = "doc_id long, lead long, place int, after binary, before binary"
-_MATCH = _ROW + ", found long, start long, end long, other long"
+def _joined(rows: DataFrame, keys: DataFrame, by: str, hot: DataFrame) -> DataFrame:
+    """Joins ``keys``, unique on ``by``; rows of the few ``hot`` keys stay where they are instead of meeting in one task."""
+    hot = F.broadcast(hot.select(by))
+    return rows.join(F.broadcast(keys.join(hot, by, "left_semi")), by).unionByName(
+        rows.join(hot, by, "left_anti").join(keys.join(hot, by, "left_anti"), by))
 
 
-def _result(rows: pa.RecordBatch, *found: np.ndarray) -> pa.RecordBatch:
-    """Match rows (doc_id, start, end, other), whose suffix columns are null, or without any the edge ``rows``."""
-    columns = [pa.nulls(len(found[0]), c.type) for c in rows.columns] if found else rows.columns
-    numbers = [pa.array(x.astype(np.int64)) for x in found] or [pa.nulls(rows.num_rows, pa.int64())] * 4
-    return pa.RecordBatch.from_arrays([*columns, *numbers], [*rows.schema.names, "found", "start", "end", "other"])
+def _in_several(rows: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
+    """The values of ``by`` that several documents have, with the smallest and largest id; and the hot ones among them."""
+    keys = stored(rows.groupBy(by).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n"))
+                  .where("low < high"))
+    return keys.drop("n"), keys.where(F.col("n") * HOT_SHARE > rows.count())
 
 
 def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> DataFrame:
@@ -171,7 +183,7 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
 
     Words are runs of anything but ASCII white space, A-Z in either case. Returns one row
     for each merged passage: ``doc_id``, ``start`` and ``end`` (word numbers, end excluded), ``n_words`` and
-    ``other_doc_id``, the smallest id found next to it; where that is smaller than doc_id, an earlier
+    ``other_doc_id``, the smallest id found to share a part of it; where that is smaller than doc_id, an earlier
     document has the passage. Null, empty and shorter texts have none. Repeats within one document
     do not count. Rows of equal doc_id count as one document.
     """
@@ -179,29 +191,42 @@ def repeated_passages(docs: DataFrame, passage_words: int = PASSAGE_WORDS) -> Da
     reach = passage_words - lead
     docs = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    suffixes = stored(docs.mapInArrow(_suffixes(lead, reach + 1), "doc_id long, lead long, place int"))
-    common = suffixes.groupBy("lead").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where(
-        "low < high").select("lead")
-    places = suffixes.join(common, "lead").groupBy("doc_id").agg(
-        F.collect_list(F.struct("lead", "place")).alias("places"))
-    around = stored(docs.join(places, "doc_id").mapInArrow(_surrounded(lead, reach), _ROW))
-    tasks = max(around.rdd.getNumPartitions(), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    spans = _neighbours(around, "after", tasks, lead, reach).union(_neighbours(around, "before", tasks, lead, reach))
-    spans = spans.distinct()
+    row = "doc_id long, lead long, place int, least int, most int"
+    suffixes = stored(docs.mapInArrow(_suffixes(lead, reach + 1), row))
+    common, hot = _in_several(suffixes, "lead")
+    places = _joined(suffixes, common.select("lead"), "lead", hot).groupBy("doc_id").agg(
+        F.collect_list(F.struct("lead", "place", "least", "most")).alias("places"))
+    around = stored(docs.join(places, "doc_id").mapInArrow(_surrounded(lead, reach), row + ", after binary, before binary"))
+    found = stored(_neighbours(around, "after", reach).union(_neighbours(around, "before", reach)))
+
+    doubtful = found.where("least <= most").groupBy("doc_id", "lead", "place").agg(
+        F.count_distinct("side").alias("sides"), F.max("least").alias("least"), F.min("most").alias("most")).where(
+        "sides = 2 and least <= most")
+    sought = stored(doubtful.groupBy("lead").agg(F.min("least").alias("from"), F.max("most").alias("to")))
+    windows = stored(_joined(around, sought, "lead", hot).withColumn("least", F.greatest("least", "from"))
+                     .withColumn("most", F.least("most", "to")).where("least <= most")
+                     .mapInArrow(_windows(reach), "doc_id long, window long, start int"))
+    shared, frequent = _in_several(windows, "window")
+    elsewhere = _joined(windows, shared, "window", frequent)
+
+    spans = found.where("left >= 0").select(
+        "doc_id", (F.col("place") - F.col("left")).alias("start"), (F.col("place") + lead + F.col("right")).alias("end"),
+        "other").union(elsewhere.select(
+            "doc_id", "start", F.col("start") + passage_words,
+            F.when(F.col("low") == F.col("doc_id"), F.col("high")).otherwise(F.col("low"))))
     ordered = Window.partitionBy("doc_id").orderBy("start", "end", "other")
     reached = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     parted = spans.withColumn("new", F.coalesce((F.col("start") > reached).cast("int"), F.lit(1)))
     return (parted.withColumn("passage", F.sum("new").over(ordered)).groupBy("doc_id", "passage")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("other").alias("other_doc_id"))
+            .agg(F.min("start").cast("long").alias("start"), F.max("end").cast("long").alias("end"),
+                 F.min("other").alias("other_doc_id"))
             .select("doc_id", "start", "end", (F.col("end") - F.col("start")).alias("n_words"), "other_doc_id"))
 
 
-def _neighbours(around: DataFrame, side: str, tasks: int, lead: int, reach: int) -> DataFrame:
-    """Matches of suffixes that are neighbours when sorted by their leading words and then one side's."""
+def _neighbours(around: DataFrame, side: str, reach: int) -> DataFrame:
+    """Compares suffixes that are neighbours when sorted by their leading words and then one side's."""
     order = ["lead", side, "doc_id", "place"]
-    found = stored(around.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-                   .mapInArrow(_matches(lead, reach, edges=True), _MATCH))
-    across = (found.where("found is null").select("doc_id", "lead", "place", "after", "before")
-              .coalesce(1).sortWithinPartitions(*order).mapInArrow(_matches(lead, reach, edges=False), _MATCH))
-    return found.where("found is not null").union(across).select(
-        F.col("found").alias("doc_id"), "start", "end", "other")
+    tasks = max(around.rdd.getNumPartitions(), int(around.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return (around.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+            .mapInArrow(_compared(side, reach), "doc_id long, lead long, place int, left int, right int, other long, "
+                                                "least int, most int").withColumn("side", F.lit(side)))

@@ -22,7 +22,7 @@ from shoplens.llm.extraction import extracted_texts
 from shoplens.llm.language import Pieces, identified_languages, word_likelihoods
 from shoplens.llm.mixing import apportioned, mixed, mixed_texts, targets
 from shoplens.llm.near_dedup import _roots, near_duplicates
-from shoplens.llm.passages import _matches, repeated_passages
+from shoplens.llm.passages import repeated_passages
 from shoplens.llm.sharding import permuted, shuffled_shards
 from shoplens.llm.text import Distinct, Words
 from shoplens.llm.token_files import ids_of, planes, token_ids
@@ -289,11 +289,12 @@ def test_repeated_passages(spark):
     assert found == [(1, 80, 143, 63, 2), (2, 0, 63, 63, 1)]
 
 
-def test_long_repeats_are_whole_passages(spark):
+@pytest.mark.parametrize("batch_rows", [7, 16, 10_000])
+def test_long_repeats_are_whole_passages(spark, batch_rows):
     rows = [(1, "again " * 700), (2, " ".join(prose(28, 60)) + " again" * 100), (3, " ".join(prose(29, 90)))]
     size = "spark.sql.execution.arrow.maxRecordsPerBatch"
     given = spark.conf.get(size)
-    spark.conf.set(size, "16")  # so that the repeats fill many batches
+    spark.conf.set(size, str(batch_rows))  # small ones, so that the repeats fill many batches
     try:
         found = sorted(tuple(r) for r in repeated_passages(spark.createDataFrame(rows, DOCS)).collect())
     finally:
@@ -301,10 +302,38 @@ def test_long_repeats_are_whole_passages(spark):
     assert found == [(1, 0, 700, 700, 2), (2, 60, 160, 100, 1)]
 
 
-def test_matches_reach_past_batch_ends():
-    same = [b"abc" * 25] * 41
-    rows = pa.RecordBatch.from_arrays(
-        [pa.array([1] * 40 + [2]), pa.array([5] * 41), pa.array(range(100, 141), pa.int32()), pa.array(same), pa.array(same)],
-        ["doc_id", "lead", "place", "after", "before"])
-    found = pa.Table.from_batches(_matches(25, 25, edges=False)(rows.slice(k, 7) for k in range(0, 41, 7))).to_pylist()
-    assert {r["start"] + 25 for r in found if r["found"] == 1} == set(range(100, 140))
+def shared_words(texts: dict[int, list[str]], width: int) -> set[tuple[int, int, int]]:
+    """Every run of words in windows that another text has, found by comparing all windows."""
+    owners = {}
+    for i, words in texts.items():
+        for k in range(len(words) - width + 1):
+            owners.setdefault(tuple(words[k:k + width]), set()).add(i)
+    runs = set()
+    for i, words in texts.items():
+        hit = sorted({k + j for k in range(len(words) - width + 1) if len(owners[tuple(words[k:k + width])]) > 1
+                      for j in range(width)})
+        starts = [k for k in hit if k - 1 not in set(hit)]
+        runs |= {(i, a, next(b for b in range(a, len(words) + 1) if b not in set(hit))) for a in starts}
+    return runs
+
+
+@pytest.mark.parametrize("passage_words, edits, batch_rows", [(50, 0.03, 10_000), (50, 0.03, 50), (9, 0.15, 10_000)])
+def test_no_shared_passage_of_edited_copies_is_lost(spark, passage_words, edits, batch_rows):
+    rng = random.Random(passage_words + batch_rows)
+    bases = [prose(50 + k, 150) for k in range(5)]
+    texts = {i: [w if rng.random() > edits else f"e{rng.randrange(3)}" for w in bases[i % 5][rng.randrange(40):]]
+             for i in range(300)}
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    given = spark.conf.get(size)
+    spark.conf.set(size, str(batch_rows))
+    try:
+        docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], DOCS)
+        found = {(r.doc_id, r.start, r.end) for r in repeated_passages(docs, passage_words).collect()}
+    finally:
+        spark.conf.set(size, given)
+    assert found == shared_words(texts, passage_words)
+
+
+def test_no_passages_in_an_empty_table(spark):
+    assert repeated_passages(spark.createDataFrame([], DOCS)).count() == 0
+
