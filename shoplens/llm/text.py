@@ -124,19 +124,17 @@ class Words:
 
 
 class Distinct:
-    """The distinct words of a slice as rows of bytes, each after a space, and where they occur.
+    """The distinct words of a slice, longest first and each after a space, and where they occur.
 
-    Words over ``WIDTH`` bytes count as several, one for each part of that length.
+    Words over ``width`` bytes count as several, one for each part of that length.
     """
 
-    WIDTH = 30
-
-    def __init__(self, words: Words):
+    def __init__(self, words: Words, width: int = 30):
         sizes = words.ends - words.starts
-        parts = -(-sizes // self.WIDTH)
+        parts = -(-sizes // width)
         number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        start = np.repeat(words.starts, parts) + number * self.WIDTH
-        size = np.minimum(np.repeat(words.ends, parts) - start, self.WIDTH)
+        start = np.repeat(words.starts, parts) + number * width
+        size = np.minimum(np.repeat(words.ends, parts) - start, width)
         _, first, self.word = np.unique(np.repeat(words.hashes, parts) + number.astype(np.uint64) * _STEP,
                                         return_index=True, return_inverse=True)
         order = np.argsort(-size[first], kind="stable")
@@ -145,18 +143,14 @@ class Distinct:
         self.word, first = place[self.word], first[order]
         self.sizes = size[first]  # longest first
         self.row = np.repeat(np.repeat(np.arange(len(words.counts)), words.counts), parts)
-        longest = int(self.sizes.max(initial=0))
-        at = start[first][:, None] + np.arange(longest)
-        inside = np.arange(longest) < self.sizes[:, None]
-        self.bytes = np.where(inside, np.maximum(words.text[np.minimum(at, len(words.text) - 1)], 1), 0) if len(
-            at) else np.empty((0, 0), np.uint8)
+        self.text, self.start = words.text, start[first]
 
     def tails(self) -> Iterator[tuple[int, np.ndarray]]:
         """After each byte: how many words have it, and their last 8 bytes packed, the newest lowest."""
         tail = np.full(len(self.sizes), 32, np.uint64)
-        for k in range(self.bytes.shape[1]):
+        for k in range(int(self.sizes.max(initial=0))):
             live = int(np.searchsorted(-self.sizes, -k, side="left"))
-            tail = (tail[:live] << np.uint64(8)) | self.bytes[:live, k].astype(np.uint64)
+            tail = (tail[:live] << np.uint64(8)) | np.maximum(self.text[self.start[:live] + k], 1).astype(np.uint64)
             yield live, tail
 
     def sums(self, values: np.ndarray, rows: int) -> np.ndarray:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import os
 import random
+from base64 import b64decode
 from collections import Counter
 from fractions import Fraction
 from pathlib import Path
@@ -238,6 +239,19 @@ def test_rare_and_common_words_have_finite_likelihoods(probability):
     assert found.tolist() == [[pytest.approx(exact)] * 2]
 
 
+@pytest.mark.parametrize("word", ["использовать", "ありがとうございました", "достопримечательностями", "internationalisation" * 9])
+def test_words_are_summed_over_all_segmentations(word):
+    ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
+    known = {b64decode(line.split()[0]) for line in ranks.splitlines()} | {bytes([b]) for b in range(1, 256)}
+    known = {piece for piece in known if piece == piece.lower()}
+    pieces, text, probability = Pieces(ranks), word.encode(), Fraction(1, 50_000)
+    sums = [Fraction(1)]
+    for end in range(1, len(text) + 1):
+        sums.append(probability * sum((sums[k] for k in range(end) if text[k:end] in known), Fraction(b" " + text[:end] in known)))
+    found = word_likelihoods(Distinct(Words(pa.array(["a " + word])), 1000), pieces, np.full((len(pieces.keys), 1), 1 / 50_000))
+    assert found[0, 0] == pytest.approx(math.log(sums[-1].numerator) - math.log(sums[-1].denominator))
+
+
 def test_toxic_words_raise_the_score(spark):
     rows = [(i, " ".join(prose(i, 60, 300) + ["zzgrumph"] * (i % 4 == 0))) for i in range(600)] + [(900, None), (901, "")]
     labels = [(i, int(i % 4 == 0)) for i in range(400)] + [(10_000, 1), (401, None)]
