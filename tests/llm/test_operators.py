@@ -27,6 +27,7 @@ from shoplens.llm.passages import repeated_passages
 from shoplens.llm.sharding import permuted, shuffled_shards
 from shoplens.llm.text import Distinct, Words
 from shoplens.llm.token_files import ids_of, planes, token_ids
+from shoplens.llm import topk
 from shoplens.llm.topk import top_products
 from shoplens.llm.toxicity import toxicity
 
@@ -197,6 +198,19 @@ def test_top_products_match_brute_force(spark):
     assert found == expected
 
 
+def test_top_products_meet_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(topk, "PART", 150 * 40, raising=False)
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(1000, 150)) * rng.uniform(0.1, 2, size=(1000, 1))
+    result = top_products(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                                "vec_id long, embedding array<double>"), k=3)
+    assert "Broadcast" not in result._jdf.queryExecution().executedPlan().toString()
+    whole = np.floor(64 * vectors).astype(int)
+    expected = {(q, r + 1, i, -s) for q in range(0, 1000, 20) for r, (s, i) in enumerate(
+        sorted((-int(whole[q] @ whole[i]), i) for i in range(1000) if i != q)[:3])}
+    assert {tuple(row) for row in result.collect()} == expected
+
+
 def test_bit_planes_round_trip():
     ids = np.random.default_rng(1).integers(0, 49408, 1000)
     for case in (ids, ids[:1], np.zeros(300, int), np.array([2**31])):
