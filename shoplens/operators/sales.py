@@ -48,19 +48,23 @@ def _as_is(df: DataFrame) -> DataFrame:
 
 
 def flag_lines(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame,
-               prepare=_as_is) -> DataFrame:
+               prepare=_as_is, spread: int = 8) -> DataFrame:
     """Every order line with ``product_known`` and ``customer_known`` flags.
 
-    Two left joins against the distinct id sets; neither can multiply lines.
-    ``prepare`` is applied to each dimension side (a stream materialises its
+    Two left joins against the distinct id sets; neither can multiply lines. The lines of
+    one product or customer are dealt over ``spread`` tasks, each with its own copy of the ids, except in a stream,
+    whose batches are small. ``prepare`` is applied to each dimension side (a stream materialises its
     static sides once with it).
     """
-    return (purchases
-            .join(prepare(id_markers(catalog, "product_id", "_product_known")), "product_id", "left")
-            .join(prepare(id_markers(shoppers, "customer_id", "_customer_known")), "customer_id", "left")
+    spread = 1 if purchases.isStreaming else spread
+    part = F.explode(F.array(*[F.lit(k).cast("long") for k in range(spread)])).alias("_part")
+    ids = lambda df, key, marker: prepare(id_markers(df, key, marker).select("*", part))
+    return (purchases.withColumn("_part", F.pmod(F.xxhash64(*purchases.columns), F.lit(spread)))
+            .join(ids(catalog, "product_id", "_product_known"), ["product_id", "_part"], "left")
+            .join(ids(shoppers, "customer_id", "_customer_known"), ["customer_id", "_part"], "left")
             .withColumn("product_known", known("_product_known"))
             .withColumn("customer_known", known("_customer_known"))
-            .drop("_product_known", "_customer_known"))
+            .drop("_product_known", "_customer_known", "_part"))
 
 
 def order_intake(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame,

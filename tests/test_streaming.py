@@ -122,6 +122,23 @@ def test_incremental_top_k_equals_full_ranking(spark, scratch):
         assert got == [(i + 1, k, v[0]) for i, (k, v) in enumerate(best)], batch_id
 
 
+def test_flags_of_one_customers_lines_are_spread(spark):
+    catalog, shoppers = _dims(spark)
+    lines = spark.createDataFrame([(str(i), "C1", 1, 1, None, i) for i in range(4000)], schemas.PURCHASES)
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    given = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        rows = sales.order_intake(lines, catalog, shoppers).groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("lines"), F.count("problem").alias("problems")).collect()
+    finally:
+        for name, value in given.items():
+            spark.conf.set(name, value)
+    assert sum(r.lines for r in rows) == 4000 and not any(r.problems for r in rows)
+    assert max(r.lines for r in rows) <= 4000 * 3 / 4
+
+
 def test_lines_of_one_customer_are_spread(spark):
     catalog, shoppers = _dims(spark)
     lines = spark.createDataFrame([(str(i), "C1" if i % 10 else "c1", 1, 1, None, i) for i in range(4000)], schemas.PURCHASES)
