@@ -7,6 +7,8 @@ import json
 import os
 import posixpath
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StructField, StructType
@@ -199,3 +201,26 @@ def test_json_files_keep_flag_types_and_path_order(spark, scratch):
     schema = StructType([StructField("id", LongType()), StructField("price", DecimalType(18, 3))])
     listings = read_json_array(spark, "product_catalog", folder, schema).orderBy("_seq").collect()
     assert len(listings) == 201 and str(listings[-1].price) == "2.125"
+
+
+@pytest.mark.parametrize("form", ["[%s\n]", "[\n%s]", "[%s]"])
+def test_an_array_file_with_whole_objects_in_lines_is_split(spark, scratch, form):
+    objects = [json.dumps({"id": "{O},{" + str(i), "customer_id": "C]", "product_id": i, "quantity": 1}) for i in range(600)]
+    leading, trailing = "\n, ", ",\r\n"
+    mark = trailing if form.startswith("[\n") else leading
+    text = mark.join(objects[:300]) + ", " + mark.join(objects[300:])  # one line holds two objects
+    path = os.path.join(scratch, "orders.json")
+    given = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+        Path(path).write_text(form % text, newline="")
+        orders = read_json_array(spark, "purchases", path)
+        assert orders.select(F.spark_partition_id()).distinct().count() > 5
+        assert [(r["_seq"], r.product_id, r.id) for r in orders.orderBy("_seq").collect()] == [
+            (i, i, "{O},{" + str(i)) for i in range(600)]
+        for broken in ((form % text)[:-1].rstrip() + "\n", (form % text).replace(mark, "\n", 1), (form % text).replace('"C]"', '"C]', 1)):
+            Path(path).write_text(broken, newline="")
+            with pytest.raises(Exception):
+                read_json_array(spark, "purchases", path).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", given)
