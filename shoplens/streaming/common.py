@@ -17,6 +17,10 @@ kinds of output:
   row per key. Writes cost what changed, and a replayed batch replaces its
   own folder.
 
+Running totals that need no timer are kept as Parquet, one ``batch=<id>`` folder
+with each micro-batch's own totals (:func:`running_totals`), in the checkpoint folder. A
+state store would write several small files per partition and batch, whatever the batch holds.
+
 Static dimension tables are read once, when the job starts, and materialised
 with ``checkpoint()`` into the shared checkpoint folder, so micro-batches do
 not recompute them.
@@ -26,7 +30,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplens import schemas
@@ -67,7 +75,6 @@ def publish_each_batch(out_dir: str, finish: Callable[[DataFrame], DataFrame] |
 
 def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
     """The result of the newest batch published by :func:`publish_each_batch`."""
-    from pyspark.sql import functions as F
     published = spark.read.parquet(out_dir)
     newest = published.agg(F.max("batch")).scalar()
     return published.where(F.col("batch") == newest).drop("batch")
@@ -81,13 +88,46 @@ def write_changes(out_dir: str, finish: Callable[[DataFrame], DataFrame] | None
 
 def read_changes(spark: SparkSession, out_dir: str, key) -> DataFrame:
     """The current table of a change log: per key (a column or a list of
-    columns), the row of the newest batch."""
-    from pyspark.sql import functions as F
+    columns), the row of the newest batch. A batch has one row per key."""
     keys = [key] if isinstance(key, str) else list(key)
     log = spark.read.parquet(out_dir)
     cols = [c for c in log.columns if c != "batch"]
-    return (log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_row"))
-            .select(*[F.col("_row")[c].alias(c) for c in cols]))
+    # Column by column, numbers are aggregated by hash; whole rows would be sorted.
+    return (log.groupBy(*keys).agg(*[F.max_by(c, "batch").alias(c) for c in cols if c not in keys])
+            .select(*cols))
+
+
+def same_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """Join condition on ``keys`` under which null equals null."""
+    return reduce(and_, [left[key].eqNullSafe(right[key]) for key in keys])
+
+
+def running_totals(spark: SparkSession, part: DataFrame, folder: str, batch_id: int, keys: list[str],
+                   combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stores a micro-batch's own totals (``part``, a row per key) in ``folder`` and returns the totals of
+    the keys in it over all batches so far. ``combine`` adds rows of equal keys up.
+
+    A replayed batch replaces its own folder and never counts twice.
+    """
+    part.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    stored = spark.read.schema(part.schema).option("basePath", folder)
+    own = stored.parquet(f"{folder}/batch={batch_id}").select(*keys)
+    so_far = stored.parquet(folder).where(F.col("batch") <= batch_id)
+    return combine(so_far.join(own, same_keys(so_far, own, keys), "left_semi").drop("batch"))
+
+
+def without_seen(spark: SparkSession, rows: DataFrame, folder: str, batch_id: int, keys: list[str], order: str) -> DataFrame:
+    """A micro-batch's ``rows`` without copies of each other or of earlier batches' rows (equal in ``keys``).
+
+    The keys of every batch are stored in ``folder``. Only those within the batch's own range of ``order``, one of
+    the keys, can be copies: few as long as rows arrive in order, and Parquet skips the rest.
+    """
+    rows.select(*keys).distinct().write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+    seen = spark.read.parquet(folder)
+    low, high = seen.where(F.col("batch") == batch_id).agg(F.min(order), F.max(order)).first()
+    earlier = seen.where((F.col("batch") < batch_id) & (F.col(order).between(low, high) | F.col(order).isNull())).select(*keys)
+    rows = rows.dropDuplicates(keys)
+    return rows.join(earlier, same_keys(rows, earlier, keys), "left_anti")
 
 
 def start_update(aggregated: DataFrame, write: Callable[[DataFrame, int], None],

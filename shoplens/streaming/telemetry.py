@@ -5,7 +5,7 @@
   the state store (``applyInPandasWithState``). Kept samples go to the
   exactly-once file sink.
 - ``resource_summary``: copies are removed by seq, exact sums, counts and peaks
-  per run are kept in state, and each batch writes the rounded figures of the runs it changed.
+  per run are stored for each batch, which writes the rounded figures of the runs it changed.
 - ``downsampled_summary``: the same figures over the downsampler's output,
   read as a stream from its sink.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pandas as pd
@@ -28,13 +28,10 @@ from shoplens.functions.telemetry import relative_change
 from shoplens.operators.downsample import SAMPLE_COLUMNS, SAMPLE_SCHEMA, RunState
 from shoplens.operators.telemetry import CHUNK_US
 from shoplens.schemas import JOB_RUNS, RESOURCE_SAMPLES, RUN_RECORD
-from shoplens.streaming.common import (read_changes, read_feed_stream, read_stream, start_append,
-                                       start_each_batch, start_update, write_changes)
+from shoplens.streaming.common import (read_changes, read_feed_stream, read_stream, running_totals, start_append,
+                                       start_each_batch, without_seen, write_changes)
 
 STATE_SCHEMA = "last_seq long, kept_elapsed long, kept_mem double"
-# seq is turned into event time as seconds after this offset: the initial
-# watermark is the epoch itself and rows at or below it count as late.
-SEQ_TIME_OFFSET_S = 1_000_000_000
 
 
 def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, idle_ms: int | None = None
@@ -83,7 +80,7 @@ def start_adaptive_downsample(spark: SparkSession, samples_path: str, out_dir: s
 
 
 def running_figures(distinct: DataFrame) -> DataFrame:
-    """Exact per-run sums, counts and peaks; combinable across batches."""
+    """Exact per-run sums, counts and peaks; :func:`combined` adds those of several batches up."""
     return (distinct.groupBy("run_id")
             .agg(F.sum(exact(F.col("cpu_pct"))).alias("cpu_sum"), F.count("cpu_pct").alias("cpu_n"),
                  F.max("cpu_pct").alias("cpu_top"),
@@ -91,10 +88,19 @@ def running_figures(distinct: DataFrame) -> DataFrame:
                  F.max("mem_mib").alias("mem_top"), F.count(F.lit(1)).alias("sample_count")))
 
 
-def figures(running: DataFrame) -> DataFrame:
-    """Rounded resource figures from :func:`running_figures`."""
+_ADDED = {"cpu_sum", "cpu_n", "mem_sum", "mem_n", "sample_count"}
+
+
+def combined(parts: DataFrame) -> DataFrame:
+    """Figures of several batches as one row per run: sums and counts added up, of all else the largest."""
+    return parts.groupBy("run_id").agg(*[(F.sum if c in _ADDED else F.max)(c).cast(parts.schema[c].dataType).alias(c)
+                                         for c in parts.columns if c != "run_id"])
+
+
+def figures(running: DataFrame, *others: str) -> DataFrame:
+    """Rounded resource figures from :func:`running_figures`, and the ``others`` among its columns."""
     return running.select(
-        "run_id",
+        "run_id", *others,
         round_half_even_ratio(F.col("cpu_sum"), F.col("cpu_n")).alias("cpu_avg"),
         round_half_even(exact(F.col("cpu_top")), 2).alias("cpu_max"),
         round_half_even_ratio(F.col("mem_sum"), F.col("mem_n")).alias("memory_avg"),
@@ -102,27 +108,28 @@ def figures(running: DataFrame) -> DataFrame:
         "sample_count")
 
 
-def distinct_sample_stream(samples: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Copies removed from a sample stream, however late they arrive.
+def _start_figures(spark: SparkSession, rows: DataFrame, figures_of: Callable[[DataFrame, int], DataFrame],
+                   write: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Hands ``write`` the whole running figures of the runs that each micro-batch changed.
 
-    A caller whose feed is seq-ordered may bound the state with a ``horizon``: how far,
-    as one second per seq position, a sample may trail the newest one. Later ones are dropped.
+    ``figures_of`` gives those of the batch alone.
     """
-    if horizon is None:
-        return samples.dropDuplicates(["run_id", "seq"])
-    seq_time = F.timestamp_seconds(F.col("seq") + F.lit(SEQ_TIME_OFFSET_S))
-    return (samples.withColumn("_seq_time", seq_time)
-            .withWatermark("_seq_time", horizon)
-            .dropDuplicates(["run_id", "seq", "_seq_time"])
-            .drop("_seq_time"))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write(running_totals(spark, figures_of(batch, batch_id), posixpath.join(checkpoint, "figures"), batch_id, ["run_id"], combined), batch_id)
+    return start_each_batch(rows, add, checkpoint, trigger)
+
+
+def _new_samples(spark: SparkSession, samples: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
+    """A micro-batch's samples with copies removed, however late they arrive."""
+    return without_seen(spark, samples, posixpath.join(checkpoint, "seen"), batch_id, ["run_id", "seq"], "seq")
 
 
 def start_resource_summary(spark: SparkSession, samples_path: str, out_dir: str, checkpoint: str,
                            trigger: dict | None = None, files_per_batch: int | None = None
                            ) -> StreamingQuery:
     stream = read_feed_stream(spark, "resource_samples", samples_path, files_per_batch)
-    running = running_figures(distinct_sample_stream(stream))
-    return start_update(running, write_changes(out_dir, figures), checkpoint, trigger)
+    return _start_figures(spark, stream, lambda batch, nr: running_figures(_new_samples(spark, batch, checkpoint, nr)),
+                          write_changes(out_dir, figures), checkpoint, trigger)
 
 
 def read_summary(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -135,7 +142,7 @@ def start_downsampled_summary(spark: SparkSession, kept_path: str, out_dir: str,
     """Figures over the downsampler's kept samples, read as a stream from its
     output folder (the sink's log lists only committed files)."""
     kept = read_stream(spark, RESOURCE_SAMPLES, kept_path)
-    return start_update(running_figures(kept), write_changes(out_dir, figures), checkpoint, trigger)
+    return _start_figures(spark, kept, lambda batch, nr: running_figures(batch), write_changes(out_dir, figures), checkpoint, trigger)
 
 
 # Run records: the run log and the samples stream into one per-run aggregate.
@@ -146,18 +153,17 @@ def _run_and_sample_rows(job_runs: DataFrame, samples: DataFrame) -> DataFrame:
         "run_id", "function", "ended_at", F.col("elapsed_us").alias("run_elapsed_us"), "error",
         F.lit(1).alias("is_run"), none_l.alias("seq"), F.lit(None).cast("timestamp").alias("ts"),
         none_d.alias("cpu_pct"), none_d.alias("mem_mib"))
-    distinct = distinct_sample_stream(samples).select(
+    measured = samples.select(
         "run_id", F.lit(None).cast("string").alias("function"),
         F.lit(None).cast("timestamp_ntz").alias("ended_at"), none_l.alias("run_elapsed_us"),
         F.lit(None).cast("string").alias("error"), F.lit(0).alias("is_run"), "seq", "ts",
         "cpu_pct", "mem_mib")
-    return runs.unionByName(distinct)
+    return runs.unionByName(measured)
 
 
-def run_state(job_runs: DataFrame, samples: DataFrame) -> DataFrame:
+def run_state(rows: DataFrame) -> DataFrame:
     """Per run: whether its record arrived, its fields (copies of a record are
     identical, so max picks the value) and exact running figures."""
-    rows = _run_and_sample_rows(job_runs, samples)
     return (rows.groupBy("run_id")
             .agg(F.max("is_run").alias("has_run"), F.max("function").alias("function"),
                  F.max("ended_at").alias("ended_at"), F.max("run_elapsed_us").alias("elapsed_us"),
@@ -169,13 +175,24 @@ def run_state(job_runs: DataFrame, samples: DataFrame) -> DataFrame:
                  F.max("ts").alias("last_sample_ts")))
 
 
+def _start_run_state(spark: SparkSession, runs_path: str, samples_path: str, write: Callable[[DataFrame, int], None],
+                     checkpoint: str, trigger: dict | None, files_per_batch: int | None) -> StreamingQuery:
+    """Hands ``write`` the :func:`run_state` of the runs that each micro-batch of both feeds changed."""
+    runs = read_stream(spark, JOB_RUNS, runs_path, files_per_batch)
+    samples = read_feed_stream(spark, "resource_samples", samples_path, files_per_batch)
+
+    def state_of(batch: DataFrame, batch_id: int) -> DataFrame:
+        measured = _new_samples(spark, batch.where(F.col("is_run") == 0), checkpoint, batch_id)
+        return run_state(batch.where(F.col("is_run") == 1).unionByName(measured))
+    return _start_figures(spark, _run_and_sample_rows(runs, samples), state_of, write, checkpoint, trigger)
+
+
 def records_from_state(state: DataFrame) -> DataFrame:
     from shoplens.operators.telemetry import record_columns
     logged = state.where(F.col("has_run") == 1)
-    figs = figures(logged.where(F.col("sample_count") > 0))
-    joined = logged.select("run_id", "function", "ended_at", "elapsed_us", "error").join(
-        figs, "run_id", "left")
-    return record_columns(joined)
+    measured = figures(logged, "function", "ended_at", "elapsed_us", "error")
+    return record_columns(measured.withColumns({
+        name: F.when(F.col("sample_count") > 0, F.col(name)) for name in ("cpu_avg", "cpu_max", "memory_avg", "memory_max")}))
 
 
 def start_run_records(spark: SparkSession, runs_path: str, samples_path: str, out_dir: str,
@@ -184,9 +201,7 @@ def start_run_records(spark: SparkSession, runs_path: str, samples_path: str, ou
     """Keep one run record per logged run in the change log ``out_dir`` (read it with
     :func:`read_records`): each batch writes the runs it changed. Figures include every sample
     of the run, whenever it arrives."""
-    runs = read_stream(spark, JOB_RUNS, runs_path, files_per_batch)
-    samples = read_feed_stream(spark, "resource_samples", samples_path, files_per_batch)
-    return start_update(run_state(runs, samples), write_changes(out_dir, records_from_state), checkpoint, trigger)
+    return _start_run_state(spark, runs_path, samples_path, write_changes(out_dir, records_from_state), checkpoint, trigger, files_per_batch)
 
 
 def read_records(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -230,8 +245,6 @@ def start_run_log(spark: SparkSession, runs_path: str, samples_path: str, work_d
     stream. Either way a run already in the log is never appended again, so
     repeated log lines, restarts and replayed batches add nothing.
     """
-    runs = read_stream(spark, JOB_RUNS, runs_path, files_per_batch)
-    samples = read_feed_stream(spark, "resource_samples", samples_path, files_per_batch)
     state_dir, log_dir = posixpath.join(work_dir, "state"), posixpath.join(work_dir, "log")
     keep = write_changes(state_dir)
 
@@ -247,7 +260,7 @@ def start_run_log(spark: SparkSession, runs_path: str, samples_path: str, work_d
         final = current.where((F.col("has_run") == 1) & F.col("last_sample_ts").isNotNull()
                               & (F.col("last_sample_ts") <= horizon))
         _append_unlogged(spark, records_from_state(final), log_dir, str(batch_id))
-    return start_update(run_state(runs, samples), write, checkpoint, trigger)
+    return _start_run_state(spark, runs_path, samples_path, write, checkpoint, trigger, files_per_batch)
 
 
 def flush_run_log(spark: SparkSession, work_dir: str) -> None:

@@ -218,3 +218,21 @@ def test_run_log_with_a_lateness_bound(spark, scratch):
     st.flush_run_log(spark, work)
     found = {r.run_id: r for r in st.read_run_log(spark, work).collect()}
     assert found[1] == first[0] and found[2].sample_count == 1 and st.read_run_log(spark, work).count() == 2
+
+
+def test_copies_count_once_across_batches_without_a_state_store(spark, scratch):
+    from shoplens.operators import telemetry
+    runs, src, out, ck = (posixpath.join(scratch, p) for p in ("runs", "in", "out", "ck"))
+    logged = spark.createDataFrame([(k, "load", dt.datetime(2025, 1, 1), 1, None) for k in (1, 2)], schemas.JOB_RUNS)
+    logged.write.parquet(runs)
+    rows = _samples([(i * 1_000_000, 10.0 + i) for i in range(6)], run=1)
+    rows += _samples([(i * 1_000_000, 50.0 + i) for i in range(6)], run=3, first=6)
+    start = lambda: st.start_run_records(spark, runs, src, out, ck, files_per_batch=1)
+    for part in (rows, rows[4:8] + _samples([(9_000_000, 99.0)], run=1, first=20), rows[:1]):  # the last two bring copies
+        _stage(spark, src, part, schemas.RESOURCE_SAMPLES, parts=2)
+        query = start()
+        drain(query)
+        assert query.lastProgress["stateOperators"] == []
+    whole = spark.read.parquet(src)
+    expected = telemetry.run_records(logged, telemetry.resource_summary(whole))
+    assert sorted(map(tuple, st.read_records(spark, out).collect())) == sorted(map(tuple, expected.collect()))
