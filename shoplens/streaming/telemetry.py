@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -278,63 +278,57 @@ def read_run_log(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # Relative change: per-sample results kept current as samples arrive late.
 
-# Parts of the stored samples, dealt by run and chunk of its timeline. A batch reads back the parts
-# of the chunks it touches.
-BUCKETS = 1024
 _SAMPLE = ["run_id", "seq", "elapsed_us", "mem_mib"]
 
 
-def _bucket(buckets: int, *keys: str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-
-
 def start_relative_change(spark: SparkSession, samples_path: str, work_dir: str, checkpoint: str,
                           trigger: dict | None = None, files_per_batch: int | None = None,
-                          buckets: int = BUCKETS, chunk_us: int = CHUNK_US) -> StreamingQuery:
+                          buckets: int | None = None, chunk_us: int = CHUNK_US) -> StreamingQuery:
     """Keep each distinct sample's memory change in the change log ``work_dir/out``.
 
     Each run's timeline is cut into chunks. A batch decides only the chunks that its samples fall
     into, from all samples stored for them. The first and last sample of each chunk are kept in
-    a small table, which gives a chunk's first sample its predecessor and shows which next chunk
+    a small table. It tells which earlier batches hold samples of these chunks, so that no others are read back,
+    gives a chunk's first sample its predecessor and shows which next chunk
     starts behind a changed end: of that one, only the first sample is decided anew. So a
     late sample rewrites its own chunk and one row more.
 
-    Every folder has one part for each micro-batch, which a replayed batch replaces.
+    Every folder has one part for each micro-batch, which a replayed batch replaces. A batch's samples
+    are stored as they come, or dealt by chunk over ``buckets`` files.
     """
     stream = read_feed_stream(spark, "resource_samples", samples_path, files_per_batch)
     store, ends, out = (posixpath.join(work_dir, name) for name in ("samples", "ends", "out"))
+    chunk = ["run_id", "chunk"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        own = f"batch={batch_id}"
         new = (batch.select(*_SAMPLE).where(F.col("run_id").isNotNull())
-               .withColumn("chunk", F.call_function("div", F.col("elapsed_us"), F.lit(chunk_us)))
-               .withColumn("bucket", _bucket(buckets, "run_id", "chunk")))
-        new.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(posixpath.join(store, f"batch={batch_id}"))
-        fresh = spark.read.schema(new.schema).parquet(posixpath.join(store, f"batch={batch_id}"))
-        touched = fresh.select("run_id", "chunk").distinct()
-        parts = [row.bucket for row in fresh.select("bucket").distinct().collect()]  # at most ``buckets``
-        if not parts:
-            return
-        order = Window.partitionBy("run_id", "chunk").orderBy("elapsed_us", "seq")
-        samples = (spark.read.parquet(store).where(F.col("bucket").isin(parts)).join(touched, ["run_id", "chunk"], "left_semi")
-                   .dropDuplicates(["run_id", "chunk", "seq"])
+               .withColumn("chunk", F.call_function("div", F.col("elapsed_us"), F.lit(chunk_us))))
+        dealt = new.repartition(buckets, *chunk) if buckets else new
+        dealt.write.mode("overwrite").parquet(posixpath.join(store, own))
+        touched = spark.read.schema(new.schema).parquet(posixpath.join(store, own)).select(*chunk).distinct()
+        holding = [batch_id]
+        if batch_id:
+            known = spark.read.parquet(ends).where(F.col("batch") < batch_id)
+            holding += [row.batch for row in known.join(touched, chunk, "left_semi").select("batch").distinct().collect()]
+        order = Window.partitionBy(*chunk).orderBy("elapsed_us", "seq")
+        samples = (spark.read.parquet(store).where(F.col("batch").isin(holding)).join(touched, chunk, "left_semi")
+                   .dropDuplicates([*chunk, "seq"])
                    .withColumn("before", F.lag("mem_mib").over(order)).withColumn("place", F.row_number().over(order)))
         at = F.struct("elapsed_us", "seq")
-        (samples.groupBy("run_id", "chunk")
-         .agg(F.min_by(F.struct(*_SAMPLE), at).alias("first"), F.max_by("mem_mib", at).alias("last"))
-         .withColumn("bucket", _bucket(buckets, "run_id"))
-         .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(posixpath.join(ends, f"batch={batch_id}")))
+        (samples.groupBy(*chunk).agg(F.min_by(F.struct(*_SAMPLE), at).alias("first"), F.max_by("mem_mib", at).alias("last"))
+         .write.mode("overwrite").parquet(posixpath.join(ends, own)))
 
-        runs = [row.bucket for row in touched.select(_bucket(buckets, "run_id").alias("bucket")).distinct().collect()]
         along = Window.partitionBy("run_id").orderBy("chunk")
-        chunks = (spark.read.parquet(ends).where(F.col("bucket").isin(runs)).join(touched.select("run_id").distinct(), "run_id", "left_semi")
-                  .groupBy("run_id", "chunk").agg(F.max_by(F.struct("first", "last", "batch"), "batch").alias("newest"))
-                  .select("run_id", "chunk", "newest.*")
+        chunks = (spark.read.parquet(ends).where(F.col("batch") <= batch_id).join(touched.select("run_id").distinct(), "run_id", "left_semi")
+                  .groupBy(*chunk).agg(F.max_by(F.struct("first", "last", "batch"), "batch").alias("newest"))
+                  .select(*chunk, "newest.*")
                   .withColumn("carried", F.lag("last").over(along)).withColumn("changed", F.lag("batch").over(along) == batch_id))
-        inside = samples.join(chunks.select("run_id", "chunk", "carried"), ["run_id", "chunk"]).select(
+        inside = samples.join(chunks.select(*chunk, "carried"), chunk).select(
             *_SAMPLE, F.when(F.col("place") == 1, F.col("carried")).otherwise(F.col("before")).alias("previous"))
         behind = chunks.where(F.col("changed") & (F.col("batch") != batch_id)).select("first.*", F.col("carried").alias("previous"))
         (inside.unionByName(behind).select(*_SAMPLE, relative_change(F.col("mem_mib"), F.col("previous")).alias("change"))
-         .write.mode("overwrite").parquet(posixpath.join(out, f"batch={batch_id}")))
+         .write.mode("overwrite").parquet(posixpath.join(out, own)))
     return start_each_batch(stream, write, checkpoint, trigger)
 
 

@@ -236,3 +236,12 @@ def test_copies_count_once_across_batches_without_a_state_store(spark, scratch):
     whole = spark.read.parquet(src)
     expected = telemetry.run_records(logged, telemetry.resource_summary(whole))
     assert sorted(map(tuple, st.read_records(spark, out).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_relative_change_stores_no_file_per_chunk(spark, scratch):
+    src, work, ck = (posixpath.join(scratch, p) for p in ("in", "work", "ck"))
+    _stage(spark, src, _samples([(i * 60_000_000, 100.0 + i) for i in range(300)]), schemas.RESOURCE_SAMPLES, parts=1)
+    drain(st.start_relative_change(spark, src, work, ck))
+    stored = [name for _, _, names in os.walk(posixpath.join(work, "samples")) for name in names if name.endswith(".parquet")]
+    assert len(stored) <= 4
+    assert st.read_relative_change(spark, work).count() == 300
