@@ -2,8 +2,8 @@
 
 Order lines arrive as a stream; the catalogue and the customer list are static
 tables read when the job starts. Totals per customer and product are worked out for each
-micro-batch and added to a stored table. Rankings and the live report keep their totals in the
-query's state store, since they need the new total of every changed key. Results
+micro-batch and added to a stored table. Rankings and the live report also read back
+the new total of every key that a batch changed. Results
 after the last batch equal the batch jobs whatever the batch sizes: totals
 are exact decimal sums and first_seq is a minimum, both independent of order.
 """
@@ -26,7 +26,7 @@ from shoplens.plans.merges import (customer_totals_store, product_totals_store,
 from shoplens.sources import sinks
 from shoplens.sources.store import StoredTable
 from shoplens.streaming.topk import IncrementalTopK
-from shoplens.streaming.common import read_changes, read_feed_stream, start_append, start_each_batch, start_update, static
+from shoplens.streaming.common import read_changes, read_feed_stream, running_totals, start_append, start_each_batch, static
 
 
 def priced_line_stream(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -77,28 +77,35 @@ def read_product_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
     return stored_product_revenue(product_totals_store(spark, out_dir))
 
 
+def _added_up(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Adds up the totals of equal keys; of ``first_seq`` and ``unpriced`` the smallest stays."""
+    return lambda parts: parts.groupBy(*keys).agg(*[(F.min if c in ("first_seq", "unpriced") else F.sum)(c).cast(parts.schema[c].dataType).alias(c)
+                                                    for c in parts.columns if c not in keys])
+
+
 def start_top_customers(spark: SparkSession, purchases_path: str, catalog: DataFrame,
                         shoppers: DataFrame, out_dir: str, checkpoint: str, k: int = 5,
                         trigger: dict | None = None, files_per_batch: int | None = None
                         ) -> StreamingQuery:
     """Keep the top ``k`` customers published per batch under ``out_dir``
-    (read with ``read_published``). Totals are kept in state in update mode;
+    (read with ``read_published``). Each batch's totals are stored with the checkpoint;
     each batch folds only the customers it changed into an exact incremental
     top-k (:mod:`shoplens.streaming.topk`), so a customer that drops out
     leaves the output. Customer ids are checked on the totals, so the lines of one
     customer are summed before they meet in a task."""
     lines = read_feed_stream(spark, "purchases", purchases_path, files_per_batch)
-    sums = sales.customer_sums(lines, static(current_prices(catalog)))
+    prices, totals_dir = static(current_prices(catalog)), posixpath.join(checkpoint, "totals")
     listed = static(shoppers.select("id", "seq"))
     ranking = IncrementalTopK(spark, posixpath.join(out_dir, "_ranking"), "customer_id", k)
     names = static(current_customer_names(shoppers))
 
-    def write(changed: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = running_totals(spark, sales.customer_sums(batch, prices), totals_dir, batch_id, ["customer_id"], _added_up("customer_id"))
         (ranking.update(sales.of_listed_customers(changed, listed), batch_id).join(names, "customer_id", "left")
          .select("position", "customer_id", "customer_name",
                  F.col("total").cast("double").alias("total_spent"))
          .write.mode("overwrite").parquet(posixpath.join(out_dir, f"batch={batch_id}")))
-    return start_update(sums, write, checkpoint, trigger)
+    return start_each_batch(lines, write, checkpoint, trigger)
 
 
 def start_top_products(spark: SparkSession, purchases_path: str, catalog: DataFrame,
@@ -112,13 +119,14 @@ def start_top_products(spark: SparkSession, purchases_path: str, catalog: DataFr
     ranking = IncrementalTopK(spark, posixpath.join(out_dir, "_ranking"), "product_id", k)
     names = static(current_product_names(catalog))
 
-    def write(changed: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy("product_id").agg(F.sum("amount").alias("total"), F.min("seq").alias("first_seq"))
+        changed = running_totals(spark, totals, posixpath.join(checkpoint, "totals"), batch_id, ["product_id"], _added_up("product_id"))
         (ranking.update(changed, batch_id).join(names, "product_id", "left")
          .select("position", F.col("product_id").cast("string").alias("product_id"),
                  "product_name", F.col("total").cast("double").alias("total_revenue"))
          .write.mode("overwrite").parquet(posixpath.join(out_dir, f"batch={batch_id}")))
-    totals = lines.groupBy("product_id").agg(F.sum("amount").alias("total"), F.min("seq").alias("first_seq"))
-    return start_update(totals, write, checkpoint, trigger)
+    return start_each_batch(lines, write, checkpoint, trigger)
 
 
 def start_order_intake(spark: SparkSession, purchases_path: str, catalog: DataFrame,
@@ -149,7 +157,7 @@ def start_orphan_orders(spark: SparkSession, purchases_path: str, catalog: DataF
 
 
 # Business report: one query over the three feeds. Each input row becomes a
-# tagged contribution; one aggregation keeps every section's groups.
+# tagged contribution; one aggregation of each batch gives every section's groups.
 _KINDS = ("customer", "product", "carrier", "reason")
 
 
@@ -204,19 +212,16 @@ def start_business_report(spark: SparkSession, paths: dict[str, str], catalog: D
     fulfilments and refunds stream in (``paths``) and the document is
     rewritten after each micro-batch.
 
-    The groups of all four sections live in one update-mode aggregation, so a
-    batch brings only the groups it changed: customer and product totals feed
+    Each batch's groups of all four sections are stored with the checkpoint and only those
+    that it changed are read back: customer and product totals feed
     exact incremental top-5 lists (:mod:`shoplens.streaming.topk`), and
     carrier and reason groups a small change log of labels.
     """
     purchases = read_feed_stream(spark, "purchases", paths["purchases"], files_per_batch)
     fulfilments = read_feed_stream(spark, "fulfilments", paths["fulfilments"], files_per_batch)
     refunds = read_feed_stream(spark, "refunds", paths["refunds"], files_per_batch)
-    groups = (_contributions(purchases, fulfilments, refunds, catalog, shoppers)
-              .groupBy("kind", "customer_id", "product_id", "label")
-              .agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("total"),
-                   F.sum("on_time").alias("on_time"), F.sum("delayed").alias("delayed"),
-                   F.min("seq").alias("first_seq")))
+    rows = _contributions(purchases, fulfilments, refunds, catalog, shoppers)
+    keys = ["kind", "customer_id", "product_id", "label"]
     customers = IncrementalTopK(spark, posixpath.join(out_dir, "_customers"), "customer_id")
     products = IncrementalTopK(spark, posixpath.join(out_dir, "_products"), "product_id")
     labels_dir = posixpath.join(out_dir, "_labels")
@@ -224,15 +229,17 @@ def start_business_report(spark: SparkSession, paths: dict[str, str], catalog: D
     customer_names, product_names = static(current_customer_names(shoppers)), static(current_product_names(catalog))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        top_c = customers.update(batch.where(F.col("kind") == "customer")
+        own = batch.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("count"), F.sum("amount").alias("total"), F.sum("on_time").alias("on_time"),
+            F.sum("delayed").alias("delayed"), F.min("seq").alias("first_seq"))
+        changed = running_totals(spark, own, posixpath.join(checkpoint, "groups"), batch_id, keys, _added_up(*keys))
+        top_c = customers.update(changed.where(F.col("kind") == "customer")
                                  .select("customer_id", "total", "first_seq"), batch_id)
-        top_p = products.update(batch.where(F.col("kind") == "product")
+        top_p = products.update(changed.where(F.col("kind") == "product")
                                 .select("product_id", "total", "first_seq"), batch_id)
-        (batch.where(F.col("kind").isin("carrier", "reason"))
+        (changed.where(F.col("kind").isin("carrier", "reason"))
          .select("kind", "label", "count", "total", "on_time", "delayed", "first_seq")
          .write.mode("overwrite").parquet(posixpath.join(labels_dir, f"batch={batch_id}")))
-        batch.unpersist()
         labels = read_changes(spark, labels_dir, ["kind", "label"])
         sections = {
             "top_5_customers_by_total_spend": top_c.join(
@@ -246,4 +253,4 @@ def start_business_report(spark: SparkSession, paths: dict[str, str], catalog: D
             **_label_sections(labels),
         }
         sinks.write_document(report.report_document(report.assemble(sections)), doc_dir)
-    return start_update(groups, write, checkpoint, trigger)
+    return start_each_batch(rows, write, checkpoint, trigger)

@@ -245,3 +245,23 @@ def test_relative_change_stores_no_file_per_chunk(spark, scratch):
     stored = [name for _, _, names in os.walk(posixpath.join(work, "samples")) for name in names if name.endswith(".parquet")]
     assert len(stored) <= 4
     assert st.read_relative_change(spark, work).count() == 300
+
+
+def test_live_report_adds_batches_up_without_a_state_store(spark, scratch):
+    from shoplens.operators.report import business_report
+    from shoplens.plans.report import REPORT_SCHEMA
+    catalog, shoppers = _dims(spark)
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    # shipments and returns made up for the test
+    feeds = {"purchases": LINES,
+             "fulfilments": [(f"s{i}", "a", ("Ox", "Elk", None)[i % 3], None, "delivered", None, at, i) for i in range(7)],
+             "refunds": [(f"r{i}", "a", 1, ("broken", None)[i % 2], Decimal("1.25"), i) for i in range(5)]}
+    paths, out = {name: posixpath.join(scratch, name) for name in feeds}, posixpath.join(scratch, "out")
+    for name, rows in feeds.items():
+        _stage(spark, paths[name], rows, schemas.TABLES[name], parts=2)
+    query = ss.start_business_report(spark, paths, catalog, shoppers, out, posixpath.join(scratch, "ck"), files_per_batch=1)
+    drain(query)
+    assert query.lastProgress["stateOperators"] == []
+    expected = business_report(spark.createDataFrame(LINES, schemas.PURCHASES), catalog, shoppers,
+                               *[spark.createDataFrame(feeds[name], schemas.TABLES[name]) for name in ("fulfilments", "refunds")])
+    assert spark.read.schema(REPORT_SCHEMA).json(posixpath.join(out, "report")).collect() == expected.collect()
