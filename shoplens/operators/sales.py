@@ -53,12 +53,15 @@ def flag_lines(purchases: DataFrame, catalog: DataFrame, shoppers: DataFrame,
 
     Two left joins against the distinct id sets; neither can multiply lines. The lines of
     one product or customer are dealt over ``spread`` tasks, each with its own copy of the ids, except in a stream,
-    whose batches are small. ``prepare`` is applied to each dimension side (a stream materialises its
+    whose batches are small. These copies are never broadcast: Spark would judge them by the size of one, and every task would
+    hold all of them. ``prepare`` is applied to each dimension side (a stream materialises its
     static sides once with it).
     """
     spread = 1 if purchases.isStreaming else spread
     part = F.explode(F.array(*[F.lit(k).cast("long") for k in range(spread)])).alias("_part")
-    ids = lambda df, key, marker: prepare(id_markers(df, key, marker).select("*", part))
+    def ids(df: DataFrame, key: str, marker: str) -> DataFrame:
+        copies = prepare(id_markers(df, key, marker).select("*", part))
+        return copies.hint("merge") if spread > 1 else copies
     return (purchases.withColumn("_part", F.pmod(F.xxhash64(*purchases.columns), F.lit(spread)))
             .join(ids(catalog, "product_id", "_product_known"), ["product_id", "_part"], "left")
             .join(ids(shoppers, "customer_id", "_customer_known"), ["customer_id", "_part"], "left")

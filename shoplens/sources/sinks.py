@@ -36,10 +36,28 @@ def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schemas.RUN_RECORD).option("mode", "FAILFAST").json(folder)
 
 
+#: Files that a task may write at once before it must sort its rows by partition.
+OPEN_FILES = 8
+
+
 def replace_parquet(df: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write ``df`` as Parquet, replacing what the folder held; a rerun after a
-    stop rewrites the same content."""
+    stop rewrites the same content.
+
+    With ``partition_by``, a column of few values, a task keeps a file open for each value. Sorting
+    by it would hold all rows of a task in memory.
+    """
     writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(folder)
+    if not partition_by:
+        writer.parquet(folder)
+        return
+    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting, None)
+    conf.set(setting, OPEN_FILES)
+    try:
+        writer.partitionBy(partition_by).parquet(folder)
+    finally:
+        if before is None:
+            conf.unset(setting)
+        else:
+            conf.set(setting, before)

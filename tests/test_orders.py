@@ -230,3 +230,22 @@ def test_summaries_take_memory_in_bytes(spark):
     from shoplens.operators.telemetry import resource_summary
     samples = spark.createDataFrame([(1, 1, 2.0, 1 << 20), (1, 2, 4.0, 3 << 19)], "run_id long, seq long, cpu_pct double, mem_bytes long")
     assert [tuple(r) for r in resource_summary(samples).collect()] == [(1, 3.0, 4.0, 1.25, 1.5, 2)]
+
+
+def test_partitioned_output_is_written_without_a_sort(spark, scratch):
+    from shoplens.sources.sinks import replace_parquet
+    rows = spark.range(1000).withColumn("outcome", F.when(F.col("id") % 3 == 0, "quarantine").otherwise("curated"))
+    replace_parquet(rows, scratch, partition_by="outcome")
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = runs.apply(runs.size() - 1).physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+    assert sorted(map(tuple, spark.read.parquet(scratch).select("id", "outcome").collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_repeated_ids_are_not_broadcast(spark, sf0001):
+    from shoplens.operators.sales import order_intake
+    from shoplens.sources.tables import Feeds
+    f = Feeds(spark, sf0001)
+    flagged = order_intake(f.purchases, f.product_catalog, f.shoppers)
+    assert "BroadcastHashJoin" not in flagged._jdf.queryExecution().executedPlan().toString()
+    assert flagged.count() == f.purchases.count()
