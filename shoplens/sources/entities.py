@@ -3,9 +3,9 @@
 Two layouts are supported:
 
 - one or more JSON arrays per entity, each array element a row. Rows are ordered by file
-  path, then by position in the file, kept as ``_seq``. Files whose lines hold whole objects
-  are split over tasks, whatever their size. A file whose objects run over several lines (pretty-printed)
-  is read by one task, with ``multiLine``.
+  path, then by position in the file, kept as ``_seq``. Files too small to be split are read by one task
+  each, with ``multiLine``. If there are larger ones, whose lines hold whole objects, all are split over tasks. A file
+  whose objects run over several lines (pretty-printed) is read by one task, whatever its size.
 - JSON Lines spread over many files, one object per line, each carrying its own
   ``seq``. These split freely across tasks.
 
@@ -23,7 +23,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,8 @@ ARRAY, JSON_LINES, PARQUET = "json_array", "jsonl", "parquet"
 # The field kept as JSON text, and the bits of a row's position within its file.
 FLAG, POSITION_BITS = "late", 33
 JOINED_LINES = 200
+# The largest file that one task reads at once: it holds all rows of the file in memory.
+WHOLE_FILE = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -134,10 +136,13 @@ def read_json_array(spark: SparkSession, entity: str, path: str,
     """Read one entity's JSON array file(s); adds ``_seq``, which orders the elements:
     their 0-based position for a single file, and files follow one another by path."""
     kinds = schemas.without(schema or schemas.ENTITIES[entity], "seq")
+    files = _files(spark, path)
+    if max((size for _, size in files), default=0) <= min(WHOLE_FILE, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()):
+        return _read_whole_arrays(spark, kinds, path, files)
     lines = _array_lines(spark, path)
     splits = _array_splits(lines)
     if splits is None:
-        return _read_whole_arrays(spark, kinds, path)
+        return _read_whole_arrays(spark, kinds, path, files)
     bases = F.broadcast(spark.createDataFrame(splits, "_file string, _start long, _base long"))
     counted = (lines.where(F.col("objects") > 0).select("_file", "_start", "body", "objects", F.xxhash64("_file", "_start").alias("split"))
                .mapInArrow(_counted, "_file string, _start long, body string, place long"))
@@ -149,14 +154,20 @@ def read_json_array(spark: SparkSession, entity: str, path: str,
     return found.withColumn(FLAG, F.to_json(FLAG)) if FLAG in kinds.fieldNames() else found
 
 
-def _read_whole_arrays(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
-    """JSON array files of any layout, each read by one task."""
-    rows = _read_json(spark, schema, path, True)
-    files = spark.read.format("binaryFile").load(path).select(
-        F.col("_metadata.file_path").alias("_file")).withColumn(
-        "_nr", F.row_number().over(Window.orderBy("_file")).cast("long") - 1)
+def _files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Path and size of each file, ordered by path; none is opened."""
+    found = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "_metadata.file_size")
+    return sorted(tuple(row) for row in found.collect())
+
+
+def _read_whole_arrays(spark: SparkSession, schema: T.StructType, path: str, files: list[tuple[str, int]]) -> DataFrame:
+    """JSON array files of any layout, each read by one task.
+
+    The files' numbers are broadcast: a shuffle by path would bring all rows of a file into one task once more.
+    """
+    numbers = spark.createDataFrame([(file, nr) for nr, (file, _) in enumerate(files)], "_file string, _nr long")
     within = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
-    return (rows.withColumn("_at", within).join(files, "_file")
+    return (_read_json(spark, schema, path, True).withColumn("_at", within).join(F.broadcast(numbers), "_file")
             .withColumn("_seq", F.shiftleft("_nr", POSITION_BITS) + F.col("_at")).drop("_file", "_nr", "_at"))
 
 

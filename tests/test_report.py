@@ -224,3 +224,17 @@ def test_an_array_file_with_whole_objects_in_lines_is_split(spark, scratch, form
                 read_json_array(spark, "purchases", path).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", given)
+
+
+def test_no_task_gathers_the_rows_of_an_array_file(spark, scratch):
+    for name, first in (("a", 0), ("b", 2)):  # made-up orders, pretty-printed
+        orders = [{"id": str(i), "quantity": i} for i in range(first, first + 2)]
+        Path(scratch, f"{name}.json").write_text(json.dumps(orders, indent=1))
+    given = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for files of many gigabytes
+        orders = read_json_array(spark, "purchases", scratch)
+        assert "Exchange hashpartitioning" not in orders._jdf.queryExecution().executedPlan().toString()
+        assert [r.quantity for r in orders.orderBy("_seq").collect()] == [0, 1, 2, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", given)
